@@ -394,21 +394,21 @@ def critical_scorecard(df: DataFrame, rules: RuleSet) -> DataFrame:
 def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values of every column (NaN is null).
 
-    One aggregate over all columns; each task keeps fixed-size sketches.
+    Cells are unpivoted to (column, text value) and sketched per column, so
+    the plan holds one sketch definition whatever the width of the table and
+    each task ships one fixed-size sketch per column.
     """
-    exprs = []
+    cells = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = nan_to_null(c)
-        exprs.append(F.approx_count_distinct(c, rsd).alias(f"d_{f.name}"))
-    counts = df.agg(*exprs)
-    return _inline(
-        counts,
-        [
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"d_{f.name}").cast("double").alias("approx_distinct"))
-            for f in df.schema.fields
-        ],
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("value")))
+    long = df.select(F.inline(F.array(*cells)))
+    sketched = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_n"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    return names.join(sketched, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("_n"), F.lit(0)).cast("double").alias("approx_distinct")
     )
 
 

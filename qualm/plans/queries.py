@@ -13,15 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import iso_date, strip
-from ..operators import profile, remediate, score, validate
+from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
+from ..sources.csv_export import parse_export_lines
+from ..sources.io import new_run_dir
+from ..session import tune_session
 from ..sources.tables import read_deals, read_ruleset, read_table
+from ..streaming.dedup import read_dedup_table, start_dedup_stream
+from ..streaming.monitor import read_monitor_results, start_quality_monitor
+from . import jobs
+from .report import profile_report as long_profile_report
 
 
 def _deals_and_rules(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, RuleSet]:
+    tune_session(spark)
     return read_deals(spark, data_dir), read_ruleset(spark, data_dir, as_of=as_of)
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tune_session(spark)
+    return read_table(spark, data_dir, name)
+
+
 # --- profiling -------------------------------------------------------------
 
 
@@ -63,47 +76,47 @@ def accuracy_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows sharing their normalised company and sourcing date with another row."""
-    return profile.uniqueness_profile(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return profile.uniqueness_profile(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten distinct normalised company names among duplicate rows."""
-    return profile.duplicate_examples(read_deals(spark, data_dir), RuleSet(fields=(), domains={}), k=10)
+    return profile.duplicate_examples(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}), k=10)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated (lower(trim(company)), date_sourced) groups with their ids."""
-    return profile.duplicate_groups(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return profile.duplicate_groups(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of a repeated (company, date_sourced) key."""
-    return profile.duplicate_rows(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return profile.duplicate_rows(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and profiling time of deals."""
-    return profile.table_summary(read_deals(spark, data_dir))
+    return profile.table_summary(_table(spark, data_dir, "deals"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and percentage of each deals column that holds nulls."""
-    return profile.null_profile(read_deals(spark, data_dir))
+    return profile.null_profile(_table(spark, data_dir, "deals"))
 
 
 def sql_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing counts of seven fields with SQL conventions."""
-    return profile.sql_completeness_check(read_deals(spark, data_dir))
+    return profile.sql_completeness_check(_table(spark, data_dir, "deals"))
 
 
 def repeated_deal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal ids held by more than one row, with the rows holding them."""
-    return profile.repeated_values(read_deals(spark, data_dir), "deal_id", "row_id")
+    return profile.repeated_values(_table(spark, data_dir, "deals"), "deal_id", "row_id")
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct values of every deals column."""
-    return profile.approx_distinct_values(read_deals(spark, data_dir))
+    return profile.approx_distinct_values(_table(spark, data_dir, "deals"))
 
 
 # --- scores ----------------------------------------------------------------
@@ -224,7 +237,7 @@ def loose_email_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals with every text column stripped and empty text nulled."""
-    return remediate.trim_strings(read_deals(spark, data_dir))
+    return remediate.trim_strings(_table(spark, data_dir, "deals"))
 
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,33 +254,33 @@ def flag_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, whether it repeats an earlier record's key."""
-    return remediate.flag_duplicates(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return remediate.flag_duplicates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each key, whole and unchanged."""
-    return remediate.deduplicate(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return remediate.deduplicate(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three date columns as ISO text or null."""
     rules = RuleSet(fields=(), domains={})
-    return remediate.coerce_dates(read_deals(spark, data_dir), rules).select("row_id", *rules.date_cols)
+    return remediate.coerce_dates(_table(spark, data_dir, "deals"), rules).select("row_id", *rules.date_cols)
 
 
 def flag_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, INVALID_SEQUENCE, else FUTURE_DATE, else ''."""
-    return remediate.flag_dates(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return remediate.flag_dates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def flag_dates_future_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, FUTURE_DATE, else INVALID_SEQUENCE, else ''."""
-    return remediate.flag_dates(read_deals(spark, data_dir), RuleSet(fields=(), domains={}), future_first=True)
+    return remediate.flag_dates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}), future_first=True)
 
 
 def flag_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, revenue-outlier and negative-EBITDA codes."""
-    return remediate.flag_financials(read_deals(spark, data_dir), RuleSet(fields=(), domains={}))
+    return remediate.flag_financials(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
 
 
 def remediation_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,26 +306,179 @@ def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders sharing customer and order date with another order."""
-    return profile.key_uniqueness_profile(read_table(spark, data_dir, "orders"), ["o_custkey", "o_orderdate"])
+    return profile.key_uniqueness_profile(_table(spark, data_dir, "orders"), ["o_custkey", "o_orderdate"])
 
 
 def lineitem_ship_before_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines shipped before their order was placed."""
-    return validate.ship_before_order_rows(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders"))
+    return validate.ship_before_order_rows(_table(spark, data_dir, "lineitem"), _table(spark, data_dir, "orders"))
 
 
 def customer_negative_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose account balance is negative."""
     return validate.negative_value_rows(
-        read_table(spark, data_dir, "customer"), "c_acctbal", ["c_custkey", "c_name", "c_acctbal"]
+        _table(spark, data_dir, "customer"), "c_acctbal", ["c_custkey", "c_name", "c_acctbal"]
     )
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose stripped, lower-cased text repeats."""
-    return profile.text_duplicate_groups(read_table(spark, data_dir, "documents"), "text", "doc_id")
+    return profile.text_duplicate_groups(_table(spark, data_dir, "documents"), "text", "doc_id")
 
 
 def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and percentage of every events column."""
-    return profile.null_profile(read_table(spark, data_dir, "events"), only_with_nulls=False)
+    return profile.null_profile(_table(spark, data_dir, "events"), only_with_nulls=False)
+
+
+
+# --- report, jobs and comparison tables ------------------------------------
+
+
+def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the raw-deals profile as (section, item, metric, value)."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return long_profile_report(deals, rules)
+
+
+def profile_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiling run: writes the report and scored rows, returns the scorecard."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.profile_deals(spark, deals, rules, new_run_dir(spark, "profile_deals"))
+
+
+def remediate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning run: writes cleaned rows and the change log, returns the cleaned rows."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.remediate_deals(spark, deals, rules, new_run_dir(spark, "remediate_deals"))
+
+
+def audit_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning then re-profiling: returns cleaned rows with their record scores."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.audit_deals(spark, deals, rules, new_run_dir(spark, "audit_deals"))
+
+
+def quality_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before/after tables from saved reports; returns the scorecard comparison."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.quality_dashboard_tables(spark, deals, rules, new_run_dir(spark, "quality_dashboard_tables"))
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RuleSet]:
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return deals, remediate.remediate(deals, rules).cleaned, rules
+
+
+def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of the cleaned deals, with their row count."""
+    _, cleaned, rules = _cleaned(spark, data_dir)
+    return score.grouped_scorecard(cleaned, rules)
+
+
+def scorecard_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorecard metric before and after cleaning, its change and the 95 target."""
+    deals, cleaned, rules = _cleaned(spark, data_dir)
+    return compare.scorecard_comparison(score.scorecard(deals, rules), score.scorecard(cleaned, rules))
+
+
+def completeness_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields from least to most complete with bands."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return compare.completeness_ranking(profile.completeness_by_field(deals, rules))
+
+
+def consistency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw categorical fields with consistency, invalid count and band."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return compare.consistency_breakdown(profile.consistency_by_field(deals, rules))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histograms of record scores before and after cleaning."""
+    deals, cleaned, rules = _cleaned(spark, data_dir)
+    return score.score_histogram(
+        jobs.score_phases(score.with_record_scores(deals, rules), score.with_record_scores(cleaned, rules))
+    )
+
+
+def remediation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of what cleaning did."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    result = remediate.remediate(deals, rules)
+    return compare.remediation_impact(
+        deals.agg(F.count(F.lit(1)).alias("n")),
+        result.cleaned.agg(F.count(F.lit(1)).alias("n")),
+        score.scorecard(deals, rules),
+        score.scorecard(result.cleaned, rules),
+        result.log,
+    )
+
+
+def remediate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-clean until a pass changes nothing; one row per pass."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.remediate_until_stable(spark, deals, rules, new_run_dir(spark, "remediate_until_stable"))
+
+
+# --- CSV export ingest ------------------------------------------------------
+
+
+def ingest_crm_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the second CRM's CSV export lines (bad lines quarantined)."""
+    return jobs.ingest_crm_export(
+        spark, _table(spark, data_dir, "crm_export_lines"), new_run_dir(spark, "ingest_crm_export")
+    )
+
+
+def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export data lines that cannot become rows, with the reason."""
+    return parse_export_lines(_table(spark, data_dir, "crm_export_lines")).rejects
+
+
+def export_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and scorecard of the parsed export rows."""
+    rules = read_ruleset(spark, data_dir)
+    rows = parse_export_lines(_table(spark, data_dir, "crm_export_lines")).rows
+    return score.grouped_scorecard(rows, rules)
+
+
+# --- defect injection -------------------------------------------------------
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals with planted missing values at the default per-column rates, seed 42."""
+    return inject.inject_nulls(_table(spark, data_dir, "deals"), seed=inject.DEFAULT_SEED)
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals plus reproducible near-copies of about 5% of rows, seed 42."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return inject.inject_duplicates(deals, rules, seed=inject.DEFAULT_SEED)
+
+
+def rule_recall_on_injected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the null and duplicate checks on defects planted into cleaned deals."""
+    _, cleaned, rules = _cleaned(spark, data_dir)
+    return inject.rule_recall(cleaned, rules, seed=inject.DEFAULT_SEED)
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def quality_monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream deals and keep the scorecard of each load day; returns the per-day table."""
+    _, rules = _deals_and_rules(spark, data_dir)
+    work = new_run_dir(spark, "quality_monitoring_stream")
+    query = start_quality_monitor(spark, data_dir, rules, work, file_glob="deals.parquet")
+    query.awaitTermination()
+    return read_monitor_results(spark, work)
+
+
+def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream deals and keep the first record per key; returns the kept records."""
+    tune_session(spark)
+    work = new_run_dir(spark, "dedup_stream")
+    query = start_dedup_stream(spark, data_dir, RuleSet(fields=(), domains={}), work, file_glob="deals.parquet")
+    query.awaitTermination()
+    return read_dedup_table(spark, work)

@@ -21,6 +21,13 @@ WHITE_SPACE_CLASS = (
 )
 EDGE_WHITE_SPACE = rf"\A{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z"
 BLANK = rf"\A{WHITE_SPACE_CLASS}*\z"
+# The same characters as a plain string, for btrim: it removes them from both
+# ends in one pass over the edges, without scanning long values.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Split points for title-casing: between a non-letter and the letter after it.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -32,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_spaces(c: Column | str) -> Column:

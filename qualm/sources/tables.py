@@ -43,9 +43,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is scanned by one task;
+    the rule expressions are CPU-heavy, so such small inputs are spread
+    round-robin. Large tables already scan in many partitions and pass
+    through unchanged (no extra shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Lazily read one Parquet table of a data folder, spread over the cores if it is small."""
+    return balanced(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +72,12 @@ def read_ruleset(
     with_synonyms: bool = True,
 ) -> RuleSet:
     """Load the CRM rule set from the domains, field_tiers and synonyms tables."""
+    def rule_table(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(data_dir, name))
+
     return load_ruleset(
-        read_table(spark, data_dir, "domains"),
-        read_table(spark, data_dir, "field_tiers"),
-        read_table(spark, data_dir, "synonyms") if with_synonyms else None,
+        rule_table("domains"),
+        rule_table("field_tiers"),
+        rule_table("synonyms") if with_synonyms else None,
         as_of=as_of,
     )

@@ -67,3 +67,68 @@ def test_every_data_line_is_a_row_or_a_reject(spark, data_root):
     data_lines = lines.where("line_no > 1").count()
     assert result.rows.count() + result.rejects.count() == data_lines
     assert result.rows.join(result.rejects, ["export_id", "line_no"]).count() == 0
+
+
+def _py_split(text: str) -> list[str]:
+    fields, current, quoted = [], [], False
+    for ch in text:
+        if ch == '"':
+            quoted = not quoted
+            current.append(ch)
+        elif ch == "," and not quoted:
+            fields.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    fields.append("".join(current))
+    return fields
+
+
+def _py_unquote(f: str) -> str:
+    return f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f
+
+
+def _py_parse(records):
+    import re
+
+    from qualm.functions.text import WHITE_SPACE_CHARS
+    from qualm.sources.csv_export import MISSING_TOKENS, MONEY_COLUMNS, PLAIN_NUMBER
+
+    number = re.compile(PLAIN_NUMBER.replace(r"\A", "").replace(r"\z", ""))
+    rows, rejects = {}, {}
+    for export_id, line_no, line in records:
+        if line_no == 1:
+            continue
+        text = line[:-1] if line.endswith("\r") else line
+        fields = _py_split(text)
+        if text.strip(WHITE_SPACE_CHARS) == "":
+            rejects[(export_id, line_no)] = "blank"
+        elif text == HEADER:
+            rejects[(export_id, line_no)] = "header"
+        elif text.count('"') % 2 == 1:
+            rejects[(export_id, line_no)] = "unbalanced_quote"
+        elif len(fields) != len(EXPORT_COLUMNS):
+            rejects[(export_id, line_no)] = "field_count"
+        else:
+            values = []
+            for name, raw in zip(EXPORT_COLUMNS, fields, strict=True):
+                v = _py_unquote(raw)
+                v = None if v in MISSING_TOKENS else v
+                if name in MONEY_COLUMNS:
+                    v = float(v) if v is not None and number.fullmatch(v) else None
+                values.append(v)
+            rows[(export_id, line_no)] = tuple(values)
+    return rows, rejects
+
+
+def test_ingest_matches_plain_python(spark, data_root):
+    import os
+
+    for folder in ("sf0.01", "odd"):
+        lines = spark.read.parquet(os.path.join(data_root, folder, "crm_export_lines.parquet"))
+        expected_rows, expected_rejects = _py_parse([tuple(r) for r in lines.collect()])
+        result = parse_export_lines(lines)
+        got_rows = {(r["export_id"], r["line_no"]): tuple(r[c] for c in EXPORT_COLUMNS) for r in result.rows.collect()}
+        got_rejects = {(r["export_id"], r["line_no"]): r["reason"] for r in result.rejects.collect()}
+        assert got_rejects == expected_rejects, folder
+        assert got_rows == expected_rows, folder

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import nan_to_null, norm_key, pct, pct_guarded, r1, round_half_up1, strip, strip_spaces
 from ..ruleset import RuleSet
+from .joins import HOT_KEY_ROWS, hot_key_join
 from .checks import (
     GUARDED_RULES,
     RULE_NAMES,
@@ -241,19 +242,20 @@ def duplicate_examples(df: DataFrame, rules: RuleSet, k: int = 10) -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
+def duplicate_rows(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every row whose (company, date_sourced) key repeats, with company_norm and group_size.
 
-    Repeated keys are joined back on the key. A key holding a large share of
-    the rows is handled by adaptive execution's skew-join splitting.
+    Key sizes come from a partial aggregate; rows are matched back to their
+    key's size with :func:`joins.hot_key_join`, so a key holding a large
+    share of the rows is served from a broadcast instead of one task.
     """
-    repeated = _key_stats(df, rules).where(F.col("group_size") > 1).select("company_norm", "_date", "group_size")
-    keyed = df.withColumn("company_norm", company_key(rules))
-    cond = (keyed["company_norm"] == repeated["company_norm"]) & keyed[rules.date_sourced_col].eqNullSafe(
-        repeated["_date"]
-    )
-    joined = keyed.join(repeated, cond, "inner")
-    return joined.select(*[keyed[c] for c in df.columns], keyed["company_norm"], repeated["group_size"].cast("long"))
+    keyed = df.select(*df.columns, company_key(rules).alias("company_norm"),
+                      F.col(rules.date_sourced_col).alias("_date"))
+    stats = keyed.groupBy("company_norm", "_date").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stats.where(F.col("n") > 1).select("company_norm", "_date", F.col("n").alias("group_size"))
+    joined = hot_key_join(keyed, repeated, ["company_norm", "_date"], null_safe=["_date"], hot_rows=hot_rows,
+                          big_key_counts=stats)
+    return joined.select(*df.columns, "company_norm", F.col("group_size").cast("long"))
 
 
 def duplicate_groups(df: DataFrame, rules: RuleSet) -> DataFrame:

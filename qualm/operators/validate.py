@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import after, email_loose_shape, exists, iso_date, nan_to_null, round_half_up1
 from ..ruleset import RuleSet
+from .joins import HOT_KEY_ROWS, hot_key_join
 
 
 def future_date_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
@@ -67,15 +68,19 @@ def loose_email_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def ship_before_order_rows(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
+def ship_before_order_rows(lineitem: DataFrame, orders: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Order lines shipped before their order date.
 
-    An equi-join on the order key; both sides are pruned to the needed
-    columns before the exchange. Lines are not de-duplicated.
+    An equi-join on the order key (orders hold one row per key); both sides
+    are pruned to the needed columns before the exchange, and an order with
+    a very large number of lines is served from a broadcast
+    (:func:`joins.hot_key_join`). Lines are not de-duplicated.
     """
     li = lineitem.select("l_orderkey", "l_linenumber", "l_shipdate").where(F.col("l_shipdate").isNotNull())
-    od = orders.select("o_orderkey", "o_orderdate").where(F.col("o_orderdate").isNotNull())
-    joined = li.join(od, li["l_orderkey"] == od["o_orderkey"], "inner")
+    od = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate").where(
+        F.col("o_orderdate").isNotNull()
+    )
+    joined = hot_key_join(li, od, ["l_orderkey"], hot_rows=hot_rows)
     return joined.where(F.col("l_shipdate") < F.col("o_orderdate")).select(
         "l_orderkey", "l_linenumber", "l_shipdate", "o_orderdate"
     )

@@ -59,8 +59,9 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: R
     day = F.to_date(F.col(time_col))
     projected = batch.select(F.date_format(day, "yyyy-MM").alias("load_month"), day.alias("load_date"), *keep)
     batch_dir = join_path(landing, f"batch_id={batch_id}")
-    # One file per month and batch: cluster by month before the partitioned write.
-    projected.repartition("load_month").write.mode("overwrite").partitionBy("load_month").parquet(batch_dir)
+    # Cluster by month so each month gets few files; the rebalance hint lets
+    # adaptive execution split a month that holds a large share of the rows.
+    projected.hint("rebalance", "load_month").write.mode("overwrite").partitionBy("load_month").parquet(batch_dir)
     months = spark.read.parquet(batch_dir).select("load_month").distinct()
     if months.isEmpty():
         return
@@ -68,7 +69,7 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: R
     touched = landed.join(months, "load_month", "left_semi").drop("batch_id")
     cards = grouped_scorecard(touched, rules, ["load_month", "load_date"])
     (
-        cards.repartition("load_month")
+        cards.hint("rebalance", "load_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_month")

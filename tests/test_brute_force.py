@@ -221,3 +221,30 @@ def test_quantiles_rank_error(spark, folder):
         q, v = r["quantile"], r["value"]
         assert (s <= v).sum() >= (q - 0.01) * n
         assert (s >= v).sum() >= (1 - q - 0.01) * n
+
+
+def _cell(v):
+    return "" if v is None else ("nan" if isinstance(v, float) and math.isnan(v) else v)
+
+
+def test_until_stable_matches_plain_python(spark, data_root):
+    import tempfile
+
+    from qualm.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
+    current = _records(deals)
+    expected = []
+    for n in range(1, 10):
+        out = py_remediate(current, rules, rules.as_of)
+        before = {r["row_id"]: r for r in current}
+        changed = sum(
+            _cell(r[c]) != _cell(before[r["row_id"]][c]) for r in out for c in before[r["row_id"]]
+        )
+        expected.append((n, len(current), len(out), changed))
+        current = [{k: v for k, v in r.items() if k not in ("date_flag", "financial_flag")} for r in out]
+        if len(out) == expected[-1][1] and changed == 0:
+            break
+    got = jobs.remediate_until_stable(spark, deals, rules, tempfile.mkdtemp(prefix="qualm-stable-"))
+    assert [tuple(r) for r in got.orderBy("pass").collect()] == expected

@@ -196,13 +196,23 @@ def remediate(df: DataFrame, rules: RuleSet) -> Remediation:
     Order: trim text; standardise categories; flag e-mails; keep the first row
     per (company, date_sourced); coerce dates; flag dates and financials.
     Cleaned rows carry the input columns plus ``date_flag`` and
-    ``financial_flag``.
+    ``financial_flag``. The log is lazy; build it with :func:`change_log`
+    over materialised cleaned rows to avoid recomputing them.
     """
     cols = df.columns
-    staged, texts, std_fields = _staged(df, rules)
-    base = staged.select(*cols)
-    cleaned = _finish(deduplicate(base, rules), rules)
+    staged, _, _ = _staged(df, rules)
+    cleaned = _finish(deduplicate(staged.select(*cols), rules), rules)
+    return Remediation(cleaned=cleaned, log=change_log(df, rules, cleaned))
+
+
+def change_log(df: DataFrame, rules: RuleSet, cleaned: DataFrame) -> DataFrame:
+    """The change log of cleaning ``df`` into ``cleaned``.
 
+    Trim, standardisation and e-mail counts come from one aggregate over the
+    input rows (before de-duplication); dropped rows and the two flags from
+    one aggregate over the cleaned rows.
+    """
+    staged, texts, std_fields = _staged(df, rules)
     pre = staged.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(f"_trim_{c}").alias(f"_trim_{c}") for c in texts],
@@ -241,7 +251,7 @@ def remediate(df: DataFrame, rules: RuleSet) -> Remediation:
     # At most one row per text column plus nine: a tiny single-partition numbering.
     seq = F.row_number().over(Window.orderBy("_i")).cast("int")
     log = rows.select(seq.alias("seq"), "step", "field", "action", F.col("records").cast("long"))
-    return Remediation(cleaned=cleaned, log=log)
+    return log
 
 
 def remediation_log(df: DataFrame, rules: RuleSet) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compare, score
-from ..operators.remediate import remediate, remediate_counting_changes
+from ..operators.remediate import change_log, remediate, remediate_counting_changes
 from ..ruleset import RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..sources.io import join_path, write_csv, write_json, write_parquet
@@ -52,11 +52,10 @@ def remediate_deals(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_d
     Returns the cleaned rows, read back from Parquet.
     """
     out = Outputs(out_dir)
-    result = remediate(deals, rules)
-    write_parquet(result.cleaned, out.path("cleaned"))
+    write_parquet(remediate(deals, rules).cleaned, out.path("cleaned"))
     cleaned = spark.read.parquet(out.path("cleaned"))
     write_csv(cleaned, out.path("cleaned_csv"))
-    write_json(result.log, out.path("remediation_log"), single_document=True)
+    write_json(change_log(deals, rules, cleaned), out.path("remediation_log"), single_document=True)
     return cleaned
 
 

@@ -16,7 +16,7 @@ from ..functions import iso_date, strip
 from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
 from ..sources.csv_export import parse_export_lines
-from ..sources.io import new_run_dir
+from ..sources.io import new_run_dir, shared_dir
 from ..session import tune_session
 from ..sources.tables import read_deals, read_ruleset, read_table
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
@@ -366,8 +366,15 @@ def quality_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RuleSet]:
+    """Raw deals, cleaned deals and the rules.
+
+    Cleaned rows feed several aggregates; they are checkpointed once to the
+    shared checkpoint folder (eagerly), which cuts the lineage so the
+    de-duplication shuffle is not recomputed per aggregate.
+    """
     deals, rules = _deals_and_rules(spark, data_dir)
-    return deals, remediate.remediate(deals, rules).cleaned, rules
+    shared_dir(spark)
+    return deals, remediate.remediate(deals, rules).cleaned.checkpoint(eager=True), rules
 
 
 def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,14 +411,13 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remediation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of what cleaning did."""
-    deals, rules = _deals_and_rules(spark, data_dir)
-    result = remediate.remediate(deals, rules)
+    deals, cleaned, rules = _cleaned(spark, data_dir)
     return compare.remediation_impact(
         deals.agg(F.count(F.lit(1)).alias("n")),
-        result.cleaned.agg(F.count(F.lit(1)).alias("n")),
+        cleaned.agg(F.count(F.lit(1)).alias("n")),
         score.scorecard(deals, rules),
-        score.scorecard(result.cleaned, rules),
-        result.log,
+        score.scorecard(cleaned, rules),
+        remediate.change_log(deals, rules, cleaned),
     )
 
 

@@ -220,11 +220,18 @@ def score_histogram(phases: DataFrame, bins: int = 20, col: str = "quality_score
     ``phases`` has a ``phase`` column and a score column. Bin i covers
     [lower, upper); the last bin also holds the maximum. A phase whose scores
     are all equal is widened by 0.5 on each side. Every bin is listed.
+
+    Rows are first reduced to (phase, score, count): record quality scores
+    carry one decimal, so this holds at most about a thousand rows per phase
+    and everything after it works on that small table. Both uses of it share
+    one shuffle.
     """
     s = F.col(col)
-    valid = phases.where(s.isNotNull())
-    stats = valid.groupBy("phase").agg(
-        F.min(s).alias("_lo"), F.max(s).alias("_hi"), F.avg(s).alias("mean_score")
+    dist = phases.where(s.isNotNull()).groupBy("phase", s.alias("_s")).agg(F.count(F.lit(1)).alias("_c"))
+    stats = dist.groupBy("phase").agg(
+        F.min("_s").alias("_lo"),
+        F.max("_s").alias("_hi"),
+        (F.sum(F.col("_s") * F.col("_c")) / F.sum("_c")).alias("mean_score"),
     )
     stats = stats.select(
         "phase",
@@ -240,17 +247,19 @@ def score_histogram(phases: DataFrame, bins: int = 20, col: str = "quality_score
     def upper(i: Column) -> Column:
         return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / float(bins)
 
-    # One row per phase: small, so Spark broadcasts it into the scan.
-    guess = F.least(F.greatest(F.floor((s - F.col("_lo")) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
-    located = valid.join(stats, "phase").select("phase", s, guess.alias("_g"), "_lo", "_hi")
+    v = F.col("_s")
+    guess = F.least(F.greatest(F.floor((v - F.col("_lo")) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
+    located = dist.join(stats, "phase").select("phase", "_s", "_c", guess.alias("_g"), "_lo", "_hi")
     # Snap the estimate to the exact [lower, upper) definition of each bin.
     g = F.col("_g")
     fixed = (
-        F.when((g > 1) & (s < lower(g)), g - 1)
-        .when((g < bins) & (s >= upper(g)), g + 1)
+        F.when((g > 1) & (v < lower(g)), g - 1)
+        .when((g < bins) & (v >= upper(g)), g + 1)
         .otherwise(g)
     )
-    counts = located.select("phase", fixed.alias("bin")).groupBy("phase", "bin").agg(F.count(F.lit(1)).alias("records"))
+    counts = located.select("phase", fixed.alias("bin"), "_c").groupBy("phase", "bin").agg(
+        F.sum("_c").alias("records")
+    )
 
     grid = stats.select("phase", "mean_score", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     b = F.col("bin")

@@ -16,7 +16,7 @@ from ..functions import iso_date, strip
 from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
 from ..sources.csv_export import parse_export_lines
-from ..sources.io import new_run_dir, shared_dir
+from ..sources.io import materialize, new_run_dir
 from ..session import tune_session
 from ..sources.tables import read_deals, read_ruleset, read_table
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
@@ -368,13 +368,12 @@ def quality_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RuleSet]:
     """Raw deals, cleaned deals and the rules.
 
-    Cleaned rows feed several aggregates; they are checkpointed once to the
-    shared checkpoint folder (eagerly), which cuts the lineage so the
+    Cleaned rows feed several aggregates; they are written once as a table in
+    the shared folder and read back, which cuts the lineage so the
     de-duplication shuffle is not recomputed per aggregate.
     """
     deals, rules = _deals_and_rules(spark, data_dir)
-    shared_dir(spark)
-    return deals, remediate.remediate(deals, rules).cleaned.checkpoint(eager=True), rules
+    return deals, materialize(remediate.remediate(deals, rules).cleaned, "cleaned_deals"), rules
 
 
 def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,15 @@ def write_json(df: DataFrame, path: str, single_document: bool = False) -> None:
     """JSON lines; ``single_document`` writes a one-row report as one file."""
     out = df.coalesce(1) if single_document else df
     out.write.mode("overwrite").json(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared folder and read it back.
+
+    Cuts the lineage for results that several later aggregates read: they scan
+    the columnar copy (with column pruning) instead of recomputing the plan,
+    and a lost executor only costs the tasks of the stage it was in.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)

@@ -171,11 +171,11 @@ def nonstandard_values(df: DataFrame, rules: RuleSet) -> DataFrame:
     return counted.orderBy("field", F.desc("record_count"), "value")
 
 
-def accuracy_by_rule(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Per accuracy rule: rows checked, valid, invalid and the accuracy percentage."""
+def accuracy_by_rule(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
+    """Per accuracy rule (and group): rows checked, valid, invalid and the accuracy percentage."""
     checks = rule_checks(df, rules)
     names = [r for r in RULE_NAMES if r in checks]
-    counts = quality_counts(df, replace(rules, fields=(), domains={}))
+    counts = quality_counts(df, replace(rules, fields=(), domains={}), by)
     rows = _inline(
         counts,
         [
@@ -187,8 +187,10 @@ def accuracy_by_rule(df: DataFrame, rules: RuleSet) -> DataFrame:
             )
             for r in names
         ],
+        keep=list(by),
     )
     return rows.select(
+        *by,
         "rule",
         "checked",
         "valid",

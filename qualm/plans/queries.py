@@ -487,3 +487,23 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_dedup_stream(spark, data_dir, RuleSet(fields=(), domains={}), work, file_glob="deals.parquet")
     query.awaitTermination()
     return read_dedup_table(spark, work)
+
+
+# --- trends and source comparison ---------------------------------------------
+
+
+def accuracy_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy rule results per week of loading (weeks start on Monday), to watch rules drift."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    weekly = deals.withColumn("load_week", F.to_date(F.date_trunc("week", F.col("loaded_at"))))
+    return profile.accuracy_by_rule(weekly, rules, by=["load_week"])
+
+
+def scorecard_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards of the deals table and of the second CRM's parsed export, side by side."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    export = parse_export_lines(_table(spark, data_dir, "crm_export_lines")).rows
+    both = deals.withColumn("source_system", F.lit("deals")).unionByName(
+        export.withColumn("source_system", F.lit("crm_export")), allowMissingColumns=True
+    )
+    return score.grouped_scorecard(both, rules, ["source_system"])

@@ -248,3 +248,24 @@ def test_until_stable_matches_plain_python(spark, data_root):
             break
     got = jobs.remediate_until_stable(spark, deals, rules, tempfile.mkdtemp(prefix="qualm-stable-"))
     assert [tuple(r) for r in got.orderBy("pass").collect()] == expected
+
+
+def test_source_system_scorecards_equal_each_source(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r["source_system"]: r.asDict() for r in queries.scorecard_by_source_system(spark, folder).collect()}
+    deals_card = queries.scorecard(spark, folder).first().asDict()
+    export_card = queries.export_scorecard(spark, folder).first().asDict()
+    assert {k: got["deals"][k] for k in deals_card} == deals_card
+    assert {k: got["crm_export"][k] for k in export_card} == export_card
+
+
+def test_weekly_accuracy_equals_accuracy_of_each_week(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
+    got = queries.accuracy_by_load_week(spark, folder)
+    weeks = [r["load_week"] for r in got.select("load_week").distinct().orderBy("load_week").limit(3).collect()]
+    for w in weeks:
+        part = deals.where(F.to_date(F.date_trunc("week", "loaded_at")) == F.lit(w))
+        expected = {r["rule"]: tuple(r) for r in profile.accuracy_by_rule(part, rules).collect()}
+        mine = {r["rule"]: tuple(r)[1:] for r in got.where(F.col("load_week") == F.lit(w)).collect()}
+        assert mine == expected, w

@@ -274,7 +274,9 @@ def duplicate_groups(df: DataFrame, rules: RuleSet) -> DataFrame:
         F.count(F.lit(1)).alias("occurrence_count"),
         F.expr(f"listagg(`{rules.id_col}`, ',') WITHIN GROUP (ORDER BY `{rules.id_col}`)").alias("deal_ids"),
     )
-    return groups.where(F.col("occurrence_count") > 1).orderBy(F.desc("occurrence_count"))
+    return groups.where(F.col("occurrence_count") > 1).orderBy(
+        F.desc("occurrence_count"), F.asc_nulls_first("normalized_company"), F.asc_nulls_first("date_sourced")
+    )
 
 
 def repeated_values(df: DataFrame, col: str, order_col: str, count_name: str = "occurrence_count",

@@ -136,11 +136,11 @@ WHERE '{c}' IN (SELECT field FROM domains)"""
     for c in _CATEGORICAL
 )
 
-NONSTANDARD_VALUES_SQL = "\nUNION ALL\n".join(
+NONSTANDARD_VALUES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS field, {c} AS value, count(*) AS record_count FROM deals
 WHERE {c} IS NOT NULL AND NOT {_in_domain(c, trim=False)} GROUP BY {c}"""
     for c in ["industry", "deal_stage", "deal_type", "source"]
-)
+) + "\n) ORDER BY field, record_count DESC, value"
 
 INVALID_EXAMPLES_SQL = f"""
 WITH cells AS (
@@ -165,6 +165,7 @@ DUPLICATE_GROUPS_SQL = """
 SELECT lower(trim(company_name)) AS normalized_company, date_sourced, count(*) AS occurrence_count,
        string_agg(deal_id, ',' ORDER BY deal_id) AS deal_ids
 FROM deals GROUP BY ALL HAVING count(*) > 1
+ORDER BY occurrence_count DESC, normalized_company ASC NULLS FIRST, date_sourced ASC NULLS FIRST
 """
 
 DUPLICATE_ROWS_SQL = f"""

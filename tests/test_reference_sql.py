@@ -38,3 +38,10 @@ def test_query_matches_reference_sql(spark, folder, name):
     rel = _duck(folder).sql(ORACLE_SQL[name])
     assert list(result.columns) == list(rel.columns)
     assert rows_of(result.collect()) == rows_of(rel.fetchall())
+
+
+@pytest.mark.parametrize("name", ["nonstandard_values", "duplicate_groups"])
+def test_ordered_queries_keep_the_reference_order(spark, folder, name):
+    result = [tuple(r) for r in getattr(queries, name)(spark, folder).collect()]
+    expected = [tuple(r) for r in _duck(folder).sql(ORACLE_SQL[name]).fetchall()]
+    assert result == expected

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import nan_to_null, norm_key, pct, pct_guarded, r1, round_half_up1, strip, strip_spaces
+from ..functions import nan_to_null, norm_key, pct, pct_guarded, round_half_up1, strip_spaces
 from ..ruleset import RuleSet
 from .joins import HOT_KEY_ROWS, hot_key_join
 from .checks import (
@@ -25,7 +25,6 @@ from .checks import (
     RULE_NAMES,
     company_key,
     in_domain,
-    present,
     quality_counts,
     rule_checks,
     uniqueness_counts,

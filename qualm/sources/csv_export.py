@@ -126,13 +126,13 @@ def parse_export_lines(lines: DataFrame) -> ExportIngest:
         .when(_quote_count(F.col("_text")) % 2 == 1, F.lit(REJECT_QUOTE))
         .when(F.size("_fields") != len(EXPORT_COLUMNS), F.lit(REJECT_FIELDS))
     )
-    judged = staged.withColumn("_reason", reason)
+    classified = staged.withColumn("_reason", reason)
 
-    rejects = judged.where(F.col("_reason").isNotNull()).select(
+    rejects = classified.where(F.col("_reason").isNotNull()).select(
         "export_id", "line_no", "line", F.col("_reason").alias("reason")
     )
 
-    good = judged.where(F.col("_reason").isNull())
+    good = classified.where(F.col("_reason").isNull())
     values = []
     for i, name in enumerate(EXPORT_COLUMNS):
         raw = _unquote(F.col("_fields")[i])

@@ -4,9 +4,12 @@ Input is one row per physical line: ``(export_id, line_no, line)``. Every
 step is a per-line expression, so the ingest is a single map-only stage that
 scales with the number of lines; no file is ever read whole by one task.
 
-Splitting: the line is cut at double quotes; pieces at even positions are
-outside quotes, and only their commas separate fields. A field wrapped in
-quotes loses them and each doubled quote becomes one.
+Splitting: a field is a run of characters that are neither commas nor
+double quotes, or quoted segments (which may hold commas); fields are
+separated by the commas between them. The pattern's alternatives start with
+different characters and its quantifiers are possessive, so matching is
+linear in the line length and repeats once per run, not once per character. A field
+wrapped in quotes loses them and each doubled quote becomes one.
 """
 
 from __future__ import annotations
@@ -72,8 +75,8 @@ MISSING_TOKENS = (
 # A plain signed decimal number, exponent allowed.
 PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Separator used internally between split fields; U+0000 never occurs in text exports.
-_CUT = "\u0000"
+# One field (group 1), preceded by the start of the line or a separating comma.
+FIELD_PATTERN = r'(?:\A|,)((?:[^,"]++|"[^"]*+")*+)'
 
 REJECT_BLANK = "blank"
 REJECT_HEADER = "header"
@@ -94,10 +97,11 @@ def _clean_line() -> Column:
 
 
 def _fields(text: Column) -> Column:
-    """Split at commas outside double quotes (array of raw, still-quoted fields)."""
-    pieces = F.split(text, '"', -1)
-    outside = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_CUT))).otherwise(p))
-    return F.split(F.array_join(outside, '"'), _CUT, -1)
+    """Split at commas outside double quotes (array of raw, still-quoted fields).
+
+    Only used on lines whose quotes are balanced.
+    """
+    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(f: Column) -> Column:

@@ -132,3 +132,14 @@ def test_ingest_matches_plain_python(spark, data_root):
         got_rejects = {(r["export_id"], r["line_no"]): r["reason"] for r in result.rejects.collect()}
         assert got_rejects == expected_rejects, folder
         assert got_rows == expected_rows, folder
+
+
+def test_long_fields_and_unusual_characters(spark):
+    # Made-up export line: long notes, many quoted segments, a NUL character.
+    notes = '"' + ('word, "quoted" \x00 ' * 3000).replace('"', '""') + '"'
+    values = _good(notes=notes, company_name='"a,b"')
+    lines = [(1, 1, HEADER), (1, 2, _line(values))]
+    rows = _parse(spark, lines).rows.collect()
+    assert len(rows) == 1
+    assert rows[0]["notes"] == 'word, "quoted" \x00 ' * 3000
+    assert rows[0]["company_name"] == "a,b"

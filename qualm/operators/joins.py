@@ -12,8 +12,8 @@ one task. ``hot_key_join`` splits such keys out:
    small side restricted to the hot keys (map-side, no shuffle of hot rows
    toward one task).
 3. All rows then pass one ordinary shuffle join for the cold keys; hot rows
-   carry a per-row salt in the join key, which spreads them over all tasks
-   and matches nothing.
+   carry a salt in the join key (a hash of the row and its input partition),
+   which spreads them over all tasks and matches nothing.
 
 The small side is expected to hold few rows per key (per-key statistics, a
 dimension table keyed by the join key).
@@ -65,9 +65,12 @@ def hot_key_join(
     marked = big.join(F.broadcast(flags), _match(big, flags, [(k, f"_h_{k}") for k in keys], ns), "left").drop(
         *[f"_h_{k}" for k in keys]
     )
-    salted = marked.withColumn(
-        "_salt", F.when(F.col("_hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0).cast("long"))
-    )
+    # The salt is a hash of the input partition index and the row itself: the
+    # same on every retry of a task, and different for copies of one row that
+    # sit in different input partitions. Hot keys never occur on the cold
+    # side, so a salt equal to the cold marker 0 still matches nothing.
+    salt = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns])
+    salted = marked.withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))
 
     # 2) cold keys: shuffle join; hot rows carry a unique salt and match nothing
     cold = small.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *[F.col(c).alias(f"_c_{c}") for c in payload],

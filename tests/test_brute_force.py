@@ -269,3 +269,33 @@ def test_weekly_accuracy_equals_accuracy_of_each_week(spark, data_root):
         expected = {r["rule"]: tuple(r) for r in profile.accuracy_by_rule(part, rules).collect()}
         mine = {r["rule"]: tuple(r)[1:] for r in got.where(F.col("load_week") == F.lit(w)).collect()}
         assert mine == expected, w
+
+
+def test_document_groups_match_plain_python(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        docs = spark.read.parquet(os.path.join(data_root, name, "documents.parquet"))
+        groups = {}
+        for r in docs.select("doc_id", "text").collect():
+            key = py_strip(r["text"] or "").lower()
+            groups.setdefault(key, []).append(r["doc_id"])
+        expected = sorted(
+            (min(ids), len(ids), tuple(sorted(ids))) for ids in groups.values() if len(ids) > 1
+        )
+        got = sorted(
+            (r["first_doc_id"], r["occurrence_count"], tuple(r["doc_ids"]))
+            for r in queries.document_duplicate_groups(spark, os.path.join(data_root, name)).collect()
+        )
+        assert got == expected, name
+
+
+def test_events_null_profile_matches_pandas(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        events = spark.read.parquet(os.path.join(data_root, name, "events.parquet"))
+        pdf = events.toPandas()
+        got = {r["column_name"]: (r["null_count"], r["null_pct"]) for r in
+               queries.events_null_profile(spark, os.path.join(data_root, name)).collect()}
+        assert list(got) == list(pdf.columns)
+        for c in pdf.columns:
+            n = int(pdf[c].isna().sum())
+            pct = round(n / len(pdf) * 100 * 10) / 10 if len(pdf) else None
+            assert got[c] == (n, pct), (name, c)

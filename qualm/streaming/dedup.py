@@ -26,9 +26,12 @@ DEFAULT_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a file exists, through the data source API (works on any file system Spark reads)."""
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def _key_match(left: DataFrame, right: DataFrame):

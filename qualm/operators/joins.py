@@ -72,7 +72,7 @@ def hot_key_join(
     salt = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns])
     salted = marked.withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))
 
-    # 2) cold keys: shuffle join; hot rows carry a unique salt and match nothing
+    # 2) cold keys: shuffle join; hot rows carry a salt and match nothing
     cold = small.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *[F.col(c).alias(f"_c_{c}") for c in payload],
                         F.lit(0).cast("long").alias("_c_salt"))
     cold_pairs = [(k, f"_c_{k}") for k in keys] + [("_salt", "_c_salt")]

@@ -16,8 +16,8 @@ from ..functions import iso_date, strip
 from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
 from ..sources.csv_export import parse_export_lines
-from ..sources.io import materialize, new_run_dir
 from ..session import tune_session
+from ..sources.io import materialize, new_run_dir
 from ..sources.tables import read_deals, read_ruleset, read_table
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
 from ..streaming.monitor import read_monitor_results, start_quality_monitor
@@ -25,6 +25,10 @@ from . import jobs
 from .report import profile_report as long_profile_report
 
 
+# Queries that only need column names and limits, not the rule tables.
+_KEYS_ONLY = RuleSet(fields=(), domains={})
+
+
 def _deals_and_rules(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, RuleSet]:
     tune_session(spark)
     return read_deals(spark, data_dir), read_ruleset(spark, data_dir, as_of=as_of)
@@ -76,22 +80,22 @@ def accuracy_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows sharing their normalised company and sourcing date with another row."""
-    return profile.uniqueness_profile(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return profile.uniqueness_profile(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten distinct normalised company names among duplicate rows."""
-    return profile.duplicate_examples(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}), k=10)
+    return profile.duplicate_examples(_table(spark, data_dir, "deals"), _KEYS_ONLY, k=10)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated (lower(trim(company)), date_sourced) groups with their ids."""
-    return profile.duplicate_groups(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return profile.duplicate_groups(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of a repeated (company, date_sourced) key."""
-    return profile.duplicate_rows(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return profile.duplicate_rows(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,33 +258,33 @@ def flag_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, whether it repeats an earlier record's key."""
-    return remediate.flag_duplicates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return remediate.flag_duplicates(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each key, whole and unchanged."""
-    return remediate.deduplicate(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return remediate.deduplicate(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three date columns as ISO text or null."""
-    rules = RuleSet(fields=(), domains={})
+    rules = _KEYS_ONLY
     return remediate.coerce_dates(_table(spark, data_dir, "deals"), rules).select("row_id", *rules.date_cols)
 
 
 def flag_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, INVALID_SEQUENCE, else FUTURE_DATE, else ''."""
-    return remediate.flag_dates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return remediate.flag_dates(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def flag_dates_future_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, FUTURE_DATE, else INVALID_SEQUENCE, else ''."""
-    return remediate.flag_dates(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}), future_first=True)
+    return remediate.flag_dates(_table(spark, data_dir, "deals"), _KEYS_ONLY, future_first=True)
 
 
 def flag_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, revenue-outlier and negative-EBITDA codes."""
-    return remediate.flag_financials(_table(spark, data_dir, "deals"), RuleSet(fields=(), domains={}))
+    return remediate.flag_financials(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
 def remediation_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +488,7 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deals and keep the first record per key; returns the kept records."""
     tune_session(spark)
     work = new_run_dir(spark, "dedup_stream")
-    query = start_dedup_stream(spark, data_dir, RuleSet(fields=(), domains={}), work, file_glob="deals.parquet")
+    query = start_dedup_stream(spark, data_dir, _KEYS_ONLY, work, file_glob="deals.parquet")
     query.awaitTermination()
     return read_dedup_table(spark, work)
 
@@ -499,6 +503,13 @@ def accuracy_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.accuracy_by_rule(weekly, rules, by=["load_week"])
 
 
+def completeness_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every checked field per week of loading, to catch a feed that starts dropping a field."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    week = F.to_date(F.date_trunc("week", F.col("loaded_at")))
+    return profile.completeness_by_group(deals, rules, "load_week", week)
+
+
 def scorecard_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards of the deals table and of the second CRM's parsed export, side by side."""
     deals, rules = _deals_and_rules(spark, data_dir)

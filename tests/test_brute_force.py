@@ -299,3 +299,17 @@ def test_events_null_profile_matches_pandas(spark, data_root):
             n = int(pdf[c].isna().sum())
             pct = round(n / len(pdf) * 100 * 10) / 10 if len(pdf) else None
             assert got[c] == (n, pct), (name, c)
+
+
+def test_weekly_completeness_equals_completeness_of_each_week(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
+    got = queries.completeness_by_load_week(spark, folder)
+    weeks = [r["load_week"] for r in got.select("load_week").distinct().orderBy("load_week").limit(2).collect()]
+    for w in weeks:
+        part = deals.where(F.to_date(F.date_trunc("week", "loaded_at")) == F.lit(w))
+        expected = {r["field"]: (r["total"], r["populated"], r["completeness_pct"])
+                    for r in profile.completeness_by_field(part, rules).collect()}
+        mine = {r["field"]: (r["total"], r["populated"], r["completeness_pct"])
+                for r in got.where(F.col("load_week") == F.lit(w)).collect()}
+        assert mine == expected, w

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,3 +75,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists, asked through the data source API (any file system Spark reads)."""
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

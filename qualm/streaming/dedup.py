@@ -16,24 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions import norm_key
 from ..ruleset import RuleSet
-from ..sources.io import join_path
+from ..sources.io import join_path, path_exists, read_parquet_if_exists
 
 DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file exists, through the data source API (works on any file system Spark reads)."""
-    try:
-        spark.read.text(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _key_match(left: DataFrame, right: DataFrame):
     return (left["_k1"] == right["_k1"]) & left["_k2"].eqNullSafe(right["_k2"])
 
@@ -43,14 +33,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir:
     """Merge one micro-batch of (key, kept row) into the bucketed table."""
     table = join_path(work_dir, "table")
     stage = join_path(work_dir, "staging", f"batch_id={batch_id}")
-    if not _exists(spark, join_path(stage, "_SUCCESS")):
+    if not path_exists(spark, join_path(stage, "_SUCCESS")):
         updated = batch.select(
             F.pmod(F.xxhash64("_k1", "_k2"), F.lit(buckets)).cast("int").alias("bucket"), "_k1", "_k2", "_row"
         )
-        try:
-            current = spark.read.parquet(table)
-        except AnalysisException:
-            current = None
+        current = read_parquet_if_exists(spark, table)
         if current is None:
             merged = updated
         else:

@@ -2,18 +2,21 @@
 as records stream in, late and out of order included.
 
 Design: a file stream of deal records feeds ``foreachBatch``. Each micro-batch
-(1) lands its rows, projected to the columns the rules read, in the shared
-folder under ``landing/batch_id=<n>/load_month=<yyyy-MM>``, overwriting that
-batch's folder so a replayed batch lands the same rows once; (2) re-scores
-every load day of the months the batch touched, reading their landed rows
-through partition pruning; (3) overwrites those months' partitions of the
-per-day result table. Month partitions keep the file count low; the cost of
-a batch is the landed rows of the months it touches.
+(1) lands its rows, projected to the columns the rules read and sorted by
+day, in the shared folder under ``landing/batch_id=<n>/load_month=<yyyy-MM>``,
+overwriting that batch's folder so a replayed batch lands the same rows once;
+(2) re-scores only the load days the batch touched, reading their landed rows
+through month partition pruning and day row-group skipping; (3) merges those
+days with the untouched days of the same months into a staging folder named
+by the batch id and overwrites the months' partitions of the per-day result
+table from it. Month partitions keep the file count low; the cost of a batch
+is the landed rows of the days it touches.
 
 Spark's checkpoint tracks which source files were consumed, so a restart
 resumes after the last committed batch; replaying an uncommitted batch
-rewrites the same landing folder and the same day partitions, so rows are
-neither lost nor counted twice. The result equals the batch scorecard per day
+rewrites the same landing folder and reuses a completed staging folder, so
+rows are neither lost nor counted twice, even when the previous attempt
+stopped while overwriting result partitions. The result equals the batch scorecard per day
 because each day is always recomputed from all of its landed rows.
 """
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.score import grouped_scorecard
 from ..ruleset import RuleSet
-from ..sources.io import join_path
+from ..sources.io import join_path, path_exists, read_parquet_if_exists
 
 RESULT_COLUMNS = (
     "load_date",
@@ -52,24 +55,40 @@ def _rule_columns(columns: list[str], rules: RuleSet) -> list[str]:
 
 def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: RuleSet, work_dir: str,
                   time_col: str = "loaded_at") -> None:
-    """Land one micro-batch and refresh the day scorecards of the months it touched."""
+    """Land one micro-batch and refresh the scorecards of the load days it touched."""
     landing = join_path(work_dir, "landing")
     results = join_path(work_dir, "per_day")
+    stage = join_path(work_dir, "staging", f"batch_id={batch_id}")
     keep = _rule_columns(batch.columns, rules)
     day = F.to_date(F.col(time_col))
     projected = batch.select(F.date_format(day, "yyyy-MM").alias("load_month"), day.alias("load_date"), *keep)
     batch_dir = join_path(landing, f"batch_id={batch_id}")
-    # Cluster by month so each month gets few files; the rebalance hint lets
-    # adaptive execution split a month that holds a large share of the rows.
-    projected.hint("rebalance", "load_month").write.mode("overwrite").partitionBy("load_month").parquet(batch_dir)
-    months = spark.read.parquet(batch_dir).select("load_month").distinct()
-    if months.isEmpty():
+    # Cluster by month so each month gets few files (the rebalance hint lets
+    # adaptive execution split a month holding a large share of the rows), and
+    # sort by day so Parquet row-group statistics let a day filter skip data.
+    (
+        projected.hint("rebalance", "load_month")
+        .sortWithinPartitions("load_date")
+        .write.mode("overwrite")
+        .partitionBy("load_month")
+        .parquet(batch_dir)
+    )
+    # The touched days: at most one per calendar day, so a bounded list.
+    days = [r[0] for r in spark.read.parquet(batch_dir).select("load_date").distinct().collect()]
+    if not days:
         return
-    landed = spark.read.parquet(landing)
-    touched = landed.join(months, "load_month", "left_semi").drop("batch_id")
-    cards = grouped_scorecard(touched, rules, ["load_month", "load_date"])
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    if not path_exists(spark, join_path(stage, "_SUCCESS")):
+        landed = spark.read.parquet(landing).where(F.col("load_month").isin(months) & F.col("load_date").isin(days))
+        cards = grouped_scorecard(landed.drop("batch_id"), rules, ["load_month", "load_date"])
+        current = read_parquet_if_exists(spark, results)
+        if current is not None:
+            untouched = current.where(F.col("load_month").isin(months) & ~F.col("load_date").isin(days))
+            cards = cards.unionByName(untouched.select(*cards.columns))
+        cards.write.mode("overwrite").parquet(stage)
     (
-        cards.hint("rebalance", "load_month")
+        spark.read.parquet(stage)
+        .hint("rebalance", "load_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_month")

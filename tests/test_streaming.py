@@ -61,3 +61,32 @@ def test_dedup_stream_keeps_lowest_row_per_key(spark, data_root):
     )
     expected = deals.join(best, "row_id", "left_semi")
     assert rows_of(kept.collect()) == rows_of(expected.select(*kept.columns).collect())
+
+
+def test_replayed_batches_change_nothing(spark, data_root):
+    from qualm.streaming.dedup import upsert_batch
+    from qualm.streaming.monitor import monitor_batch
+
+    folder = os.path.join(data_root, "sf0.001")
+    rules = read_ruleset(spark, folder)
+    deals = spark.read.parquet(os.path.join(folder, "deals.parquet"))
+    first, second = deals.where("row_id % 2 = 0"), deals.where("row_id % 2 = 1")
+
+    work = tempfile.mkdtemp(prefix="qualm-monitor-replay-")
+    for batch_id, batch in [(0, first), (1, second), (1, second)]:
+        monitor_batch(spark, batch, batch_id, rules, work)
+    expected = grouped_scorecard(deals.withColumn("load_date", F.to_date("loaded_at")), rules, ["load_date"])
+    assert rows_of(read_monitor_results(spark, work).collect()) == rows_of(expected.select(*RESULT_COLUMNS).collect())
+
+    work = tempfile.mkdtemp(prefix="qualm-dedup-replay-")
+
+    def best(df):
+        keyed = df.select(norm_key("company_name").alias("_k1"), F.col("date_sourced").alias("_k2"),
+                          F.struct(*df.columns).alias("_row"), F.col("row_id").alias("_o"))
+        return keyed.groupBy("_k1", "_k2").agg(F.min_by("_row", "_o").alias("_row"))
+
+    upsert_batch(spark, best(first), 0, work, buckets=8)
+    upsert_batch(spark, best(deals), 1, work, buckets=8)
+    upsert_batch(spark, best(deals), 1, work, buckets=8)
+    kept = read_dedup_table(spark, work)
+    assert kept.count() == best(deals).count()

@@ -278,6 +278,27 @@ def duplicate_groups(df: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def duplicate_group_members(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Members of repeated (lower(trim(company)), date_sourced) groups, one row each.
+
+    The same groups as :func:`duplicate_groups`, but as (group, deal_id,
+    row_id) rows, so a group of any size is spread over many tasks instead of
+    being folded into one string.
+    """
+    keyed = df.select(
+        F.lower(strip_spaces(rules.company_col)).alias("normalized_company"),
+        F.col(rules.date_sourced_col).alias("date_sourced"),
+        F.col(rules.id_col),
+        F.col(rules.order_by),
+    )
+    stats = keyed.groupBy("normalized_company", "date_sourced").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stats.where(F.col("n") > 1).select(
+        "normalized_company", "date_sourced", F.col("n").alias("occurrence_count")
+    )
+    return hot_key_join(keyed, repeated, ["normalized_company", "date_sourced"],
+                        null_safe=["normalized_company", "date_sourced"], hot_rows=hot_rows, big_key_counts=stats)
+
+
 def repeated_values(df: DataFrame, col: str, order_col: str, count_name: str = "occurrence_count",
                     list_name: str = "row_ids") -> DataFrame:
     """Values of ``col`` held by more than one row, with the sorted ``order_col`` values holding each."""

@@ -93,6 +93,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_groups(_table(spark, data_dir, "deals"), _KEYS_ONLY)
 
 
+def duplicate_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of repeated SQL-normalised groups, one row per member."""
+    return profile.duplicate_group_members(_table(spark, data_dir, "deals"), _KEYS_ONLY)
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of a repeated (company, date_sourced) key."""
     return profile.duplicate_rows(_table(spark, data_dir, "deals"), _KEYS_ONLY)

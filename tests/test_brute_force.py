@@ -313,3 +313,13 @@ def test_weekly_completeness_equals_completeness_of_each_week(spark, data_root):
         mine = {r["field"]: (r["total"], r["populated"], r["completeness_pct"])
                 for r in got.where(F.col("load_week") == F.lit(w)).collect()}
         assert mine == expected, w
+
+
+def test_group_members_fold_back_into_groups(spark, folder):
+    members = queries.duplicate_group_members(spark, folder)
+    folded = members.groupBy("normalized_company", "date_sourced").agg(
+        F.count(F.lit(1)).alias("occurrence_count"),
+        F.array_join(F.sort_array(F.collect_list("deal_id")), ",").alias("deal_ids"),
+    )
+    assert rows_of(folded.collect()) == rows_of(queries.duplicate_groups(spark, folder).collect())
+    assert members.where("occurrence_count < 2").count() == 0

@@ -19,8 +19,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a private folder is
-    created and registered as the checkpoint folder.
+    When neither is set, a local session (tests, trials) gets a private folder
+    registered as its checkpoint folder; a cluster session must name a shared
+    folder, since a machine-local one would not survive the loss of a machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             base = current
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="qualm-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

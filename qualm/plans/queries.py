@@ -508,6 +508,13 @@ def accuracy_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.accuracy_by_rule(weekly, rules, by=["load_week"])
 
 
+def accuracy_by_intermediary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy rule results per advising firm (stripped; null and blank together), to find where bad records come from."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    firms = deals.withColumn("intermediary", F.nullif(strip("intermediary"), F.lit("")))
+    return profile.accuracy_by_rule(firms, rules, by=["intermediary"])
+
+
 def completeness_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of every checked field per week of loading, to catch a feed that starts dropping a field."""
     deals, rules = _deals_and_rules(spark, data_dir)

@@ -323,3 +323,15 @@ def test_group_members_fold_back_into_groups(spark, folder):
     )
     assert rows_of(folded.collect()) == rows_of(queries.duplicate_groups(spark, folder).collect())
     assert members.where("occurrence_count < 2").count() == 0
+
+
+def test_accuracy_by_intermediary_equals_accuracy_of_each_firm(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
+    got = queries.accuracy_by_intermediary(spark, folder)
+    firm = F.nullif(F.btrim("intermediary", F.lit(WHITE_SPACE_CHARS)), F.lit(""))
+    for name in [None, "Sablecrest Capital"]:
+        part = deals.where(firm.eqNullSafe(F.lit(name)))
+        expected = {r["rule"]: tuple(r) for r in profile.accuracy_by_rule(part, rules).collect()}
+        mine = {r["rule"]: tuple(r)[1:] for r in got.where(F.col("intermediary").eqNullSafe(F.lit(name))).collect()}
+        assert mine == expected, name

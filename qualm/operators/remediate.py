@@ -224,6 +224,11 @@ def change_log(df: DataFrame, rules: RuleSet, cleaned: DataFrame) -> DataFrame:
         F.count_if(F.col("date_flag") != "").alias("_dates"),
         F.count_if(F.col("financial_flag") != "").alias("_fin"),
     )
+    return _log_rows(pre.crossJoin(post), rules, texts, std_fields)  # two single-row global aggregates
+
+
+def _log_rows(totals: DataFrame, rules: RuleSet, texts: list[str], std_fields: list[str]) -> DataFrame:
+    """Log rows from one row of totals (_rows, _kept, _trim_*, _std_*, _email, _dates, _fin)."""
     entries = (
         [F.struct(F.lit(i).alias("_i"), F.lit("whitespace_trim").alias("step"), F.lit(c).alias("field"),
                   F.lit("changed").alias("action"), F.col(f"_trim_{c}").alias("records"))
@@ -245,13 +250,58 @@ def change_log(df: DataFrame, rules: RuleSet, cleaned: DataFrame) -> DataFrame:
                      F.col("_fin").alias("records")),
         ]
     )
-    both = pre.crossJoin(post)  # two single-row global aggregates
-    rows = both.select(F.inline(F.array(*entries)))
+    rows = totals.select(F.inline(F.array(*entries)))
     rows = rows.where((F.col("step") != "whitespace_trim") | (F.col("records") > 0))
     # At most one row per text column plus nine: a tiny single-partition numbering.
     seq = F.row_number().over(Window.orderBy("_i")).cast("int")
-    log = rows.select(seq.alias("seq"), "step", "field", "action", F.col("records").cast("long"))
-    return log
+    return rows.select(seq.alias("seq"), "step", "field", "action", F.col("records").cast("long"))
+
+
+def counted_columns(df: DataFrame, rules: RuleSet) -> list[str]:
+    """Names of the per-survivor change counts added by :func:`remediate_with_counts`."""
+    texts = text_columns(df)
+    std_fields = [n for n in rules.standardized_fields if n in df.columns]
+    return ["_rows", *[f"_trim_{c}" for c in texts], *[f"_std_{n}" for n in std_fields], "_email_flag"]
+
+
+def remediate_with_counts(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Cleaned rows plus, per survivor, the change counts of all input rows of its key.
+
+    The counts ride along in the de-duplication aggregate as sums (combined
+    map-side like the kept row), so a cleaning job can write its rows and
+    derive the change log from them without reading the input a second time.
+    """
+    cols = df.columns
+    staged, _, _ = _staged(df, rules)
+    company, date = duplicate_key(rules)
+    counters = counted_columns(df, rules)[1:]
+    kept = (
+        staged.select(
+            company.alias("_k1"), date.alias("_k2"), F.struct(*cols).alias("_row"), F.col(rules.order_by).alias("_o"),
+            *[F.col(c).cast("long").alias(c) for c in counters],
+        )
+        .groupBy("_k1", "_k2")
+        .agg(F.min_by("_row", "_o").alias("_row"), F.count(F.lit(1)).alias("_rows"),
+             *[F.sum(c).alias(c) for c in counters])
+    )
+    return _finish(kept.select("_row.*", "_rows", *counters), rules)
+
+
+def change_log_from_counts(with_counts: DataFrame, rules: RuleSet, input_columns: list[str],
+                           input_text: list[str]) -> DataFrame:
+    """The change log from the output of :func:`remediate_with_counts` (one aggregate)."""
+    std_fields = [n for n in rules.standardized_fields if n in input_columns]
+    totals = with_counts.agg(
+        F.sum("_rows").alias("_rows"),
+        F.count(F.lit(1)).alias("_kept"),
+        *[F.sum(f"_trim_{c}").alias(f"_trim_{c}") for c in input_text],
+        *[F.sum(f"_std_{n}").alias(f"_std_{n}") for n in std_fields],
+        F.sum("_email_flag").alias("_email"),
+        F.count_if(F.col("date_flag") != "").alias("_dates"),
+        F.count_if(F.col("financial_flag") != "").alias("_fin"),
+    )
+    filled = totals.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in totals.columns])
+    return _log_rows(filled, rules, input_text, std_fields)
 
 
 def remediation_log(df: DataFrame, rules: RuleSet) -> DataFrame:

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compare, score
-from ..operators.remediate import change_log, remediate, remediate_counting_changes
+from ..operators.remediate import (
+    change_log_from_counts,
+    counted_columns,
+    remediate_counting_changes,
+    remediate_with_counts,
+    text_columns,
+)
 from ..ruleset import RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..sources.io import join_path, write_csv, write_json, write_parquet
@@ -49,13 +55,19 @@ def profile_deals(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir
 def remediate_deals(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
     """Clean raw rows: write cleaned rows (Parquet + headered CSV with ISO dates) and the log (JSON).
 
-    Returns the cleaned rows, read back from Parquet.
+    The Parquet table keeps, next to each cleaned row, the change counts the
+    log is built from; the returned rows and the CSV carry the cleaned
+    columns only. Returns the cleaned rows, read back from Parquet.
     """
     out = Outputs(out_dir)
-    write_parquet(remediate(deals, rules).cleaned, out.path("cleaned"))
-    cleaned = spark.read.parquet(out.path("cleaned"))
+    # One pass over the input: cleaned rows and, per survivor, the change counts of its key.
+    write_parquet(remediate_with_counts(deals, rules), out.path("cleaned_with_counts"))
+    stored = spark.read.parquet(out.path("cleaned_with_counts"))
+    counts = counted_columns(deals, rules)
+    cleaned = stored.drop(*counts)
     write_csv(cleaned, out.path("cleaned_csv"))
-    write_json(change_log(deals, rules, cleaned), out.path("remediation_log"), single_document=True)
+    log = change_log_from_counts(stored, rules, deals.columns, text_columns(deals))
+    write_json(log, out.path("remediation_log"), single_document=True)
     return cleaned
 
 

@@ -305,7 +305,8 @@ def change_log_from_counts(with_counts: DataFrame, rules: RuleSet, input_columns
 
 
 def remediation_log(df: DataFrame, rules: RuleSet) -> DataFrame:
-    return remediate(df, rules).log
+    """The change log of cleaning ``df``, from one pass that carries counts through de-duplication."""
+    return change_log_from_counts(remediate_with_counts(df, rules), rules, df.columns, text_columns(df))
 
 
 def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:

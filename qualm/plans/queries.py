@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import iso_date, strip
+from ..functions import iso_date, pct, strip
 from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
 from ..sources.csv_export import parse_export_lines
@@ -515,6 +515,22 @@ def accuracy_by_intermediary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.accuracy_by_rule(firms, rules, by=["intermediary"])
 
 
+def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows in repeated (company, date_sourced) keys per canonical deal source.
+
+    Shows which intake channel re-enters deals. Repeats are counted over the
+    whole table, so a record repeated through another channel still counts.
+    """
+    deals, rules = _deals_and_rules(spark, data_dir)
+    channel = remediate.standardized(rules, "source").alias("source")
+    totals = deals.groupBy(channel).agg(F.count(F.lit(1)).alias("total_records"))
+    repeated = profile.duplicate_rows(deals, rules).groupBy(channel).agg(F.count(F.lit(1)).alias("duplicate_records"))
+    joined = totals.join(repeated, totals["source"].eqNullSafe(repeated["source"]), "left").select(
+        totals["source"], "total_records", F.coalesce("duplicate_records", F.lit(0)).alias("duplicate_records")
+    )
+    return joined.withColumn("duplicate_pct", pct(F.col("duplicate_records"), F.col("total_records")))
+
+
 def completeness_by_load_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of every checked field per week of loading, to catch a feed that starts dropping a field."""
     deals, rules = _deals_and_rules(spark, data_dir)

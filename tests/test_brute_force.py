@@ -335,3 +335,21 @@ def test_accuracy_by_intermediary_equals_accuracy_of_each_firm(spark, data_root)
         expected = {r["rule"]: tuple(r) for r in profile.accuracy_by_rule(part, rules).collect()}
         mine = {r["rule"]: tuple(r)[1:] for r in got.where(F.col("intermediary").eqNullSafe(F.lit(name))).collect()}
         assert mine == expected, name
+
+
+def test_duplicate_rate_by_source_matches_plain_python(spark, folder):
+    deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
+    rows = _records(deals)
+    sizes = {}
+    for r in rows:
+        key = ((py_strip(r["company_name"]) or "").lower(), r["date_sourced"])
+        sizes[key] = sizes.get(key, 0) + 1
+    expected = {}
+    for r in rows:
+        src = py_standardize(rules, "source", r["source"]) if r["source"] is not None else None
+        total, dups = expected.get(src, (0, 0))
+        key = ((py_strip(r["company_name"]) or "").lower(), r["date_sourced"])
+        expected[src] = (total + 1, dups + (sizes[key] > 1))
+    got = {r["source"]: (r["total_records"], r["duplicate_records"])
+           for r in queries.duplicate_rate_by_source(spark, folder).collect()}
+    assert got == expected

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, licenses, packing, quality, toxicity
+from . import embeddings, licenses, packing, quality, substrings, toxicity
 from .labelled import in_fold, labelled_sample
 
 
@@ -63,3 +63,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors with a cosine of 0.9 or more: links and components."""
     return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages of 20 or more words that occur earlier; the kept text as a SHA-256 digest."""
+    found = substrings.remove_repeats(_table(spark, data_dir, "documents"), size=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, licenses, packing, quality, substrings, toxicity
+from . import embeddings, jaccard, licenses, packing, quality, substrings, toxicity
 from .labelled import in_fold, labelled_sample
 
 
@@ -69,3 +69,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 20 or more words that occur earlier; the kept text as a SHA-256 digest."""
     found = substrings.remove_repeats(_table(spark, data_dir, "documents"), size=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 80 % of their five-word shingles, with the smallest id of their component."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"), size=5, percent=80)

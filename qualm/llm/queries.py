@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, jaccard, licenses, packing, quality, substrings, toxicity
+from . import embeddings, jaccard, licenses, lines, packing, quality, substrings, toxicity
 from .labelled import in_fold, labelled_sample
 
 
@@ -74,3 +74,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 80 % of their five-word shingles, with the smallest id of their component."""
     return jaccard.similar_documents(_table(spark, data_dir, "documents"), size=5, percent=80)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without lines that are 80 % like an earlier line anywhere."""
+    return lines.drop_repeated_lines(_table(spark, data_dir, "documents"), percent=80)

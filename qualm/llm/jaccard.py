@@ -211,3 +211,10 @@ def _across(dealt: DataFrame, found: DataFrame, tasks: int, percent: int) -> Dat
     again = rows.join(open_groups, "grp", "left_semi").select("grp", "block", "doc_id", "shingles")
     again = again.union(everywhere.select("grp", F.col("other").alias("block"), "doc_id", "shingles"))
     return met.union(_solved(again, tasks, percent))
+
+
+def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, all columns, with only the smallest doc_id of each component."""
+    gone = similar_documents(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    return rows.join(gone, F.col("doc.doc_id") == F.col("_gone"), "left_anti").select("doc.*")

@@ -172,11 +172,12 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Texts without repeated lines come out as they were.
     """
-    marks = repeated_lines(docs, percent).groupBy("id", "text_hash").agg(F.collect_set("line").alias("_lines"))
-    marks = marks.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_lines")
-    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i.cast("long")))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = docs.join(marks, same, "left").withColumn("text", text)
-    emptied = F.col("_lines").isNotNull() & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return out.where(~emptied).select(*docs.columns)
+    marks = repeated_lines(docs, percent).groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"))
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash")
+    )
+    kept = F.filter(F.split("doc.text", "\n", -1), lambda _, i: ~F.array_contains("lines", i.cast("long")))
+    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    out = rows.join(marks, ["id", "text_hash"], "left").select("doc", "lines", text)
+    out = out.where(F.col("lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return out.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

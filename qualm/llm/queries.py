@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, jaccard, licenses, lines, packing, quality, substrings, toxicity
+from . import embeddings, fingerprints, jaccard, licenses, lines, mixing, packing, quality, substrings, toxicity
 from .labelled import in_fold, labelled_sample
 
 
@@ -79,3 +79,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without lines that are 80 % like an earlier line anywhere."""
     return lines.drop_repeated_lines(_table(spark, data_dir, "documents"), percent=80)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a mixture of all sources, small ones lifted."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs)
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and their likeness."""
+    return fingerprints.edited_fingerprints(_table(spark, data_dir, "documents"))

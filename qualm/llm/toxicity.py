@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from .words import NOT_ALPHANUMERIC, alphabet, blocks, split_words
 
 #: Most labelled documents a model is fitted on.
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 8_000
 #: A word counts as evidence if this many sample documents hold it ...
 MIN_DOCS = 5
 #: ... and their toxic share lies this many standard errors above the average.
@@ -132,52 +132,62 @@ def train_toxicity(labelled: DataFrame, steps: int = 400, penalty: float = 2e-5)
     return ToxicityModel(vocabulary[known], weights, float(bias))
 
 
+def _scored(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[dict]]]:
+    """The score of each text and its offending sentences."""
+    base = 1 / (1 + np.exp(-model.bias))
+    scores, found = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    for low, high, data, offsets in blocks(texts):
+        words = split_words(data, offsets, _LETTERS)
+        if not len(words.starts):
+            continue
+        of_byte = _sentences(data, offsets)
+        sentence = of_byte[words.starts]
+        new = np.flatnonzero(np.diff(sentence, prepend=-1))
+        row = np.repeat(np.arange(high - low), words.counts)
+        log_clean = np.bincount(row[new], minlength=high - low) * np.log1p(-base)
+        at = _lookup(model.words, words.hashes)
+        hits = np.flatnonzero(at >= 0)
+        if len(hits):
+            known = np.unique(np.stack([sentence[hits], at[hits]]), axis=1)  # a word counts once in a sentence
+            ids, group = np.unique(known[0], return_inverse=True)
+            own = 1 / (1 + np.exp(-(model.bias + np.bincount(group, weights=model.weights[known[1]]))))
+            owner = row[np.searchsorted(sentence, ids)]
+            log_clean += np.bincount(owner, np.log1p(-np.minimum(own, 1 - 1e-12)) - np.log1p(-base), high - low)
+            for s, p, r in zip(ids, own, owner):
+                if p >= SENTENCE_THRESHOLD:
+                    begin, end = np.searchsorted(of_byte, [s, s + 1])
+                    before, sentence_text = data[offsets[r] : begin].tobytes(), data[begin:end].tobytes()
+                    found[low + r].append({"start": len(before.decode()), "length": len(sentence_text.decode()), "score": float(p)})
+        scores[low:high] = -np.expm1(log_clean)
+    return scores, found
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` and its offending ``sentences``.
 
     ``sentences`` holds the place of each (``start`` and ``length`` in
     characters of the text) with its own score.
     """
+    span = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = 1 / (1 + np.exp(-model.bias))
         for batch in batches:
-            scores, found = np.zeros(len(batch)), [[] for _ in range(len(batch))]
-            for low, high, data, offsets in blocks(batch.column("text")):
-                words = split_words(data, offsets, _LETTERS)
-                if not len(words.starts):
-                    continue
-                of_byte = _sentences(data, offsets)
-                sentence = of_byte[words.starts]
-                new = np.flatnonzero(np.diff(sentence, prepend=-1))
-                row = np.repeat(np.arange(high - low), words.counts)
-                log_clean = np.bincount(row[new], minlength=high - low) * np.log1p(-base)
-                at = _lookup(model.words, words.hashes)
-                hits = np.flatnonzero(at >= 0)
-                if len(hits):
-                    known = np.unique(np.stack([sentence[hits], at[hits]]), axis=1)  # a word counts once in a sentence
-                    ids, group = np.unique(known[0], return_inverse=True)
-                    own = 1 / (1 + np.exp(-(model.bias + np.bincount(group, weights=model.weights[known[1]]))))
-                    owner = row[np.searchsorted(sentence, ids)]
-                    log_clean += np.bincount(owner, weights=np.log1p(-np.minimum(own, 1 - 1e-12)) - np.log1p(-base), minlength=high - low)
-                    for s, p, r in zip(ids, own, owner):
-                        if p >= SENTENCE_THRESHOLD:
-                            begin, end = np.searchsorted(of_byte, [s, s + 1])
-                            text = data[offsets[r] : end].tobytes()
-                            cut = int(begin - offsets[r])
-                            found[low + r].append(
-                                {"start": len(text[:cut].decode()), "length": len(text[cut:].decode()), "score": float(p)}
-                            )
-                scores[low:high] = -np.expm1(log_clean)
+            scores, found = _scored(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").cast(pa.int64()),
-                    pa.array(scores),
-                    pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())]))),
-                ],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(scores), pa.array(found, pa.list_(span))],
                 names=["doc_id", "score", "sentences"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
         score, "doc_id long, score double, sentences array<struct<start: long, length: long, score: double>>"
     )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """``docs``, all columns, without the texts that score ``threshold`` or more."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scored(batch.column("text"), model)[0] < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -99,6 +99,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS)
                 first = known[cut]
                 last = known[np.append(np.flatnonzero(cut)[1:], len(known)) - 1] if len(known) else known
                 new = np.flatnonzero(new)
+                new = new[np.lexsort((start[new], row[new]))]  # neighbours differ little, which packs well
                 place = np.concatenate([first, new])
                 yield pa.RecordBatch.from_arrays(
                     [

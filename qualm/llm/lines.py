@@ -56,17 +56,18 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
             ids, texts = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
             for low, _, data, offsets in blocks(batch.column("text"), 1 << 23):
                 found, counts, text, line = _tokens(data, offsets)
-                shared = held(again, found)
+                shared, late = held(again, found), held(frequent, found)
                 ends = np.cumsum(counts)
                 alone = np.append(0, np.cumsum(~shared))
                 room = counts + (-percent * counts // 100) + 1 - (alone[ends] - alone[ends - counts])
                 use = np.flatnonzero((room > 0) & (counts > 0))
                 prefix, sets, sign, size = [], [], [], []
                 for i in use:
-                    own = np.unique(found[ends[i] - counts[i] : ends[i]])
-                    twice, late = held(again, own), held(frequent, own)
+                    a = ends[i] - counts[i]
+                    own, at = np.unique(found[a : ends[i]], return_index=True)
+                    twice, last = shared[a + at], late[a + at]
                     first = max(0, len(own) + (-percent * len(own) // 100) + 1 - int((~twice).sum()))
-                    prefix.append(np.concatenate([own[twice & ~late], own[twice & late]])[:first].view(np.int64))
+                    prefix.append(np.concatenate([own[twice & ~last], own[twice & last]])[:first].view(np.int64))
                     sets.append(own.tobytes())
                     sign.append(np.array([own.sum(), mixed(own + np.uint64(len(own))).sum()]).tobytes())
                     size.append(len(own))
@@ -131,13 +132,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     lines = materialize(_candidates(rows, percent), "candidate-lines")
     place = F.struct("id", "text_hash", "line")
-    firsts = lines.groupBy("signature").agg(F.min(place).alias("place"))
-    lists = materialize(
-        lines.join(firsts.withColumnRenamed("signature", "_s"), (F.col("signature") == F.col("_s")) & (place == F.col("place")))
-        .dropDuplicates(["signature"]).select("id", "text_hash", "line", "n", "prefix", "tokens", "signature")
-        .withColumn("key", F.xxhash64("signature")),
+    # Equal lines have equal tokens: one row stands for all, with the place of the first.
+    firsts = materialize(
+        lines.groupBy("signature").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "prefix", "tokens")]),
         "distinct-lines",
     )
+    lists = firsts.select("place.*", "n", "prefix", "tokens", "signature", F.xxhash64("signature").alias("key"))
+    firsts = firsts.select("signature", "place")
     postings = lists.select("key", F.explode("prefix").alias("token"))
     least = postings.groupBy("token").agg(F.min("key").alias("b"), F.max("key").alias("_last")).where("b < _last")
     groups = components(postings.join(least, "token").select(F.col("key").alias("a"), "b"), "line-groups")

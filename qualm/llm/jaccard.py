@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from ..sources.io import materialize
 from .components import components
-from .repeats import held, repeated
+from .repeats import BITMAP_BITS, held, repeated
 from .words import WHITE_SPACE, alphabet, blocks, mixed, shingles, split_words
 
-#: Shingles in so many documents are indexed after all others.
-FREQUENT = 24
+#: Shingles are ranked by how many of these numbers of documents they reach.
+LEVELS = (2, 5, 12, 40, 300)
 #: Shingles that one comparison holds in memory, and that a task takes in small groups.
 BLOCK_SHINGLES = 1 << 20
 TASK_SHINGLES = 1 << 20
@@ -54,15 +54,16 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
 
 def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n, and for those with indexed shingles these, all shingles, and a signature of the set."""
-    bitmaps = repeated(docs, lambda data, offsets: _sets(data, offsets, size)[0], (2, FREQUENT))
+    bitmaps = repeated(docs, lambda data, offsets: _sets(data, offsets, size)[0], LEVELS, BITMAP_BITS - 1)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again, frequent = bitmaps.value
+        levels = bitmaps.value
         for batch in batches:
             prefixes, sets, signatures, sizes = [], [], [], []
             for _, _, data, offsets in blocks(batch.column("text"), 1 << 23):
                 found, cuts = _sets(data, offsets, size)
-                shared, late = held(again, found), held(frequent, found)
+                rarity = sum(held(level, found).astype(np.int8) for level in levels)
+                shared = rarity > 0
                 alone = np.append(0, np.cumsum(~shared))
                 for a, b in zip(cuts, cuts[1:]):
                     n = int(b - a)
@@ -73,9 +74,9 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         sets.append(None)
                         signatures.append(None)
                         continue
-                    own, rank = found[a:b], late[a:b]
-                    use = shared[a:b]
-                    prefixes.append(np.concatenate([own[use & ~rank], own[use & rank]])[:room].view(np.int64))
+                    own = found[a:b]
+                    order = np.argsort(rarity[a:b], kind="stable")
+                    prefixes.append(own[order][n - int(shared[a:b].sum()) :][:room].view(np.int64))
                     sets.append(own.tobytes())
                     signatures.append(np.array([own.sum(), mixed(own + np.uint64(n)).sum()]).tobytes())
             yield pa.RecordBatch.from_arrays(
@@ -94,6 +95,17 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def _lists(codes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index of sets by their rarest codes: codes and sets in code order, then by set, and where each set's codes begin."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    often = np.bincount(codes)[codes]
+    order = np.lexsort((codes, often, owner))
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    use = order[(place < np.repeat(sizes + -percent * sizes // 100 + 1, sizes)) & (often[order] > 1)]
+    by_code = use[np.argsort(codes[use], kind="stable")]
+    return codes[by_code], owner[by_code], codes[use], np.searchsorted(owner[use], np.arange(len(sizes) + 1))
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Each set that links to another with the smallest id it hangs together with."""
     order = np.argsort(ids, kind="stable")
@@ -101,38 +113,50 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    mark = np.zeros(codes.max() + 1, np.int64)
+    listed, holder, own, begin = _lists(codes, sizes, percent)
+    mark, open_, out = np.zeros(len(codes) + 1, np.int64), np.ones(len(ids), bool), []
     far = 1 - percent / 100 + 1e-9
-    left, out = np.arange(len(ids)), []
 
-    def compare(x: int, others: np.ndarray) -> np.ndarray:
-        """Shingles that set x has in common with each of the others."""
-        mark[codes[starts[x] : starts[x] + sizes[x]]] = 1
+    def spread(low: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.arange(length.sum()) + np.repeat(low - (np.cumsum(length) - length), length)
+
+    def candidates(x: int) -> np.ndarray:
+        """Open sets of fitting size that share an indexed code with set x."""
+        mine = own[begin[x] : begin[x + 1]]
+        low = np.searchsorted(listed, mine)
+        seen = np.zeros(len(ids), bool)
+        seen[holder[spread(low, np.searchsorted(listed, mine, "right") - low)]] = True
+        found = np.flatnonzero(seen & open_)
+        return found[100 * np.minimum(sizes[found], sizes[x]) >= percent * np.maximum(sizes[found], sizes[x])]
+
+    def similarity(x: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles that set x has in common with each of the others, and in their union."""
+        mine = codes[starts[x] : starts[x] + sizes[x]]
+        mark[mine] = 1
         length = sizes[others]
-        cut = np.cumsum(length) - length
-        common = np.add.reduceat(mark[codes[np.arange(length.sum()) + np.repeat(starts[others] - cut, length)]], cut)
-        mark[codes[starts[x] : starts[x] + sizes[x]]] = 0
-        return common
-
-    while len(left) > 1:
-        first, left = left[0], left[1:]
-        common = compare(first, left)
-        distance = np.ones(len(ids))
-        distance[first], distance[left] = 0, 1 - common / (sizes[first] + sizes[left] - common)
-        near = 100 * common >= percent * (sizes[first] + sizes[left] - common)
-        queue, left = list(left[near]), left[~near]
-        out += [(int(ids[i]), int(ids[first])) for i in queue]
-        while queue and len(left):
+        common = np.add.reduceat(mark[codes[spread(starts[others], length)]], np.cumsum(length) - length)
+        mark[mine] = 0
+        return common, sizes[x] + length - common
+
+    for first in range(len(ids)):
+        if not open_[first]:
+            continue
+        open_[first] = False
+        distance, queue = np.full(len(ids), np.nan), [first]
+        while queue:
             x = queue.pop()
-            fits = np.abs(distance[left] - distance[x]) <= far
-            fits &= (100 * np.minimum(sizes[left], sizes[x]) >= percent * np.maximum(sizes[left], sizes[x]))
-            if fits.any():
-                at = np.flatnonzero(fits)
-                common = compare(x, left[at])
-                at = at[100 * common >= percent * (sizes[x] + sizes[left[at]] - common)]
-                queue += list(left[at])
-                out += [(int(ids[i]), int(ids[first])) for i in left[at]]
-                left = np.delete(left, at)
+            others = candidates(x)
+            if x != first:  # what the first set's answer rules out needs no comparison
+                others = others[~(np.abs(distance[others] - distance[x]) > far)]
+            if not len(others):
+                continue
+            common, union = similarity(x, others)
+            if x == first:
+                distance[first], distance[others] = 0, 1 - common / union
+            near = others[100 * common >= percent * union]
+            open_[near] = False
+            queue += near.tolist()
+            out += [(int(ids[i]), int(ids[first])) for i in near]
     return out
 
 
@@ -162,11 +186,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     indexed = materialize(_indexed(docs, size, percent), "shingle-sets")
     chosen = indexed.where("prefix is not null and doc_id is not null")
-    equal = chosen.groupBy("signature").agg(F.min("doc_id").alias("same"))
-    copies = materialize(
-        chosen.select("doc_id", "signature", "n").join(equal, "signature").select("doc_id", "same", "n"), "equal-sets"
+    # Equal sets have equal shingles: one row stands for all.
+    firsts = materialize(
+        chosen.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix", "shingles")]),
+        "distinct-sets",
     )
-    firsts = chosen.join(copies.where("doc_id = same").select("doc_id", "n").distinct(), ["doc_id", "n"], "left_semi")
+    copies = chosen.select("doc_id", "signature").join(firsts.select("signature", F.col("doc_id").alias("same")), "signature")
 
     lists = firsts.select("doc_id", F.explode("prefix").alias("hash"))
     least = lists.groupBy("hash").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where("b < _last")
@@ -194,11 +219,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def _across(dealt: DataFrame, found: DataFrame, tasks: int, percent: int) -> DataFrame:
-    """Links between blocks of one group: blocks' components are compared through one set each, then the rest with all."""
+    """Links between blocks of one group: their largest components meet through one set each, all other sets meet every block."""
     inner = components(found, "block-components")
     rows = dealt.join(inner, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
-    # The first set of every block component meets those of the other blocks.
-    heads = rows.where("doc_id = part").withColumn("block", F.lit(-1).cast("long"))
+    # The first set of each block's largest component meets those of the other blocks.
+    sizes = rows.groupBy("grp", "block", "part").agg(F.count(F.lit(1)).alias("rows"))
+    largest = sizes.groupBy("grp", "block").agg(F.max_by("part", F.struct("rows", "part")).alias("head"))
+    heads = rows.join(largest.select("grp", "head"), (F.col("doc_id") == F.col("head")) & (rows["grp"] == largest["grp"]), "left_semi")
+    heads = heads.withColumn("block", F.lit(-1).cast("long"))
     met = materialize(_solved(heads, tasks, percent), "head-links")
     outer = components(found.union(met), "group-components").withColumnsRenamed({"id": "_id", "component_id": "_outer"})
     rows = rows.select("grp", "block", "parts", "doc_id", "shingles").join(outer, F.col("doc_id") == F.col("_id"), "left")

@@ -145,7 +145,7 @@ def shingles(words: Words, size: int, keep_short: bool) -> tuple[np.ndarray, np.
     ends = np.cumsum(words.counts)
     last = np.repeat(ends, words.counts)  # end of the text each word is in
     place = np.arange(n)
-    for j in range(size):
+    for j in range(min(size, n)):
         part = words.hashes[j:] * factor
         part[place[: n - j] + j >= last[: n - j]] = 0
         total[: n - j] += part

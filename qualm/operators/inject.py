@@ -64,12 +64,13 @@ def inject_duplicates(
     """Append near-copies of randomly chosen rows, with ``copy_of`` naming the source.
 
     A copy gets a new row id above every input id (max id + offset of the
-    source id), a new deal id, and one variant with equal chances: identical,
+    source id), a deal id numbered above all of the input's, and one variant with equal chances: identical,
     upper-cased company, company re-padded with two spaces, or another deal
     stage spelling from the synonyms.
     """
     k = F.col(key)
-    bounds = df.agg(F.min(key).alias("_min"), F.max(key).alias("_max"))
+    number = F.regexp_extract(F.col(rules.id_col), r"^D-0*(\d{1,18})$", 1).try_cast("long")
+    bounds = df.agg(F.min(key).alias("_min"), F.max(key).alias("_max"), F.coalesce(F.max(number), F.lit(0)).alias("_top"))
     stages = sorted(rules.synonyms.get("deal_stage", {}).keys())
     variant = F.floor(uniform(seed, k, "variant") * 4).cast("int")
     sources = df.where(uniform(seed, k, "copy") < rate)
@@ -81,7 +82,7 @@ def inject_duplicates(
         rules.company_col: F.when(variant == 1, F.upper(company))
         .when(variant == 2, F.concat(F.lit("  "), strip(company), F.lit("  ")))
         .otherwise(company),
-        rules.id_col: F.format_string("D-%09d", new_id),
+        rules.id_col: F.format_string("D-%09d", F.col("_top") + (k - F.col("_min")) + 1),
         "copy_of": k,
     }
     if stages and "deal_stage" in df.columns:
@@ -95,6 +96,62 @@ def inject_duplicates(
     return originals.unionByName(copies.select(*originals.columns))
 
 
+#: Chance of each wrong spelling, by field.
+VARIANT_RATES = {"industry": 0.30, "deal_type": 0.20, "source": 0.20, "deal_stage": 0.20, "focus_area": 0.25}
+
+
+def inject_variants(df: DataFrame, synonyms: DataFrame, as_of: str, seed: int = DEFAULT_SEED, key: str = "row_id") -> DataFrame:
+    """Plant wrong spellings, padding, broken contacts, shifted dates, outliers and sign flips.
+
+    Every kind of defect is drawn by itself from (seed, row, kind) where its
+    column holds a value; ``defects`` lists a row's kinds in the order below,
+    and the last one drawn for a column decides its value. Spellings are
+    aliases from ``synonyms`` (field, alias, canonical); a focus area gets an
+    alias of its own canonical value.
+    """
+    k = F.col(key)
+    lists = synonyms.where("field is not null and alias is not null").groupBy("field").agg(F.array_sort(F.collect_set("alias")).alias("a"))
+    same = (
+        synonyms.where("field = 'focus_area' and alias is not null and canonical is not null")
+        .groupBy("canonical").agg(F.array_sort(F.collect_set("alias")).alias("a"))
+    )
+    # Two single rows: all aliases of a field, and of each focus area.
+    known = lists.agg(F.map_from_entries(F.collect_list(F.struct("field", "a"))).alias("_any"))
+    known = known.crossJoin(same.agg(F.map_from_entries(F.collect_list(F.struct("canonical", "a"))).alias("_same")))
+
+    def pick(aliases: Column, kind: str) -> Column:
+        return F.element_at(aliases, (F.floor(uniform(seed, k, f"pick:{kind}") * F.size(aliases)) + 1).cast("int"))
+
+    def day(start: Column, sign: int, kind: str) -> Column:
+        shift = (F.floor(uniform(seed, k, f"pick:{kind}") * 336) + 30).cast("int") * sign
+        return F.date_format(F.date_add(start, shift), "yyyy-MM-dd")
+
+    sourced = F.when(F.col("date_sourced").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("date_sourced").try_cast("date"))
+    kinds = [
+        (f, f, rate, pick(F.col("_any")[f] if f != "focus_area" else F.col("_same")[F.col(f)], f)) for f, rate in VARIANT_RATES.items()
+    ] + [
+        ("stage_early", "stage_date", 0.05, day(sourced, -1, "stage_early")),
+        ("stage_future", "stage_date", 0.05, day(F.lit(as_of).cast("date"), 1, "stage_future")),
+        ("revenue", "revenue_usd", 0.03, 5e8 + uniform(seed, k, "pick:revenue") * 1.5e9),
+        ("ebitda", "ebitda_usd", 0.03, -F.abs("ebitda_usd")),
+        ("email_at", "contact_email", 0.08, F.replace(F.col("contact_email"), F.lit("@"), F.lit(" at "))),
+        ("email_na", "contact_email", 0.05, F.lit("N/A")),
+        ("phone_empty", "contact_phone", 0.10, F.lit("")),
+        ("phone_tbd", "contact_phone", 0.05, F.lit("TBD")),
+        ("company_pad", "company_name", 0.10, F.concat(F.lit("  "), F.col("company_name"), F.lit("  "))),
+        ("contact_pad", "primary_contact", 0.08, F.concat(F.lit(" "), F.col("primary_contact"))),
+    ]
+    values, drawn = {}, []
+    for kind, column, rate, value in kinds:
+        held = F.col(column).isNotNull() & (~F.isnan(column) if column in ("revenue_usd", "ebitda_usd") else F.lit(True))
+        hit = held & value.isNotNull() & (uniform(seed, k, f"variant:{kind}") < rate)
+        values[column] = F.when(hit, value).otherwise(values.get(column, F.col(column)))
+        drawn.append(F.when(hit, F.lit(kind)))
+    return df.crossJoin(known).select(
+        *[values.get(c, F.col(c)).alias(c) for c in df.columns], F.array_compact(F.array(*drawn)).alias("defects")
+    )
+
+
 def rule_recall(
     cleaned: DataFrame,
     rules: RuleSet,

@@ -67,14 +67,15 @@ def hot_key_join(
     )
     # The salt is a hash of the input partition index and the row itself: the
     # same on every retry of a task, and different for copies of one row that
-    # sit in different input partitions. Hot keys never occur on the cold
-    # side, so a salt equal to the cold marker 0 still matches nothing.
+    # sit in different input partitions.
     salt = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns])
-    salted = marked.withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))
+    # Cold rows and the small side carry a hash of the key, which the optimizer
+    # cannot fold away as it would a constant.
+    salted = marked.withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.xxhash64(*[F.col(k) for k in keys])))
 
     # 2) cold keys: shuffle join; hot rows carry a salt and match nothing
     cold = small.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *[F.col(c).alias(f"_c_{c}") for c in payload],
-                        F.lit(0).cast("long").alias("_c_salt"))
+                        F.xxhash64(*[F.col(k).cast(big.schema[k].dataType) for k in keys]).alias("_c_salt"))
     cold_pairs = [(k, f"_c_{k}") for k in keys] + [("_salt", "_c_salt")]
     joined = salted.join(cold, _match(salted, cold, cold_pairs, ns), "left")
 
@@ -84,7 +85,7 @@ def hot_key_join(
     both = joined.join(F.broadcast(hot_side), _match(joined, hot_side, [(k, f"_b_{k}") for k in keys], ns)
                        & F.col("_hot"), "left")
 
-    # _c_salt is a literal 0 on the small side: non-null exactly when the cold join matched.
+    # _c_salt is never null on the small side: non-null exactly when the cold join matched.
     matched = F.col("_c_salt").isNotNull() | F.coalesce(F.col("_b_hit"), F.lit(False))
     out = both.where(matched)
     return out.select(

@@ -308,6 +308,19 @@ def repeated_values(df: DataFrame, col: str, order_col: str, count_name: str = "
     return counted.where(F.col(count_name) > 1)
 
 
+def repeated_members(df: DataFrame, value: Column, member: str, name: str) -> DataFrame:
+    """Members of each group of rows that share ``value``, one row each: first member, group size, member.
+
+    A group of any size stays spread over tasks. Values are compared by their
+    SHA-256 digest, so long texts don't travel.
+    """
+    keyed = df.select(F.sha2(value, 256).alias("_key"), F.col(member).alias(name)).where(F.col("_key").isNotNull())
+    stats = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), F.min(name).alias(f"first_{name}"))
+    repeated = stats.where("n > 1").select("_key", f"first_{name}", F.col("n").alias("occurrence_count"))
+    joined = hot_key_join(keyed, repeated, ["_key"], big_key_counts=stats)
+    return joined.select(f"first_{name}", "occurrence_count", name)
+
+
 def table_summary(df: DataFrame) -> DataFrame:
     """Rows, columns and the time the summary was computed."""
     return df.agg(

@@ -229,23 +229,24 @@ def change_log(df: DataFrame, rules: RuleSet, cleaned: DataFrame) -> DataFrame:
 
 def _log_rows(totals: DataFrame, rules: RuleSet, texts: list[str], std_fields: list[str]) -> DataFrame:
     """Log rows from one row of totals (_rows, _kept, _trim_*, _std_*, _email, _dates, _fin)."""
+    after = len(texts) + len(std_fields)
     entries = (
         [F.struct(F.lit(i).alias("_i"), F.lit("whitespace_trim").alias("step"), F.lit(c).alias("field"),
                   F.lit("changed").alias("action"), F.col(f"_trim_{c}").alias("records"))
          for i, c in enumerate(texts)]
-        + [F.struct(F.lit(100 + i).alias("_i"), F.lit(f"{n}_standardization").alias("step"), F.lit(n).alias("field"),
+        + [F.struct(F.lit(len(texts) + i).alias("_i"), F.lit(f"{n}_standardization").alias("step"), F.lit(n).alias("field"),
                     F.lit("changed").alias("action"), F.col(f"_std_{n}").alias("records"))
            for i, n in enumerate(std_fields)]
         + [
-            F.struct(F.lit(200).alias("_i"), F.lit("email_validation_flag").alias("step"),
+            F.struct(F.lit(after).alias("_i"), F.lit("email_validation_flag").alias("step"),
                      F.lit(rules.email_col).alias("field"), F.lit("flagged").alias("action"),
                      F.col("_email").alias("records")),
-            F.struct(F.lit(201).alias("_i"), F.lit("duplicate_flagging").alias("step"),
+            F.struct(F.lit(after + 1).alias("_i"), F.lit("duplicate_flagging").alias("step"),
                      F.lit(f"{rules.company_col}+{rules.date_sourced_col}").alias("field"),
                      F.lit("flagged").alias("action"), (F.col("_rows") - F.col("_kept")).alias("records")),
-            F.struct(F.lit(202).alias("_i"), F.lit("date_validation_flag").alias("step"), F.lit("dates").alias("field"),
+            F.struct(F.lit(after + 2).alias("_i"), F.lit("date_validation_flag").alias("step"), F.lit("dates").alias("field"),
                      F.lit("flagged").alias("action"), F.col("_dates").alias("records")),
-            F.struct(F.lit(203).alias("_i"), F.lit("financial_outlier_flag").alias("step"),
+            F.struct(F.lit(after + 3).alias("_i"), F.lit("financial_outlier_flag").alias("step"),
                      F.lit("financials").alias("field"), F.lit("flagged").alias("action"),
                      F.col("_fin").alias("records")),
         ]

@@ -10,6 +10,7 @@ the current stage.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,19 +146,19 @@ def ingest_crm_export(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     return spark.read.parquet(out.path("rows"))
 
 
-def remediate_until_stable(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir: str,
-                           max_passes: int = 20) -> DataFrame:
+def remediate_until_stable(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
     """Re-clean the output until a pass drops no row and changes no value.
 
     Each pass is written to the shared folder and read back, so the lineage
     never grows with the number of passes. Only the per-pass counts reach the
-    driver. Returns one row per pass; the stable rows are written under
+    driver. Spellings can't alternate for ever, since a rule set with circular
+    synonyms is refused when it loads. Returns one row per pass; the stable rows are written under
     ``stable``.
     """
     out = Outputs(out_dir)
     current = deals
     history = []
-    for n in range(1, max_passes + 1):
+    for n in itertools.count(1):
         passed = remediate_counting_changes(current, rules)
         path = out.path(f"pass_{n}")
         write_parquet(passed, path)

@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import iso_date, pct, strip
+from ..functions import iso_date, norm_key, pct, strip
 from ..operators import compare, inject, profile, remediate, score, validate
 from ..ruleset import DEFAULT_AS_OF, RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..session import tune_session
-from ..sources.io import materialize, new_run_dir
+from ..sources.io import materialize, new_run_dir, write_json
 from ..sources.tables import read_deals, read_ruleset, read_table
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
 from ..streaming.monitor import read_monitor_results, start_quality_monitor
 from . import jobs
+from .report import profile_document
 from .report import profile_report as long_profile_report
 
 
@@ -123,6 +124,11 @@ def repeated_deal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.repeated_values(_table(spark, data_dir, "deals"), "deal_id", "row_id")
 
 
+def repeated_deal_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose deal id other rows hold too, one row each."""
+    return profile.repeated_members(_table(spark, data_dir, "deals"), F.col("deal_id"), "row_id", "row_id")
+
+
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct values of every deals column."""
     return profile.approx_distinct_values(_table(spark, data_dir, "deals"))
@@ -335,6 +341,11 @@ def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.text_duplicate_groups(_table(spark, data_dir, "documents"), "text", "doc_id")
 
 
+def document_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose stripped, lower-cased text other documents hold too, one row each."""
+    return profile.repeated_members(_table(spark, data_dir, "documents"), norm_key("text"), "doc_id", "doc_id")
+
+
 def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and percentage of every events column."""
     return profile.null_profile(_table(spark, data_dir, "events"), only_with_nulls=False)
@@ -345,8 +356,9 @@ def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure of the raw-deals profile as (section, item, metric, value)."""
+    """Every figure of the raw-deals profile as (section, item, metric, value); also writes the nested JSON report."""
     deals, rules = _deals_and_rules(spark, data_dir)
+    write_json(profile_document(deals, rules), f"{new_run_dir(spark, 'profile_report')}/report", single_document=True)
     return long_profile_report(deals, rules)
 
 
@@ -471,6 +483,11 @@ def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inject.inject_duplicates(deals, rules, seed=inject.DEFAULT_SEED)
 
 
+def inject_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals with planted spellings, padding, broken contacts, dates and amounts, to test the rules."""
+    return inject.inject_variants(_table(spark, data_dir, "deals"), _table(spark, data_dir, "synonyms"), DEFAULT_AS_OF)
+
+
 def rule_recall_on_injected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of the null and duplicate checks on defects planted into cleaned deals."""
     _, cleaned, rules = _cleaned(spark, data_dir)
@@ -522,6 +539,7 @@ def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     whole table, so a record repeated through another channel still counts.
     """
     deals, rules = _deals_and_rules(spark, data_dir)
+    deals = deals.select(rules.order_by, rules.company_col, rules.date_sourced_col, "source")
     channel = remediate.standardized(rules, "source").alias("source")
     totals = deals.groupBy(channel).agg(F.count(F.lit(1)).alias("total_records"))
     repeated = profile.duplicate_rows(deals, rules).groupBy(channel).agg(F.count(F.lit(1)).alias("duplicate_records"))

@@ -97,6 +97,20 @@ def _bounded_rows(df: DataFrame, what: str, max_rows: int) -> list:
     return rows
 
 
+def check_synonyms(field: str, canonical_of: dict[str, str]) -> None:
+    """Refuse spellings that lead back to themselves, which no cleaning could settle."""
+    for start in canonical_of:
+        path, alias = [start], start
+        while alias in canonical_of:
+            following = canonical_of[alias].strip().lower()
+            if following == alias:
+                break
+            if following in path:
+                raise ValueError(f"circular synonyms of {field}: {' -> '.join([*path, following])}")
+            path.append(following)
+            alias = following
+
+
 def load_ruleset(
     domains: DataFrame,
     field_tiers: DataFrame,
@@ -142,6 +156,9 @@ def load_ruleset(
         for r in sorted(syn_rows, key=lambda r: (r["field"], r["alias"], r["canonical"])):
             syn.setdefault(r["field"], {}).setdefault(r["alias"], r["canonical"])
 
+    for field, canonical_of in syn.items():
+        check_synonyms(field, canonical_of)
+
     return RuleSet(
         fields=fields,
         domains={k: tuple(sorted(v)) for k, v in dom.items()},

@@ -41,6 +41,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.qualm.scanPartitions", str(cores))
     )
     for k, v in QUALITY_PLAN_CONF.items():
         builder = builder.config(k, v)

@@ -75,8 +75,8 @@ MISSING_TOKENS = (
 # A plain signed decimal number, exponent allowed.
 PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# One field (group 1), preceded by the start of the line or a separating comma.
-FIELD_PATTERN = r'(?:\A|,)((?:[^,"]++|"[^"]*+")*+)'
+# One field (group 1) after its comma; the line gets one in front, so that an empty first field counts.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
 
 REJECT_BLANK = "blank"
 REJECT_HEADER = "header"
@@ -101,7 +101,7 @@ def _fields(text: Column) -> Column:
 
     Only used on lines whose quotes are balanced.
     """
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(f: Column) -> Column:
@@ -122,11 +122,13 @@ def parse_export_lines(lines: DataFrame) -> ExportIngest:
     the header, has an odd number of double quotes, or does not split into
     exactly 21 fields.
     """
-    staged = lines.select("export_id", "line_no", "line", _clean_line().alias("_text")).where(F.col("line_no") > 1)
+    cleaned = lines.select("export_id", "line_no", "line", _clean_line().alias("_text"))
+    headers = cleaned.where("line_no = 1").groupBy(F.col("export_id").alias("_export")).agg(F.min("_text").alias("_header"))
+    staged = cleaned.where("line_no > 1").join(headers, F.col("export_id") == F.col("_export"), "left")
     staged = staged.withColumn("_fields", _fields(F.col("_text")))
     reason = (
         F.when(F.col("_text").rlike(BLANK), F.lit(REJECT_BLANK))
-        .when(F.col("_text") == HEADER, F.lit(REJECT_HEADER))
+        .when(F.col("_text") == F.coalesce("_header", F.lit(HEADER)), F.lit(REJECT_HEADER))
         .when(_quote_count(F.col("_text")) % 2 == 1, F.lit(REJECT_QUOTE))
         .when(F.size("_fields") != len(EXPORT_COLUMNS), F.lit(REJECT_FIELDS))
     )

@@ -3,7 +3,7 @@
 Reading never infers types: every field is read as text, missing-value tokens
 become null, and each column is cast to its declared type with ``try_cast``
 (a value that does not fit becomes null instead of failing the job). Edge
-white space is kept as written; quoted values may span lines.
+white space is kept as written.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ def read_csv_table(
     path: str,
     schema: T.StructType,
     na_values: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read headered CSV files into ``schema``; ``na_values`` (exact text) read as null."""
+    """Read headered CSV files into ``schema``; ``na_values`` (exact text) read as null.
+
+    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -36,7 +40,7 @@ def read_csv_table(
         .schema(text_schema)
         .csv(path)
     )
-    tokens = [t for t in na_values if t != ""]
+    tokens = list(na_values)
     out = []
     for f in schema.fields:
         c = F.col(f.name)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..ruleset import DEFAULT_AS_OF, RuleSet, load_ruleset
 
+#: Session setting: scans of fewer partitions than this are spread (unset: never).
+SCAN_PARTITIONS = "spark.qualm.scanPartitions"
+
 DEAL_COLUMNS = (
     "row_id",
     "deal_id",
@@ -44,20 +47,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that yields fewer than ``min_partitions``; by default it stays as it is.
 
     A table stored as one file with one row group is scanned by one task;
-    the rule expressions are CPU-heavy, so such small inputs are spread
-    round-robin. Large tables already scan in many partitions and pass
-    through unchanged (no extra shuffle).
+    the rule expressions are CPU-heavy, so a session that reads such files
+    can ask for a round-robin spread (``SCAN_PARTITIONS``).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read one Parquet table of a data folder, spread over the cores if it is small."""
-    return balanced(spark.read.parquet(table_path(data_dir, name)))
+    """Lazily read one Parquet table of a data folder."""
+    least = int(spark.conf.get(SCAN_PARTITIONS, "0"))
+    return balanced(spark.read.parquet(table_path(data_dir, name)), least)
 
 
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:

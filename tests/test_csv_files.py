@@ -28,7 +28,7 @@ def test_missing_tokens_and_bad_numbers(spark):
     out = tempfile.mkdtemp(prefix="qualm-csv-")
     # Made-up rows for the test.
     with open(os.path.join(out, "part.csv"), "w", encoding="utf-8") as fh:
-        fh.write('name,amount\n" padded ",1.5\nN/A,NA\n"multi\nline",abc\n')
+        fh.write('name,amount\n" padded ",1.5\nN/A,NA\n"multi\nline",abc\n"",2\n')
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.DoubleType())])
-    rows = [tuple(r) for r in read_csv_table(spark, out, schema).collect()]
-    assert rows == [(" padded ", 1.5), (None, None), ("multi\nline", None)]
+    rows = [tuple(r) for r in read_csv_table(spark, out, schema, multi_line=True).collect()]
+    assert rows == [(" padded ", 1.5), (None, None), ("multi\nline", None), (None, 2.0)]

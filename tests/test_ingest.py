@@ -143,3 +143,17 @@ def test_long_fields_and_unusual_characters(spark):
     assert len(rows) == 1
     assert rows[0]["notes"] == 'word, "quoted" \x00 ' * 3000
     assert rows[0]["company_name"] == "a,b"
+
+
+def test_empty_and_quoted_first_fields_keep_their_place(spark):
+    # Made-up lines for the split: 21 fields each, the first one empty, all empty, or quoted.
+    header = ",".join(EXPORT_COLUMNS)
+    lines = [header, "," + ",".join(f"v{i}" for i in range(20)), "," * 20, '"D-1, a",' + ",".join(["x"] * 20), header]
+    df = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(lines)], "export_id long, line_no long, line string")
+    result = parse_export_lines(df)
+    rows = {r["line_no"]: r for r in result.rows.collect()}
+    assert sorted(rows) == [2, 3, 4]
+    assert rows[2][EXPORT_COLUMNS[0]] is None and rows[2][EXPORT_COLUMNS[1]] == "v0"
+    assert all(rows[3][c] is None for c in EXPORT_COLUMNS)
+    assert rows[4][EXPORT_COLUMNS[0]] == "D-1, a"
+    assert [(r["line_no"], r["reason"]) for r in result.rejects.collect()] == [(5, "header")]

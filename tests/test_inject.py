@@ -7,7 +7,9 @@ import math
 from pyspark.sql import functions as F
 
 from qualm.operators import inject
+from conftest import rows_of
 from qualm.operators.remediate import remediate
+from qualm.plans import queries
 from qualm.sources.tables import read_deals, read_ruleset
 
 
@@ -49,3 +51,29 @@ def test_recall_laws(spark, data_root):
     rows = {r["kind"]: r for r in inject.rule_recall(remediate(deals, rules).cleaned, rules, seed=3).collect()}
     assert rows["null_cell"]["recall"] == 1.0
     assert rows["duplicate_row"]["detected"] <= rows["duplicate_row"]["injected"]
+
+
+def test_copies_get_unused_deal_ids(spark, data_root):
+    rows = queries.inject_duplicates(spark, f"{data_root}/sf0.01").select("deal_id", "copy_of").collect()
+    old = {r["deal_id"] for r in rows if r["copy_of"] is None}
+    new = [r["deal_id"] for r in rows if r["copy_of"] is not None]
+    assert new and len(set(new)) == len(new) and not old & set(new)
+
+
+def test_variants_change_only_what_they_list(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    before = {r["row_id"]: r for r in queries.read_deals(spark, folder).collect()}
+    after = queries.inject_variants(spark, folder).collect()
+    column = {"stage_early": "stage_date", "stage_future": "stage_date", "revenue": "revenue_usd", "ebitda": "ebitda_usd",
+              "email_at": "contact_email", "email_na": "contact_email", "phone_empty": "contact_phone",
+              "phone_tbd": "contact_phone", "company_pad": "company_name", "contact_pad": "primary_contact"}
+    assert len(after) == len(before)
+    for r in after:
+        touched = {column.get(kind, kind) for kind in r["defects"]}
+        for c in before[r["row_id"]].asDict():
+            if c not in touched:
+                assert repr(r[c]) == repr(before[r["row_id"]][c])
+    share = sum("industry" in r["defects"] for r in after) / sum(r["industry"] is not None for r in before.values())
+    assert abs(share - 0.30) < 0.03
+    assert all(500e6 <= r["revenue_usd"] <= 2e9 for r in after if "revenue" in r["defects"])
+    assert rows_of(after) == rows_of(queries.inject_variants(spark, folder).collect())

@@ -15,6 +15,7 @@ from qualm.operators import profile, remediate, validate
 RULES = sample_rules()
 
 SKEW_CONF = {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -4,11 +4,12 @@ Words are renamed in rounds that look at neighbours only: first runs of one
 word, then pairs whose left word falls in one half of the alphabet and whose
 right word falls in the other. A name is a hash of what it stands for, so
 equal passages get equal names everywhere, without a shared dictionary. After
-the last round the names near the middle of a window depend on the window's
-words alone: a window can only occur twice if those names do.
+the last round the names inside a window, but for those near its edges, depend
+on the window's words alone: a window can only occur twice if each sequence of
+those names does.
 
-1. Count the names of the last round (``repeats``).
-2. Windows whose middle names all occur again are hashed whole and compared
+1. Count sequences of ``SEQUENCE`` names of the last round (``repeats``).
+2. Windows whose inner sequences all occur again are hashed whole and compared
    across the corpus; all but the first occurrence are marked.
 3. Words under a marked window are removed.
 
@@ -29,9 +30,10 @@ from pyspark.sql import functions as F
 from .repeats import held, repeated
 from .words import WHITE_SPACE, Words, alphabet, blocks, mixed, shingles, split_words
 
-#: Words in a window, and rounds of pairing.
+#: Words in a window, rounds of pairing, and names in a counted sequence.
 WINDOW = 20
-ROUNDS = 3
+ROUNDS = 2
+SEQUENCE = 4
 
 _LETTERS = alphabet(WHITE_SPACE, fold_case=False)
 _NO_ID = np.iinfo(np.int64).max
@@ -42,12 +44,12 @@ def reach(rounds: int) -> int:
     return 1 + sum(2**k for k in range(rounds))
 
 
-def names(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of the last round, the number of words that each covers, and which are runs of one word."""
+def names(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the last round and the number of words that each covers."""
     symbols = words.hashes
     text = np.repeat(np.arange(len(words.counts)), words.counts)
     if not len(symbols):
-        return symbols, np.zeros(0, np.int64), np.zeros(0, bool)
+        return symbols, np.zeros(0, np.int64)
     # Runs of one word: their name doesn't tell their length, and they pair with nothing.
     same = np.append(False, (symbols[1:] == symbols[:-1]) & (text[1:] == text[:-1]))
     starts = np.flatnonzero(~same)
@@ -60,7 +62,15 @@ def names(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, n
         symbols = np.where(pair, mixed(symbols * np.uint64(0x9E3779B97F4A7C15) + np.roll(symbols, -1)), symbols)
         keep = ~np.append(False, pair[:-1])
         symbols, text, run, starts = symbols[keep], text[keep], run[keep], starts[keep]
-    return symbols, np.diff(np.append(starts, len(words.hashes))), run
+    return symbols, np.diff(np.append(starts, len(words.hashes)))
+
+
+def sequences(symbols: np.ndarray) -> np.ndarray:
+    """A hash for each place where ``SEQUENCE`` names stand in a row."""
+    total = np.zeros(max(0, len(symbols) - SEQUENCE + 1), np.uint64)
+    for j in range(SEQUENCE):
+        total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + symbols[j : j + len(total)])
+    return total
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
@@ -68,7 +78,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS)
     edge = reach(rounds)
     if size < 2 * edge + 1:
         raise ValueError(f"{rounds} rounds need windows of at least {2 * edge + 1} words")
-    bitmap = repeated(docs, lambda data, offsets: names(split_words(data, offsets, _LETTERS), rounds)[0])
+    bitmap = repeated(docs, lambda data, offsets: sequences(names(split_words(data, offsets, _LETTERS), rounds)[0]))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = bitmap.value[0]
@@ -77,14 +87,16 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS)
             texts = batch.column("text_hash").to_numpy()
             for low, high, data, offsets in blocks(batch.column("text"), 1 << 23):
                 words = split_words(data, offsets, _LETTERS)
-                symbols, covered, run = names(words, rounds)
-                # A long run repeats its own windows, even if it occurs once.
-                bad = np.append(0, np.cumsum(np.repeat(~held(again, symbols) & ~run, covered)))
+                symbols, covered = names(words, rounds)
+                name = np.repeat(np.arange(len(symbols)), covered)
+                alone = np.append(0, np.cumsum(~held(again, sequences(symbols))))
                 hashes, counts = shingles(words, size, keep_short=False)
                 row = np.repeat(np.arange(high - low), counts)
                 start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
                 at = np.repeat(np.cumsum(words.counts) - words.counts, counts) + start
-                use = np.flatnonzero(bad[at + size - edge] == bad[at + edge])
+                # Sequences whose names all cover inner words; windows with none stay.
+                low_name, high_name = name[at + edge], name[at + size - edge - 1] - SEQUENCE + 2
+                use = np.flatnonzero((high_name <= low_name) | (alone[np.clip(high_name, 0, len(alone) - 1)] == alone[np.minimum(low_name, len(alone) - 1)]))
                 hashes, start, row = hashes[use], start[use], low + row[use]
                 # Within the block only the first place of a window can be the first of all.
                 order = np.lexsort((start, texts[row], ids[row], hashes))

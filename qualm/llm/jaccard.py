@@ -184,30 +184,30 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Documents link if the intersection of their sets holds at least
     ``percent`` of the union.
     """
-    indexed = materialize(_indexed(docs, size, percent), "shingle-sets")
+    indexed = materialize(_indexed(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     chosen = indexed.where("prefix is not null and doc_id is not null")
     # Equal sets have equal shingles: one row stands for all.
-    firsts = materialize(
-        chosen.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix", "shingles")]),
-        "distinct-sets",
+    firsts = chosen.groupBy("signature").agg(
+        F.min(F.struct("doc_id", "row")).alias("at"), F.min("n").alias("n"), F.first("prefix").alias("prefix")
     )
+    firsts = materialize(firsts.select("signature", "at.*", "n", "prefix"), "distinct-sets")
     copies = chosen.select("doc_id", "signature").join(firsts.select("signature", F.col("doc_id").alias("same")), "signature")
 
     lists = firsts.select("doc_id", F.explode("prefix").alias("hash"))
     least = lists.groupBy("hash").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where("b < _last")
     groups = components(lists.join(least, "hash").select(F.col("doc_id").alias("a"), "b"), "candidate-groups")
-    members = materialize(
-        firsts.join(groups, F.col("doc_id") == F.col("id")).select(F.col("component_id").alias("grp"), "doc_id", "n", "shingles"),
-        "candidate-sets",
-    )
+    # Groups are cut into blocks by their loads alone; the shingles follow once, to where they are compared.
+    members = firsts.join(groups, F.col("doc_id") == F.col("id")).select("row", F.col("component_id").alias("grp"), "n")
+    members = materialize(members, "candidate-members")
     loads = members.groupBy("grp").agg(F.sum("n").alias("load"))
     total, largest = loads.agg(F.sum("load"), F.max("load")).first()
     links = copies.select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
     if total:
         tasks = -(-total // TASK_SHINGLES) * 8
         parts = F.ceil(F.col("load") / BLOCK_SHINGLES)
-        dealt = members.join(loads.select("grp", parts.alias("parts")), "grp")
-        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts"))
+        dealt = members.join(loads.select("grp", parts.alias("parts")), "grp").select("row", "grp", "parts")
+        dealt = chosen.select("row", "doc_id", "shingles").join(dealt, "row")
+        dealt = materialize(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts")), "candidate-sets")
         found = materialize(_solved(dealt, tasks, percent), "shingle-links")
         if largest > BLOCK_SHINGLES:
             found = found.union(_across(dealt.where("parts > 1"), found, tasks, percent))

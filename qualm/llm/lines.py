@@ -130,27 +130,28 @@ def _later(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove: id (of the document), text_hash, line (from 0)."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    lines = materialize(_candidates(rows, percent), "candidate-lines")
+    lines = materialize(_candidates(rows, percent).withColumn("row", F.monotonically_increasing_id()), "candidate-lines")
     place = F.struct("id", "text_hash", "line")
     # Equal lines have equal tokens: one row stands for all, with the place of the first.
     firsts = materialize(
-        lines.groupBy("signature").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "prefix", "tokens")]),
+        lines.groupBy("signature").agg(F.min(place).alias("place"), *[F.min(c).alias(c) for c in ("row", "n")], F.first("prefix").alias("prefix")),
         "distinct-lines",
     )
-    lists = firsts.select("place.*", "n", "prefix", "tokens", "signature", F.xxhash64("signature").alias("key"))
+    postings = firsts.select("row", F.explode("prefix").alias("token"))
+    least = postings.groupBy("token").agg(F.min("row").alias("b"), F.max("row").alias("_last")).where("b < _last")
+    groups = components(postings.join(least, "token").select(F.col("row").alias("a"), "b"), "line-groups")
+    # Groups are cut into blocks by their loads alone; the tokens follow once, to where they are compared.
+    members = firsts.join(groups, F.col("row") == F.col("id")).select("row", F.col("component_id").alias("grp"), "n", "place")
+    members = materialize(members, "line-members")
     firsts = firsts.select("signature", "place")
-    postings = lists.select("key", F.explode("prefix").alias("token"))
-    least = postings.groupBy("token").agg(F.min("key").alias("b"), F.max("key").alias("_last")).where("b < _last")
-    groups = components(postings.join(least, "token").select(F.col("key").alias("a"), "b"), "line-groups")
-    members = lists.join(groups.withColumnRenamed("id", "_key"), F.col("key") == F.col("_key"))
-    members = materialize(members.withColumn("grp", F.col("component_id")).drop("_key", "component_id", "prefix"), "line-sets")
     loads = members.groupBy("grp").agg(F.sum("n").alias("load"))
     total, largest = loads.agg(F.sum("load"), F.max("load")).first()
     gone = firsts.select("signature").limit(0)
     if total:
         tasks = -(-total // BLOCK_TOKENS) * 8
         dealt = members.join(loads.select("grp", F.ceil(F.col("load") / BLOCK_TOKENS).alias("parts")), "grp")
-        dealt = dealt.withColumn("block", F.pmod("key", "parts")).withColumn("asked", F.lit(True))
+        dealt = dealt.select("row", "grp", "parts", "place.*", F.pmod(F.xxhash64("row"), "parts").alias("block"), F.lit(True).alias("asked"))
+        dealt = materialize(lines.select("row", "signature", "tokens").join(dealt, "row"), "line-sets")
         gone = materialize(_later(dealt, tasks, percent), "later-lines")
         if largest > BLOCK_TOKENS:  # what is left of large groups meets their other blocks
             large = dealt.where("parts > 1")

@@ -30,6 +30,15 @@ def _codes(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32 - RANGE_BITS)).astype(np.uint32)
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Ascending codes as steps, byte by byte: the high bytes are mostly zero, which a shuffle compresses."""
+    return np.diff(codes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash is set."""
     size = np.uint64(len(bitmap) * 8 >> RANGE_BITS)
@@ -60,7 +69,7 @@ def repeated(
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(1 << RANGE_BITS, dtype=np.int32)),
-                        pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                        pa.array([_packed(codes[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
                         pa.array([m.tobytes() for m in more], pa.binary()),
                         pa.array([counts[a:b][m].tobytes() for m, a, b in zip(more, cuts, cuts[1:])], pa.binary()),
                     ],
@@ -71,7 +80,7 @@ def repeated(
         codes, extra, weight = [], [], []
         for batch in batches:
             for own, places, counts in zip(*(batch.column(c).to_pylist() for c in ("codes", "places", "counts"))):
-                codes.append(np.frombuffer(own, np.uint32))
+                codes.append(_unpacked(own))
                 extra.append(codes[-1][np.frombuffer(places, np.uint32)])
                 weight.append(np.frombuffer(counts, np.uint16).astype(np.int64) - 1)
         found, total = np.unique(np.concatenate(codes), return_counts=True)

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +54,13 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n, and for those with indexed shingles these, all shingles, and a signature of the set."""
+    """Per document: doc_id, n, and for those with indexed shingles these, the text, and a signature of the set."""
     bitmaps = repeated(docs, lambda data, offsets: _sets(data, offsets, size)[0], LEVELS, BITMAP_BITS - 1)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = bitmaps.value
         for batch in batches:
-            prefixes, sets, signatures, sizes = [], [], [], []
+            prefixes, signatures, sizes = [], [], []
             for _, _, data, offsets in blocks(batch.column("text"), 1 << 23):
                 found, cuts = _sets(data, offsets, size)
                 rarity = sum(held(level, found).astype(np.int8) for level in levels)
@@ -71,27 +72,27 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     sizes.append(n)
                     if room <= 0:
                         prefixes.append(None)
-                        sets.append(None)
                         signatures.append(None)
                         continue
                     own = found[a:b]
                     order = np.argsort(rarity[a:b], kind="stable")
                     prefixes.append(own[order][n - int(shared[a:b].sum()) :][:room].view(np.int64))
-                    sets.append(own.tobytes())
                     signatures.append(np.array([own.sum(), mixed(own + np.uint64(n)).sum()]).tobytes())
+            text = batch.column("text")
+            used = pa.array([p is not None for p in prefixes], pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(sets, pa.binary()),
+                    pc.if_else(used, text, pa.scalar(None, text.type)),
                     pa.array(signatures, pa.binary()),
                 ],
-                names=["doc_id", "n", "prefix", "shingles", "signature"],
+                names=["doc_id", "n", "prefix", "text", "signature"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        index, "doc_id long, n long, prefix array<long>, shingles binary, signature binary"
+        index, "doc_id long, n long, prefix array<long>, text string, signature binary"
     )
 
 
@@ -160,8 +161,11 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
-def _solved(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
-    """Links (a, b) within each block of ``sets`` (grp, block, doc_id, shingles)."""
+def _solved(sets: DataFrame, tasks: int, size: int, percent: int) -> DataFrame:
+    """Links (a, b) within each block of ``sets`` (grp, block, doc_id, text).
+
+    Texts travel rather than their shingles: they compress, hashes don't.
+    """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by([("grp", "ascending"), ("block", "ascending")])
@@ -169,13 +173,16 @@ def _solved(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
         cuts = np.flatnonzero(np.append(True, (np.diff(group) != 0) | (np.diff(block) != 0)))
         out = []
         for a, b in zip(cuts, np.append(cuts[1:], len(ids))):
-            own = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"].slice(a, b - a)]
+            own = []
+            for _, _, data, offsets in blocks(rows["text"].slice(a, b - a), 1 << 23):
+                shingled, ends = _sets(data, offsets, size)
+                own += np.split(shingled, ends[1:-1])
             out += linked(ids[a:b], own, percent)
         a, b = zip(*out) if out else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     slot = F.pmod(F.xxhash64("grp", "block"), F.lit(tasks))
-    return sets.select("grp", "block", "doc_id", "shingles").groupBy(slot).applyInArrow(solve, "a long, b long")
+    return sets.select("grp", "block", "doc_id", "text").groupBy(slot).applyInArrow(solve, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -196,7 +203,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     lists = firsts.select("doc_id", F.explode("prefix").alias("hash"))
     least = lists.groupBy("hash").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("_last")).where("b < _last")
     groups = components(lists.join(least, "hash").select(F.col("doc_id").alias("a"), "b"), "candidate-groups")
-    # Groups are cut into blocks by their loads alone; the shingles follow once, to where they are compared.
+    # Groups are cut into blocks by their loads alone; the texts follow once, to where they are compared.
     members = firsts.join(groups, F.col("doc_id") == F.col("id")).select("row", F.col("component_id").alias("grp"), "n")
     members = materialize(members, "candidate-members")
     loads = members.groupBy("grp").agg(F.sum("n").alias("load"))
@@ -206,11 +213,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         tasks = -(-total // TASK_SHINGLES) * 8
         parts = F.ceil(F.col("load") / BLOCK_SHINGLES)
         dealt = members.join(loads.select("grp", parts.alias("parts")), "grp").select("row", "grp", "parts")
-        dealt = chosen.select("row", "doc_id", "shingles").join(dealt, "row")
+        dealt = chosen.select("row", "doc_id", "text").join(dealt, "row")
         dealt = materialize(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts")), "candidate-sets")
-        found = materialize(_solved(dealt, tasks, percent), "shingle-links")
+        found = materialize(_solved(dealt, tasks, size, percent), "shingle-links")
         if largest > BLOCK_SHINGLES:
-            found = found.union(_across(dealt.where("parts > 1"), found, tasks, percent))
+            found = found.union(_across(dealt.where("parts > 1"), found, tasks, size, percent))
         links = links.union(found)
     joined = components(links, "similar-documents")
     return indexed.join(joined, F.col("doc_id") == F.col("id"), "left").select(
@@ -218,7 +225,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
-def _across(dealt: DataFrame, found: DataFrame, tasks: int, percent: int) -> DataFrame:
+def _across(dealt: DataFrame, found: DataFrame, tasks: int, size: int, percent: int) -> DataFrame:
     """Links between blocks of one group: their largest components meet through one set each, all other sets meet every block."""
     inner = components(found, "block-components")
     rows = dealt.join(inner, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
@@ -227,18 +234,18 @@ def _across(dealt: DataFrame, found: DataFrame, tasks: int, percent: int) -> Dat
     largest = sizes.groupBy("grp", "block").agg(F.max_by("part", F.struct("rows", "part")).alias("head"))
     heads = rows.join(largest.select("grp", "head"), (F.col("doc_id") == F.col("head")) & (rows["grp"] == largest["grp"]), "left_semi")
     heads = heads.withColumn("block", F.lit(-1).cast("long"))
-    met = materialize(_solved(heads, tasks, percent), "head-links")
+    met = materialize(_solved(heads, tasks, size, percent), "head-links")
     outer = components(found.union(met), "group-components").withColumnsRenamed({"id": "_id", "component_id": "_outer"})
-    rows = rows.select("grp", "block", "parts", "doc_id", "shingles").join(outer, F.col("doc_id") == F.col("_id"), "left")
+    rows = rows.select("grp", "block", "parts", "doc_id", "text").join(outer, F.col("doc_id") == F.col("_id"), "left")
     rows = materialize(rows.withColumn("part", F.coalesce("_outer", "doc_id")).drop("_id", "_outer"), "group-sets")
     sizes = rows.groupBy("grp", "part").agg(F.count(F.lit(1)).alias("rows"))
     main = sizes.groupBy("grp").agg(F.max_by("part", F.struct("rows", "part")).alias("main"))
     rest = rows.join(main, "grp").where("part <> main")
     open_groups = rest.select("grp").distinct()
     everywhere = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("other <> block")
-    again = rows.join(open_groups, "grp", "left_semi").select("grp", "block", "doc_id", "shingles")
-    again = again.union(everywhere.select("grp", F.col("other").alias("block"), "doc_id", "shingles"))
-    return met.union(_solved(again, tasks, percent))
+    again = rows.join(open_groups, "grp", "left_semi").select("grp", "block", "doc_id", "text")
+    again = again.union(everywhere.select("grp", F.col("other").alias("block"), "doc_id", "text"))
+    return met.union(_solved(again, tasks, size, percent))
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

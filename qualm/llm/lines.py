@@ -37,17 +37,17 @@ _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 _NO_ID = np.iinfo(np.int64).max
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all lines in order, their number per line, each line's text, and its number in the text."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all lines in order, their number per line, each line's text, its number in the text, and the cuts between lines."""
     ends = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
     words = split_words(data, offsets, _LETTERS)
     found, counts = shingles(Words(words.hashes, words.starts, np.diff(np.searchsorted(words.starts, ends))), SHINGLE, False)
     text = np.searchsorted(offsets, ends[:-1], "right") - 1
-    return found, counts, text, np.arange(len(text)) - np.searchsorted(text, text)
+    return found, counts, text, np.arange(len(text)) - np.searchsorted(text, text), ends
 
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Lines that may resemble another: place, tokens, those indexed, and a signature of the set."""
+    """Lines that may resemble another: place, words, indexed tokens, and a signature of the set."""
     bitmaps = repeated(rows, lambda data, offsets: _tokens(data, offsets)[0], (2, FREQUENT))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             ids, texts = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
             for low, _, data, offsets in blocks(batch.column("text"), 1 << 23):
-                found, counts, text, line = _tokens(data, offsets)
+                found, counts, text, line, cuts = _tokens(data, offsets)
                 shared, late = held(again, found), held(frequent, found)
                 ends = np.cumsum(counts)
                 alone = np.append(0, np.cumsum(~shared))
@@ -68,18 +68,18 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                     twice, last = shared[a + at], late[a + at]
                     first = max(0, len(own) + (-percent * len(own) // 100) + 1 - int((~twice).sum()))
                     prefix.append(np.concatenate([own[twice & ~last], own[twice & last]])[:first].view(np.int64))
-                    sets.append(own.tobytes())
+                    sets.append(data[cuts[i] : cuts[i + 1]].tobytes())
                     sign.append(np.array([own.sum(), mixed(own + np.uint64(len(own))).sum()]).tobytes())
                     size.append(len(own))
                 at = low + text[use]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[at]), pa.array(texts[at]), pa.array(line[use]), pa.array(size, pa.int64()),
                      pa.array(prefix, pa.list_(pa.int64())), pa.array(sets, pa.binary()), pa.array(sign, pa.binary())],
-                    names=["id", "text_hash", "line", "n", "prefix", "tokens", "signature"],
+                    names=["id", "text_hash", "line", "n", "prefix", "words", "signature"],
                 )
 
     return rows.mapInArrow(
-        index, "id long, text_hash long, line long, n long, prefix array<long>, tokens binary, signature binary"
+        index, "id long, text_hash long, line long, n long, prefix array<long>, words binary, signature binary"
     )
 
 
@@ -108,7 +108,10 @@ def resembling(sets: list[np.ndarray], asked: np.ndarray, percent: int) -> np.nd
 
 
 def _later(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
-    """Signatures of ``sets`` (grp, block, place, asked, signature, tokens) that resemble an earlier one of their block."""
+    """Signatures of ``sets`` (grp, block, place, asked, signature, words) that resemble an earlier one of their block.
+
+    Lines travel as text rather than tokens: text compresses, hashes don't.
+    """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -117,13 +120,16 @@ def _later(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
         cuts = np.flatnonzero(np.append(True, (np.diff(group) != 0) | (np.diff(block) != 0)))
         found = np.zeros(len(group), bool)
         for a, b in zip(cuts, np.append(cuts[1:], len(group))):
-            own = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["tokens"].slice(a, b - a)]
+            own = []
+            for _, _, data, offsets in blocks(rows["words"].slice(a, b - a), 1 << 23):
+                tokens, counts, *_ = _tokens(data, offsets)
+                own += [np.unique(t) for t in np.split(tokens, np.cumsum(counts)[:-1])]
             found[a:b] = resembling(own, asked[a:b], percent)
         gone = rows.select(["signature"]).filter(pa.array(found)).combine_chunks()
         yield from gone.to_batches() or [pa.RecordBatch.from_arrays([pa.array([], pa.binary())], names=["signature"])]
 
     slot = F.pmod(F.xxhash64("grp", "block"), F.lit(tasks))
-    columns = ("grp", "block", "id", "text_hash", "line", "asked", "signature", "tokens")
+    columns = ("grp", "block", "id", "text_hash", "line", "asked", "signature", "words")
     return sets.select(*columns).groupBy(slot).applyInArrow(solve, "signature binary")
 
 
@@ -140,7 +146,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     postings = firsts.select("row", F.explode("prefix").alias("token"))
     least = postings.groupBy("token").agg(F.min("row").alias("b"), F.max("row").alias("_last")).where("b < _last")
     groups = components(postings.join(least, "token").select(F.col("row").alias("a"), "b"), "line-groups")
-    # Groups are cut into blocks by their loads alone; the tokens follow once, to where they are compared.
+    # Groups are cut into blocks by their loads alone; the lines' words follow once, to where they are compared.
     members = firsts.join(groups, F.col("row") == F.col("id")).select("row", F.col("component_id").alias("grp"), "n", "place")
     members = materialize(members, "line-members")
     firsts = firsts.select("signature", "place")
@@ -151,7 +157,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         tasks = -(-total // BLOCK_TOKENS) * 8
         dealt = members.join(loads.select("grp", F.ceil(F.col("load") / BLOCK_TOKENS).alias("parts")), "grp")
         dealt = dealt.select("row", "grp", "parts", "place.*", F.pmod(F.xxhash64("row"), "parts").alias("block"), F.lit(True).alias("asked"))
-        dealt = materialize(lines.select("row", "signature", "tokens").join(dealt, "row"), "line-sets")
+        dealt = materialize(lines.select("row", "signature", "words").join(dealt, "row"), "line-sets")
         gone = materialize(_later(dealt, tasks, percent), "later-lines")
         if largest > BLOCK_TOKENS:  # what is left of large groups meets their other blocks
             large = dealt.where("parts > 1")

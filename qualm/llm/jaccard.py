@@ -12,9 +12,10 @@ sets:
   the Jaccard distance only sets at a fitting distance from the first can
   still link to it, and sets already in its component need no comparison.
 
-Large candidate groups are cut into blocks of bounded size. Sets that a block
-leaves outside the group's main component are compared with the other blocks.
-Equal sets are compared once.
+Large candidate groups are cut into blocks of bounded size. Sets that stay
+outside the group's main component form blocks of their own, which meet every
+other block pair by pair: no comparison holds more than two blocks. Equal sets
+are compared once.
 
 Null and empty texts have no shingles and link with nothing; a text of fewer
 words than a shingle has its whole sequence as one. Rows with a null doc_id
@@ -161,8 +162,8 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
-def _solved(sets: DataFrame, tasks: int, size: int, percent: int) -> DataFrame:
-    """Links (a, b) within each block of ``sets`` (grp, block, doc_id, text).
+def _solved(sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) within each block of ``sets`` (slot, grp, block, doc_id, text); blocks of one slot are in memory together.
 
     Texts travel rather than their shingles: they compress, hashes don't.
     """
@@ -181,8 +182,7 @@ def _solved(sets: DataFrame, tasks: int, size: int, percent: int) -> DataFrame:
         a, b = zip(*out) if out else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    slot = F.pmod(F.xxhash64("grp", "block"), F.lit(tasks))
-    return sets.select("grp", "block", "doc_id", "text").groupBy(slot).applyInArrow(solve, "a long, b long")
+    return sets.select("slot", "grp", "block", "doc_id", "text").groupBy("slot").applyInArrow(solve, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -212,12 +212,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     if total:
         tasks = -(-total // TASK_SHINGLES) * 8
         parts = F.ceil(F.col("load") / BLOCK_SHINGLES)
-        dealt = members.join(loads.select("grp", parts.alias("parts")), "grp").select("row", "grp", "parts")
+        dealt = members.join(loads.select("grp", parts.alias("parts")), "grp").select("row", "grp", "parts", "n")
         dealt = chosen.select("row", "doc_id", "text").join(dealt, "row")
-        dealt = materialize(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts")), "candidate-sets")
-        found = materialize(_solved(dealt, tasks, size, percent), "shingle-links")
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts"))
+        name = F.xxhash64("grp", "block")  # small groups share slots, blocks of large ones do not
+        dealt = dealt.withColumn("slot", F.when(F.col("parts") > 1, name).otherwise(F.pmod(name, F.lit(tasks))))
+        dealt = materialize(dealt, "candidate-sets")
+        found = materialize(_solved(dealt, size, percent), "shingle-links")
         if largest > BLOCK_SHINGLES:
-            found = found.union(_across(dealt.where("parts > 1"), found, tasks, size, percent))
+            found = found.union(_across(dealt.where("parts > 1"), found, size, percent))
         links = links.union(found)
     joined = components(links, "similar-documents")
     return indexed.join(joined, F.col("doc_id") == F.col("id"), "left").select(
@@ -225,7 +228,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
-def _across(dealt: DataFrame, found: DataFrame, tasks: int, size: int, percent: int) -> DataFrame:
+def _across(dealt: DataFrame, found: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between blocks of one group: their largest components meet through one set each, all other sets meet every block."""
     inner = components(found, "block-components")
     rows = dealt.join(inner, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
@@ -233,19 +236,27 @@ def _across(dealt: DataFrame, found: DataFrame, tasks: int, size: int, percent:
     sizes = rows.groupBy("grp", "block", "part").agg(F.count(F.lit(1)).alias("rows"))
     largest = sizes.groupBy("grp", "block").agg(F.max_by("part", F.struct("rows", "part")).alias("head"))
     heads = rows.join(largest.select("grp", "head"), (F.col("doc_id") == F.col("head")) & (rows["grp"] == largest["grp"]), "left_semi")
-    heads = heads.withColumn("block", F.lit(-1).cast("long"))
-    met = materialize(_solved(heads, tasks, size, percent), "head-links")
+    heads = heads.withColumn("block", F.lit(-1).cast("long")).withColumn("slot", F.xxhash64("grp"))
+    met = materialize(_solved(heads, size, percent), "head-links")
     outer = components(found.union(met), "group-components").withColumnsRenamed({"id": "_id", "component_id": "_outer"})
-    rows = rows.select("grp", "block", "parts", "doc_id", "text").join(outer, F.col("doc_id") == F.col("_id"), "left")
+    rows = rows.select("grp", "n", "doc_id", "text").join(outer, F.col("doc_id") == F.col("_id"), "left")
     rows = materialize(rows.withColumn("part", F.coalesce("_outer", "doc_id")).drop("_id", "_outer"), "group-sets")
     sizes = rows.groupBy("grp", "part").agg(F.count(F.lit(1)).alias("rows"))
     main = sizes.groupBy("grp").agg(F.max_by("part", F.struct("rows", "part")).alias("main"))
-    rest = rows.join(main, "grp").where("part <> main")
-    open_groups = rest.select("grp").distinct()
-    everywhere = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("other <> block")
-    again = rows.join(open_groups, "grp", "left_semi").select("grp", "block", "doc_id", "text")
-    again = again.union(everywhere.select("grp", F.col("other").alias("block"), "doc_id", "text"))
-    return met.union(_solved(again, tasks, size, percent))
+    rows = rows.join(main, "grp").withColumn("rest", F.col("part") != F.col("main"))
+    # Blocks are dealt anew: first those of the main component, then those of the rest.
+    count = [F.ceil(F.sum(F.when(F.col("rest") == side, F.col("n"))) / BLOCK_SHINGLES) for side in (False, True)]
+    plan = rows.groupBy("grp").agg(count[0].alias("mains"), count[1].alias("rests")).where("rests > 0")
+    plan = materialize(plan, "block-pairs")
+    pairs = plan.agg(F.sum(F.expr("mains * rests + rests * (rests - 1) / 2"))).first()[0]
+    if not pairs:
+        return met
+    code, total = F.xxhash64("doc_id"), F.col("mains") + F.col("rests")
+    rows = rows.join(plan, "grp").withColumn("own", F.when(F.col("rest"), F.col("mains") + F.pmod(code, "rests")).otherwise(F.pmod(code, "mains")))
+    first = F.when(F.col("rest"), F.lit(0).cast("long")).otherwise(F.col("mains"))
+    rows = rows.withColumn("other", F.explode(F.sequence(first, total - 1))).where("other <> own")
+    rows = rows.withColumn("block", F.least("own", "other") * total + F.greatest("own", "other"))
+    return met.union(_solved(rows.withColumn("slot", F.xxhash64("grp", "block")).repartition(int(pairs), "slot"), size, percent))
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.io import materialize
@@ -107,9 +107,10 @@ def resembling(sets: list[np.ndarray], asked: np.ndarray, percent: int) -> np.nd
     return found
 
 
-def _later(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
-    """Signatures of ``sets`` (grp, block, place, asked, signature, words) that resemble an earlier one of their block.
+def _later(sets: DataFrame, percent: int) -> DataFrame:
+    """Signatures of ``sets`` (slot, grp, block, place, asked, signature, words) that resemble an earlier one of their block.
 
+    Blocks of one slot are in memory together.
     Lines travel as text rather than tokens: text compresses, hashes don't.
     """
 
@@ -128,9 +129,30 @@ def _later(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
         gone = rows.select(["signature"]).filter(pa.array(found)).combine_chunks()
         yield from gone.to_batches() or [pa.RecordBatch.from_arrays([pa.array([], pa.binary())], names=["signature"])]
 
-    slot = F.pmod(F.xxhash64("grp", "block"), F.lit(tasks))
-    columns = ("grp", "block", "id", "text_hash", "line", "asked", "signature", "words")
-    return sets.select(*columns).groupBy(slot).applyInArrow(solve, "signature binary")
+    columns = ("slot", "grp", "block", "id", "text_hash", "line", "asked", "signature", "words")
+    return sets.select(*columns).groupBy("slot").applyInArrow(solve, "signature binary")
+
+
+def _across(large: DataFrame, gone: DataFrame, percent: int) -> DataFrame:
+    """Signatures of lines that resemble an earlier one in another block of their group.
+
+    What is left of a group forms blocks of its own. Each of them meets each
+    block of the whole group by itself, so a comparison holds two blocks.
+    """
+    rest = large.join(gone, "signature", "left_anti")
+    plan = rest.groupBy("grp").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).alias("rests"), F.first("parts").alias("_parts"))
+    plan = materialize(plan, "block-pairs")
+    pairs = plan.agg(F.sum(F.col("rests") * F.col("_parts"))).first()[0]
+    if not pairs:
+        return gone.limit(0)
+
+    def upto(end: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(end) - 1))
+
+    whole = large.join(plan, "grp").withColumn("asked", F.lit(False)).withColumn("own", upto("rests")).withColumn("other", F.col("block"))
+    rest = rest.join(plan, "grp").withColumn("own", F.pmod(F.xxhash64("row"), "rests")).withColumn("other", upto("parts"))
+    both = whole.unionByName(rest.where("other <> block")).withColumn("block", F.col("own") * F.col("parts") + F.col("other"))
+    return _later(both.withColumn("slot", F.xxhash64("grp", "block")).repartition(int(pairs), "slot"), percent)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -156,15 +178,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     if total:
         tasks = -(-total // BLOCK_TOKENS) * 8
         dealt = members.join(loads.select("grp", F.ceil(F.col("load") / BLOCK_TOKENS).alias("parts")), "grp")
-        dealt = dealt.select("row", "grp", "parts", "place.*", F.pmod(F.xxhash64("row"), "parts").alias("block"), F.lit(True).alias("asked"))
+        dealt = dealt.select("row", "grp", "parts", "n", "place.*", F.pmod(F.xxhash64("row"), "parts").alias("block"), F.lit(True).alias("asked"))
+        name = F.xxhash64("grp", "block")  # small groups share slots, blocks of large ones do not
+        dealt = dealt.withColumn("slot", F.when(F.col("parts") > 1, name).otherwise(F.pmod(name, F.lit(tasks))))
         dealt = materialize(lines.select("row", "signature", "words").join(dealt, "row"), "line-sets")
-        gone = materialize(_later(dealt, tasks, percent), "later-lines")
-        if largest > BLOCK_TOKENS:  # what is left of large groups meets their other blocks
-            large = dealt.where("parts > 1")
-            rest = large.join(gone, "signature", "left_anti")
-            everywhere = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            everywhere = everywhere.where("other <> block").withColumn("block", F.col("other")).drop("other")
-            gone = gone.union(_later(large.withColumn("asked", F.lit(False)).unionByName(everywhere), tasks, percent))
+        gone = materialize(_later(dealt, percent), "later-lines")
+        if largest > BLOCK_TOKENS:
+            gone = gone.union(_across(dealt.where("parts > 1"), gone, percent))
     gone = gone.distinct().select(F.col("signature").alias("_gone"))
     return (
         lines.select("id", "text_hash", "line", "signature")

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from qualm.llm import fingerprints, jaccard, licenses, lines, mixing, packing, queries, substrings
 from qualm.llm.words import WHITE_SPACE, alphabet, split_words
@@ -115,6 +116,26 @@ def test_repeated_lines(spark, monkeypatch, block):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs_of(spark, texts)).collect()} == want
 
 
+def test_no_comparison_holds_more_than_two_blocks(spark, monkeypatch):
+    """Many unlike texts around one passage form a single large group."""
+    passage = " ".join(f"t{i}" for i in range(88))
+    texts = [" ".join([passage, *(f"own{i}x{k}" for k in range(16))]) for i in range(60)]
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(lines, "BLOCK_TOKENS", 1000)
+    held = {}
+    for module, name, text in ((jaccard, "_solved", "text"), (lines, "_later", "words")):
+
+        def watch(sets, *more, call=getattr(module, name), key=name, text=text):
+            sizes = sets.groupBy("grp", "block").agg(F.sum(F.size(F.split(F.col(text).cast("string"), " ")) - 4).alias("n"))
+            held.setdefault(key, []).append(sizes.agg(F.max("n")).first()[0])
+            return call(sets, *more)
+
+        monkeypatch.setattr(module, name, watch)
+    assert jaccard.similar_documents(docs_of(spark, texts)).where("doc_id <> component_id").count() == 0
+    assert lines.repeated_lines(docs_of(spark, texts)).count() == 0
+    assert all(len(h) > 1 and max(h) < 4000 for h in held.values()), held
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 

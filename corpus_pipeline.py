@@ -34,13 +34,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Orders documents so that every stretch holds the sources in their target shares."""
-    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns)
+    """Orders documents so that every stretch holds the sources in their target shares; ``position`` is the place in that order."""
+    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns, "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 1024."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Places every document's tokens in sequences of 1024, which follow the mixture's order."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order="position")
 
 
 STAGES = [

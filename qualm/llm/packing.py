@@ -8,6 +8,9 @@ how many rests of each length there are, so its size is bounded by the
 capacity; the found pattern is used as often as the counts allow. Spark then
 deals the documents into the patterns.
 
+Documents that have a place in an order, such as a mixture of sources, are
+packed stretch by stretch, so that the sequences follow that order.
+
 Null and empty texts consist of the end token alone.
 """
 
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.io import materialize
@@ -31,6 +34,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Bytes hashed at once.
 _CHUNK = 1 << 21
+#: Places that are packed together when sequences follow an order.
+STRETCH = 1 << 13
 
 
 class Encoder:
@@ -120,8 +125,8 @@ class Encoder:
         return self._encoding.encode(text.decode(), allowed_special="all")
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: doc_id, start, length, ids_crc32, doc_tokens and, if asked for, ids."""
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False, order: str | None = None) -> DataFrame:
+    """Pieces of at most ``capacity`` tokens: doc_id, start, length, ids_crc32, doc_tokens and, if asked for, ids and ``order`` as _place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
@@ -138,13 +143,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, w
                         lists.append(piece if with_ids else None)
                 columns = np.array(rows, np.int64).T
                 arrays = [doc_ids.take(pa.array(columns[0])), *[pa.array(c) for c in columns[1:]]]
-                yield pa.RecordBatch.from_arrays(
-                    arrays + ([pa.array(lists, pa.list_(pa.int32()))] if with_ids else []), names=names
-                )
+                arrays += [pa.array(lists, pa.list_(pa.int32()))] if with_ids else []
+                arrays += [batch.column("_place").take(pa.array(columns[0]))] if order else []
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids + ["_place"] * bool(order)
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    place = [F.col(order).cast("long").alias("_place")] if order else []
+    return docs.select("doc_id", "text", *place).mapInArrow(cut, schema + ", _place long" * bool(order))
 
 
 def fill(left: dict[int, int], target: int) -> dict[int, int]:
@@ -185,14 +191,8 @@ def patterns(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int]
     return found
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """All documents as pieces with their place: ``sequence_id`` and ``offset`` in it.
-
-    ``tokenizer`` is the path of the vocabulary, readable on every executor.
-    Sequences hold at most ``capacity`` tokens, without gaps from 0.
-    """
-    pieces = materialize(cut_documents(docs, tokenizer, capacity, end_id, with_ids), "token-pieces")
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _dealing(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Where pieces go: length, first number of that length, uses in a sequence, first sequence, offset."""
     rows, sequence, taken = [], 0, dict.fromkeys(counts, 0)
     for used, times in patterns(counts, capacity):
         offset = 0
@@ -201,18 +201,66 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
             taken[length] += uses * times
             offset += length * uses
         sequence += times
-    table = np.array(sorted(rows), np.int64).reshape(-1, 5)
+    return np.array(sorted(rows), np.int64).reshape(-1, 5)
+
+
+def _places(table: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, by their length and their number within it."""
+    key = table[:, 0] * (1 << 50) + table[:, 1]
+    own = table[np.searchsorted(key, length * (1 << 50) + number, "right") - 1] if len(table) else table[:0]
+    since = number - own[:, 1]
+    return own[:, 3] + since // own[:, 2], own[:, 4] + since % own[:, 2] * length
+
+
+def pack(
+    docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, with_ids: bool = False, order: str | None = None
+) -> DataFrame:
+    """All documents as pieces with their place: ``sequence_id`` and ``offset`` in it.
+
+    ``tokenizer`` is the path of the vocabulary, readable on every executor.
+    Sequences hold at most ``capacity`` tokens, without gaps from 0. With
+    ``order``, a column of places from 0, sequences follow these places.
+    """
+    pieces = cut_documents(docs, tokenizer, capacity, end_id, with_ids, order)
+    if order:
+        return _packed_in_order(pieces, capacity)
+    pieces = materialize(pieces, "token-pieces")
+    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    table = _dealing(counts, capacity)
     kept = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = table[:, 0] * (1 << 50) + table[:, 1]
         for batch in batches:
-            length, number = batch.column("length").to_numpy(), batch.column("_number").to_numpy()
-            own = table[np.searchsorted(key, length * (1 << 50) + number, "right") - 1] if len(table) else table[:0]
-            since = number - own[:, 1]
-            out = [batch.column(c) for c in kept]
-            out += [pa.array(own[:, 3] + since // own[:, 2]), pa.array(own[:, 4] + since % own[:, 2] * length)]
-            yield pa.RecordBatch.from_arrays(out, names=[*kept, "sequence_id", "offset"])
+            found = _places(table, batch.column("length").to_numpy(), batch.column("_number").to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), *map(pa.array, found)], names=[*kept, "sequence_id", "offset"]
+            )
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     return numbered(pieces, "length", ["doc_id", "start"], "_number").mapInArrow(place, schema)
+
+
+def _packed_in_order(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Packs each stretch of places by itself; its sequences follow those of the stretch before."""
+    kept = [c for c in pieces.columns if c != "_place"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("_place", "ascending"), ("start", "ascending")])
+        length = rows["length"].to_numpy()
+        sizes, counts = np.unique(length, return_counts=True)
+        by_length, number = np.argsort(length, kind="stable"), np.zeros(len(length), np.int64)
+        number[by_length] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+        sequence, offset = _places(_dealing(dict(zip(sizes.tolist(), counts.tolist())), capacity), length, number)
+        # Sequences are numbered in the order of their longest pieces.
+        rank = np.argsort(sequence[offset == 0])
+        out = [rows["_stretch"], *(rows[c] for c in kept), pa.array(rank[sequence]), pa.array(offset)]
+        yield from pa.Table.from_arrays(out, names=["_stretch", *kept, "sequence_id", "offset"]).to_batches()
+
+    schema = "_stretch long, " + ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes if n in kept) + ", sequence_id long, offset long"
+    cut = pieces.withColumn("_stretch", F.floor(F.col("_place") / STRETCH))
+    packed = materialize(cut.groupBy("_stretch").applyInArrow(place, schema), "packed-stretches")
+    sizes = packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_size"))
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row for each stretch
+    starts = sizes.select("_stretch", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    number = (F.col("sequence_id") + F.col("_start")).alias("sequence_id")
+    return packed.join(F.broadcast(starts), "_stretch").select(*kept, number, "offset")

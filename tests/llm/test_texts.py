@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qualm.llm import fingerprints, jaccard, licenses, lines, mixing, packing, queries, substrings
 from qualm.llm.words import WHITE_SPACE, alphabet, split_words
 
@@ -157,6 +158,25 @@ def test_packing_round_trip(spark):
     assert len(used) <= sum(len(i) for i in ids.values()) / 256 + 2
 
 
+def test_sequences_follow_the_mixture(spark, monkeypatch):
+    """A small source that is used up early in the mixture is found in early sequences only."""
+    monkeypatch.setattr(packing, "STRETCH", 64, raising=False)
+    rows = [(i, "word " * (100 + i * 37 % 300), "small" if i % 10 == 0 else "large") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.packed(spark, corpus_pipeline.mixed(spark, docs, ""), "").collect()
+    used, filled = {r.sequence_id for r in got}, collections.Counter()
+    assert len(got) == 400 and used == set(range(len(used)))
+    for r in got:
+        filled[r.sequence_id] += r.length
+        assert r.doc_id % 10 or r.sequence_id < 0.7 * len(used)
+    assert max(filled.values()) <= 1024 and len(used) < sum(filled.values()) / 1024 + 15
+    for sequence in used:
+        end = 0
+        for offset, length in sorted((r.offset, r.length) for r in got if r.sequence_id == sequence):
+            assert offset == end
+            end += length
+
+
 def test_fill_is_the_best_sum():
     rng = np.random.default_rng(5)
     for _ in range(50):

@@ -1,16 +1,17 @@
 """Removal of lines that resemble an earlier line, by an exact set-similarity join.
 
-A line's tokens are its shingles of five words. Tokens are ordered from rare
-to frequent, and only the first few of each line are indexed (prefix filter):
-a line with enough tokens of its own never becomes a candidate. Candidates
-that share an indexed token are compared if their lengths and the places of
-the shared tokens allow the wanted similarity, and verified exactly. A line
-goes if any line before it, in this or an earlier document, is that similar.
-
-Lines end at line feeds. Lines of fewer than five words stay, as do null and
-empty texts. A document that loses all its words goes as a whole. "Earlier"
-means a smaller doc_id, or an earlier line of the same document; null ids come
-last. Rows with the same id and text are one another's equals: both stay.
+A line's tokens are its shingles of five words; a shorter line has its whole
+sequence of words as one. Tokens are ordered from rare to frequent, and only
+the first few of each line are indexed (prefix filter): a line with enough
+tokens of its own never becomes a candidate. Candidates that share an indexed
+token are compared if their lengths and the places of the shared tokens allow
+the wanted similarity, and verified exactly. A line goes if any line before
+it, in this or an earlier document, is that similar.
+
+Lines end at line feeds. Lines without words stay, as do null and empty texts.
+A document that loses all its words goes as a whole. "Earlier" means a smaller
+doc_id, or an earlier line of the same document; null ids come last. Rows with
+the same id and text are one another's equals: both stay.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Tokens of all lines in order, their number per line, each line's text, its number in the text, and the cuts between lines."""
     ends = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
     words = split_words(data, offsets, _LETTERS)
-    found, counts = shingles(Words(words.hashes, words.starts, np.diff(np.searchsorted(words.starts, ends))), SHINGLE, False)
+    found, counts = shingles(Words(words.hashes, words.starts, np.diff(np.searchsorted(words.starts, ends))), SHINGLE, keep_short=True)
     text = np.searchsorted(offsets, ends[:-1], "right") - 1
     return found, counts, text, np.arange(len(text)) - np.searchsorted(text, text), ends
 

@@ -102,17 +102,18 @@ def test_similar_documents(spark, monkeypatch, block):
 def test_repeated_lines(spark, monkeypatch, block):
     monkeypatch.setattr(lines, "BLOCK_TOKENS", block)
     texts = ["\n".join(random_texts(s, 4)) for s in range(3, 33)] + [random_texts(3, 4)[0]]
+    texts += ["Read more\nt1 t2 t3", "read  more\n\nt1 t2 t3 t4", "t1 t2 t3\nmore read", "Read more"]
     seen, want = [], {}
     for i, text in enumerate(texts):
         kept = []
         for line in text.split("\n"):
-            words = line.split()
-            own = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            words = line.lower().split()
+            own = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not own or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                 kept.append(line)
             if own:
                 seen.append(own)
-        if kept:
+        if any(line.split() for line in kept):
             want[i] = "\n".join(kept)
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs_of(spark, texts)).collect()} == want
 

@@ -260,7 +260,19 @@ def _across(dealt: DataFrame, found: DataFrame, size: int, percent: int) -> Data
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs``, all columns, with only the smallest doc_id of each component."""
+    """``docs``, all columns, with only the smallest doc_id of each component.
+
+    Of rows with equal doc_id (null included) and equal text, one stays. Rows
+    of one doc_id with different texts are parts of one document and stay.
+    """
     gone = similar_documents(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
-    return rows.join(gone, F.col("doc.doc_id") == F.col("_gone"), "left_anti").select("doc.*")
+    rows = rows.join(gone, F.col("doc.doc_id") == F.col("_gone"), "left_anti")
+    # Only rows that occur again are gathered by their key; partial results keep frequent ones small.
+    key = F.struct("doc.doc_id", F.xxhash64("doc.text").alias("a"), F.xxhash64(F.lit(1), "doc.text").alias("b"))
+    rows = rows.withColumn("key", key)
+    again = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("key").alias("_again"))
+    again = materialize(again, "repeated-rows")
+    same = F.col("key").eqNullSafe(F.col("_again"))
+    firsts = rows.join(again, same, "left_semi").groupBy("key").agg(F.first("doc").alias("doc"))
+    return rows.join(again, same, "left_anti").select("doc.*").union(firsts.select("doc.*"))

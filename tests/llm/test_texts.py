@@ -253,5 +253,6 @@ def test_odd_and_empty_tables(spark, odd_docs):
         assert mixing.mix_sources(docs).count() == n
         assert fingerprints.edited_fingerprints(docs).count() == docs.select("doc_id", "text").distinct().count()
         assert len({(r.doc_id, r.start) for r in packing.pack(docs, TOKENIZER).collect()}) >= min(n, 9)
-    kept = {r.doc_id for r in jaccard.drop_similar(odd_docs).collect()}
-    assert kept == {1, 2, 3, 4, 5, 6, None, 8}
+    for docs in (odd_docs, odd_docs.union(odd_docs)):  # a table that was loaded twice gives the same rows
+        kept = [r.doc_id for r in jaccard.drop_similar(docs).collect()]
+        assert len(kept) == 8 and set(kept) == {1, 2, 3, 4, 5, 6, None, 8}

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..sources.io import materialize
 from .words import NOT_ALPHANUMERIC, alphabet, blocks, split_words
 
 #: Most labelled documents a model is fitted on.
@@ -84,41 +86,75 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a batch with the number of documents, and of toxic documents, that hold it."""
+    for batch in filter(len, batches):
+        labels = batch.column("label").to_numpy()
+        own = [np.unique(np.frombuffer(b, np.int64)) for b in batch.column("word").to_pylist()]
+        words, code = np.unique(np.concatenate(own), return_inverse=True)
+        toxic = np.bincount(code, np.repeat(labels, [len(w) for w in own]), len(words)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words), pa.array(np.bincount(code, minlength=len(words)).astype(np.int64)), pa.array(toxic)],
+            names=["hash", "held", "toxic"],
+        )
+
+
+def _evidence(tokens: DataFrame, rate: float) -> np.ndarray:
+    """Hashes of the words that toxic documents hold more often than chance explains, ascending."""
+    excess = (F.col("toxic") - F.col("held") * rate) / F.sqrt(F.col("held") * (rate * (1 - rate)))
+    words = (
+        tokens.select("label", "word").mapInArrow(_held, "hash long, held long, toxic long")
+        .groupBy("hash").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
+        .where((F.col("held") >= MIN_DOCS) & (excess >= MIN_Z))
+    )
+    return np.sort(np.array([r["hash"] for r in words.select("hash").collect()], np.int64).view(np.uint64))
+
+
 def train_toxicity(labelled: DataFrame, steps: int = 400, penalty: float = 2e-5) -> ToxicityModel:
     """Fit to ``labelled`` (text, label), whose size the caller bounds.
 
-    Executors turn texts into word hashes; the driver sees these alone. With
-    no labels of one kind, the model gives every sentence the same score.
+    Executors turn texts into word hashes and choose the words that count as
+    evidence; the driver sees these words and their places alone. With labels
+    of one kind only, or none, the model gives every sentence the same score.
+    Without evidence words every sentence scores alike, too.
     """
-    sample = labelled.mapInArrow(_tokens, "label int, n_sentences long, sentence binary, word binary").toPandas()
+    tokens = materialize(
+        labelled.mapInArrow(_tokens, "label int, n_sentences long, sentence binary, word binary"), "labelled-words"
+    )
+    rows, toxic_rows = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if toxic_rows in (0, rows):
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0 if toxic_rows else -20.0)
+    words = _evidence(tokens, toxic_rows / rows)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, found = [], []
+            for sentence, word in zip(batch.column("sentence").to_pylist(), batch.column("word").to_pylist()):
+                at = _lookup(words, np.frombuffer(word, np.uint64))
+                places.append(np.frombuffer(sentence, "<u4")[at >= 0].tobytes())
+                found.append(at[at >= 0].astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), batch.column("n_sentences"), pa.array(places, pa.binary()), pa.array(found, pa.binary())],
+                names=["label", "n_sentences", "sentence", "feature"],
+            )
+
+    sample = tokens.mapInArrow(known, "label int, n_sentences long, sentence binary, feature binary").toPandas()
     y = sample["label"].to_numpy(np.float64)
     total = sample["n_sentences"].to_numpy(np.float64)
-    if not len(y) or y.min() == y.max():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0 if len(y) and y[0] else -20.0)
-    word = [np.frombuffer(b, np.uint64) for b in sample["word"]]
-    sentence = np.concatenate([np.frombuffer(b, "<u4") for b in sample["sentence"]]).astype(np.int64)
-    doc = np.repeat(np.arange(len(y)), [len(w) for w in word])
-    word = np.concatenate(word)
-
-    vocabulary, code = np.unique(word, return_inverse=True)
-    once = np.unique(doc * len(vocabulary) + code)  # a word counts once for a document
-    held = np.bincount(once % len(vocabulary), minlength=len(vocabulary))
-    toxic = np.bincount(once % len(vocabulary), weights=y[once // len(vocabulary)], minlength=len(vocabulary))
-    rate = y.mean()
-    known = (held >= MIN_DOCS) & ((toxic - held * rate) / np.sqrt(held * rate * (1 - rate)) >= MIN_Z)
-
-    use = known[code]
-    feature = (np.cumsum(known) - 1)[code[use]]
-    _, first, group = np.unique(doc[use] * (sentence.max() + 1) + sentence[use], return_index=True, return_inverse=True)
-    owner = doc[use][first]
+    sentence = np.frombuffer(b"".join(sample["sentence"]), "<u4").astype(np.int64)
+    feature = np.frombuffer(b"".join(sample["feature"]), "<u4").astype(np.int64)
+    doc = np.repeat(np.arange(len(y)), [len(b) // 4 for b in sample["feature"]])
+
+    _, first, group = np.unique(doc << 32 | sentence, return_index=True, return_inverse=True)
+    owner = doc[first]
     plain = total - np.bincount(owner, minlength=len(y))  # sentences without evidence
-    weights, bias = np.zeros(int(known.sum())), -4.0
+    weights, bias = np.zeros(len(words)), -4.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         score = 1 / (1 + np.exp(-(bias + np.bincount(group, weights=weights[feature], minlength=len(first)))))
         base = 1 / (1 + np.exp(-bias))
-        log_clean = np.bincount(owner, weights=np.log1p(-np.minimum(score, 1 - 1e-12)), minlength=len(y))
-        log_clean += plain * np.log1p(-base)
+        log_clean = plain * np.log1p(-base)
+        log_clean += np.bincount(owner, weights=np.log1p(-np.minimum(score, 1 - 1e-12)), minlength=len(y))
         clean = np.exp(np.minimum(log_clean, -1e-9))
         pull = np.where(y == 1, -clean / (1 - clean), 1.0) / len(y)  # slope of the loss by a sentence's score
         slope = np.append(
@@ -129,7 +165,7 @@ def train_toxicity(labelled: DataFrame, steps: int = 400, penalty: float = 2e-5)
         square = 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return ToxicityModel(vocabulary[known], weights, float(bias))
+    return ToxicityModel(words, weights, float(bias))
 
 
 def _scored(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[dict]]]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, fingerprints, jaccard, licenses, lines, mixing, packing, quality, substrings, toxicity
+from . import embeddings, fingerprints, jaccard, licenses, lines, mixing, neighbours, packing, quality, substrings, toxicity
 from .labelled import in_fold, labelled_sample
 
 
@@ -90,3 +90,9 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and their likeness."""
     return fingerprints.edited_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)

@@ -35,9 +35,10 @@ BUCKET_ROWS = 512
 #: Queries on which the visits are measured, and the most buckets a query visits in a table.
 SAMPLE_QUERIES = 256
 MOST_VISITS = 1024
-#: Vectors and queries that are compared in one product, and rows a task gets.
+#: Vectors and queries of a bucket that are compared in one task at most, and the numbers a task holds on
+#: average. A task sends on the best finds of all its buckets together, so large tasks send less.
 BLOCK = 4096
-TASK_ROWS = 16_384
+TASK_NUMBERS = 1 << 22
 
 
 def _axes(rows: int, size: int) -> list[int]:
@@ -288,6 +289,6 @@ def _searched(groups: DataFrame, queries: DataFrame, size: int, hashes: Hashes,
         )
 
     both = dealt(filed, groups, "near", "low", "high", False).union(dealt(visited, queries, "query", "high", "low", True))
-    task = F.pmod(F.xxhash64("t", "bucket", "low", "high"), F.lit(math.ceil(copied / TASK_ROWS) + 1))
+    task = F.pmod(F.xxhash64("t", "bucket", "low", "high"), F.lit(math.ceil(copied * size / TASK_NUMBERS) + 1))
     pairs = both.groupBy(task).applyInArrow(compare, "query long, near long, score double")
     return _top(pairs.groupBy("query", "near").agg(F.max("score").alias("score")), k).select("query", "near", "score")

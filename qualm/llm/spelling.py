@@ -125,7 +125,7 @@ def group_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     word, else null, and ``form_n`` its frequency. ``root`` is the last word
     that following the forms leads to. Null words are left out.
     """
-    words = words.where("word is not null")
+    words = materialize(words.where("word is not null").select("word", "n"), "counted-words")
     ahead = materialize(_numbered(words, "word", "n").select("word", "n", F.col("place").alias("id"), F.col("nodes").alias("begin"), F.split("word", "").alias("letters")), "word-beginnings")
     turned = _numbered(ahead.select(F.reverse("word").alias("turned"), "id"), "turned", "id").select("id", F.col("nodes").alias("end"))
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..sources.io import materialize
 from .components import components
-from .repeats import BITMAP_BITS, held, repeated
+from .repeats import held, repeated
 from .words import WHITE_SPACE, alphabet, blocks, mixed, shingles, split_words
 
 #: Shingles are ranked by how many of these numbers of documents they reach.
@@ -56,7 +56,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
 
 def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n, and for those with indexed shingles these, the text, and a signature of the set."""
-    bitmaps = repeated(docs, lambda data, offsets: _sets(data, offsets, size)[0], LEVELS, BITMAP_BITS - 1)
+    bitmaps = repeated(docs, lambda data, offsets: _sets(data, offsets, size)[0], LEVELS)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = bitmaps.value

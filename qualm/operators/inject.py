@@ -71,11 +71,12 @@ def inject_duplicates(
     k = F.col(key)
     number = F.regexp_extract(F.col(rules.id_col), r"^D-0*(\d{1,18})$", 1).try_cast("long")
     bounds = df.agg(F.min(key).alias("_min"), F.max(key).alias("_max"), F.coalesce(F.max(number), F.lit(0)).alias("_top"))
-    stages = sorted(rules.synonyms.get("deal_stage", {}).keys())
+    known = rules.synonym_table(df.sparkSession).where("field = 'deal_stage'")
+    stages = known.agg(F.array_sort(F.collect_list("alias")).alias("_stages"))  # a single row
     variant = F.floor(uniform(seed, k, "variant") * 4).cast("int")
     sources = df.where(uniform(seed, k, "copy") < rate)
-    # bounds is a single-row global aggregate.
-    copies = sources.crossJoin(bounds)
+    # bounds and stages are single-row global aggregates.
+    copies = sources.crossJoin(bounds).crossJoin(stages)
     new_id = F.col("_max") + (k - F.col("_min")) + 1
     company = F.col(rules.company_col)
     changes = {
@@ -85,12 +86,9 @@ def inject_duplicates(
         rules.id_col: F.format_string("D-%09d", F.col("_top") + (k - F.col("_min")) + 1),
         "copy_of": k,
     }
-    if stages and "deal_stage" in df.columns:
-        pick = F.element_at(
-            F.array(*[F.lit(s) for s in stages]),
-            (F.pmod(F.xxhash64(F.lit(seed), k, F.lit("stage")), F.lit(len(stages))) + 1).cast("int"),
-        )
-        changes["deal_stage"] = F.when(variant == 3, pick).otherwise(F.col("deal_stage"))
+    if "deal_stage" in df.columns:
+        place = F.pmod(F.xxhash64(F.lit(seed), k, F.lit("stage")), F.size("_stages")).cast("int")
+        changes["deal_stage"] = F.when((variant == 3) & (F.size("_stages") > 0), F.get("_stages", place)).otherwise(F.col("deal_stage"))
     copies = copies.withColumns(changes).withColumn(key, new_id.cast(df.schema[key].dataType))
     originals = df.withColumn("copy_of", F.lit(None).cast(df.schema[key].dataType))
     return originals.unionByName(copies.select(*originals.columns))

@@ -9,6 +9,7 @@ rows ships only one row per task through the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,30 +48,38 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.withColumns({c: blank_to_null(c) for c in text_columns(df)})
 
 
-def _synonym_map(rules: RuleSet, name: str) -> Column | None:
-    mapping = rules.synonyms.get(name, {})
-    if not mapping:
-        return None
-    return F.create_map(*[F.lit(x) for pair in sorted(mapping.items()) for x in pair])
+def with_canonical(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
+    """Add ``_canonical_<name>``: what the synonyms make of each field's spelling, null where they don't know it.
 
+    A hash join for each field, so the time doesn't grow with the number of
+    synonyms. All joins read the same lookup, which Spark builds once and
+    broadcasts if it is small.
+    """
+    if not names or isinstance(rules.synonyms, Mapping) and not rules.synonyms:
+        return df.withColumns({f"_canonical_{n}": F.lit(None).cast("string") for n in names})
+    lookup = rules.synonym_table(df.sparkSession).groupBy("alias").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "canonical"))).alias("_of_field")  # an entry for each field at most
+    )
+    for n in names:
+        found = df.join(lookup, norm_key(n) == F.col("alias"), "left")
+        df = found.withColumn(f"_canonical_{n}", F.try_element_at("_of_field", F.lit(n))).drop("alias", "_of_field")
+    return df
 
-def standardized(rules: RuleSet, name: str, c: Column | None = None) -> Column:
-    """Canonical spelling of a categorical value.
+
+def standardized(name: str, c: Column | None = None) -> Column:
+    """Canonical spelling of a categorical value, after :func:`with_canonical`.
 
     k = value stripped and lower-cased (null as ''). The synonym for k if
     there is one, else k title-cased, else (k empty) null.
     """
-    c = F.col(name) if c is None else c
-    k = norm_key(c)
-    fallback = F.nullif(title_case(k), F.lit(""))
-    lookup = _synonym_map(rules, name)
-    return fallback if lookup is None else F.coalesce(F.try_element_at(lookup, k), fallback)
+    fallback = F.nullif(title_case(norm_key(name if c is None else c)), F.lit(""))
+    return F.coalesce(F.col(f"_canonical_{name}"), fallback)
 
 
 def standardize_categories(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Map the standardised fields to canonical values through the synonyms."""
     names = [n for n in rules.standardized_fields if n in df.columns]
-    return df.withColumns({n: standardized(rules, n) for n in names})
+    return with_canonical(df, rules, names).withColumns({n: standardized(n) for n in names}).select(*df.columns)
 
 
 def email_valid(rules: RuleSet) -> Column:
@@ -173,8 +182,8 @@ def _staged(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, list[str], list[s
     std_fields = [n for n in rules.standardized_fields if n in df.columns]
     trimmed = {c: blank_to_null(c) for c in texts}
     changes = {f"_trim_{c}": _changed(F.col(c), trimmed[c]) for c in texts}
-    step1 = df.withColumns(changes).withColumns(trimmed)
-    std = {n: standardized(rules, n) for n in std_fields}
+    step1 = with_canonical(df, rules, std_fields).withColumns(changes).withColumns(trimmed)
+    std = {n: standardized(n) for n in std_fields}
     step2 = step1.withColumns({f"_std_{n}": _changed(F.col(n), std[n]) for n in std_fields}).withColumns(std)
     em = F.col(rules.email_col)
     step3 = step2.withColumn(
@@ -328,7 +337,7 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
         if c in texts:
             e = blank_to_null(e)
         if c in rules.standardized_fields:
-            e = standardized(rules, c, e)
+            e = standardized(c, e)
         pre_dedup[c] = e
         f = e
         if c in rules.date_cols:
@@ -340,48 +349,33 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
     for c in cols:
         term = _changed(F.col(c), final[c]).cast("long")
         diff = term if diff is None else diff + term
-    staged = df.select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
+    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
+    staged = looked_up.select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
     return _finish(deduplicate(staged, rules), rules)
 
 
+def _spellings(df: DataFrame, names: Sequence[str], value: Callable[[str], Column], label: str) -> DataFrame:
+    """How often each field holds each spelling: field, ``label``, records. Nulls are left out."""
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("field"), value(n).alias(label)) for n in names])))
+    return cells.where(F.col(label).isNotNull()).groupBy("field", label).agg(F.count(F.lit(1)).alias("records"))
+
+
 def standardization_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Stored spellings that standardisation rewrites, into what, and how often."""
+    """Stored spellings that standardisation rewrites, into what, and how often. Each distinct spelling is looked up once."""
     names = [n for n in rules.standardized_fields if n in df.columns]
-    cells = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).alias("field"),
-                        F.col(n).alias("value_before"),
-                        standardized(rules, n).alias("value_after"),
-                    )
-                    for n in names
-                ]
-            )
-        )
-    )
-    changed = cells.where(_changed(F.col("value_before"), F.col("value_after")))
-    return changed.groupBy("field", "value_before", "value_after").agg(F.count(F.lit(1)).alias("records")).select(
-        "field", "value_before", "value_after", "records"
-    )
+    stored = _spellings(df, names, F.col, "value_before").withColumn("alias", norm_key("value_before"))
+    known = stored.join(rules.synonym_table(df.sparkSession), ["field", "alias"], "left")
+    after_ = F.coalesce("canonical", F.nullif(title_case("alias"), F.lit("")))
+    changed = known.withColumn("value_after", after_).where(_changed(F.col("value_before"), F.col("value_after")))
+    return changed.select("field", "value_before", "value_after", "records")
 
 
 def unmapped_category_values(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Spellings no synonym covers, with their frequency and title-cased form."""
     names = [n for n in rules.standardized_fields if n in df.columns]
-    structs = []
-    for n in names:
-        k = norm_key(n)
-        aliases = list(rules.synonyms.get(n, {}).keys())
-        structs.append(
-            F.struct(
-                F.lit(n).alias("field"),
-                F.when(F.col(n).isNotNull() & (k != "") & ~k.isin(aliases), k).alias("value_key"),
-            )
-        )
-    cells = df.select(F.inline(F.array(*structs))).where(F.col("value_key").isNotNull())
-    counted = cells.groupBy("field", "value_key").agg(F.count(F.lit(1)).alias("records"))
+    held = _spellings(df, names, lambda n: F.nullif(norm_key(n), F.lit("")), "value_key")
+    known = rules.synonym_table(df.sparkSession).select("field", F.col("alias").alias("value_key"))
+    counted = held.join(known, ["field", "value_key"], "left_anti")
     std = title_case(F.col("value_key"))
     membership = F.lit(False)
     for n in names:

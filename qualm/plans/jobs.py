@@ -24,7 +24,7 @@ from ..operators.remediate import (
     remediate_with_counts,
     text_columns,
 )
-from ..ruleset import RuleSet
+from ..ruleset import RuleSet, check_synonyms
 from ..sources.csv_export import parse_export_lines
 from ..sources.io import join_path, write_csv, write_json, write_parquet
 from .report import profile_document, read_report, report_completeness, report_consistency, report_scorecard
@@ -151,11 +151,12 @@ def remediate_until_stable(spark: SparkSession, deals: DataFrame, rules: RuleSet
 
     Each pass is written to the shared folder and read back, so the lineage
     never grows with the number of passes. Only the per-pass counts reach the
-    driver. Spellings can't alternate for ever, since a rule set with circular
-    synonyms is refused when it loads. Returns one row per pass; the stable rows are written under
+    driver. Spellings can't alternate for ever, since circular synonyms are
+    refused. Returns one row per pass; the stable rows are written under
     ``stable``.
     """
     out = Outputs(out_dir)
+    check_synonyms(rules.synonym_table(spark))
     current = deals
     history = []
     for n in itertools.count(1):

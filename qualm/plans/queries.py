@@ -539,8 +539,8 @@ def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     whole table, so a record repeated through another channel still counts.
     """
     deals, rules = _deals_and_rules(spark, data_dir)
-    deals = deals.select(rules.order_by, rules.company_col, rules.date_sourced_col, "source")
-    channel = remediate.standardized(rules, "source").alias("source")
+    deals = remediate.with_canonical(deals.select(rules.order_by, rules.company_col, rules.date_sourced_col, "source"), rules, ["source"])
+    channel = remediate.standardized("source").alias("source")
     totals = deals.groupBy(channel).agg(F.count(F.lit(1)).alias("total_records"))
     repeated = profile.duplicate_rows(deals, rules).groupBy(channel).agg(F.count(F.lit(1)).alias("duplicate_records"))
     joined = totals.join(repeated, totals["source"].eqNullSafe(repeated["source"]), "left").select(

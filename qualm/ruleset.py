@@ -4,11 +4,10 @@ A rule set says which fields are checked for completeness (with their tier and
 report position), which values each categorical field allows, which spellings
 map to which allowed value, the audit date and the numeric limits.
 
-The three rule tables are configuration, not data: they decide the shape of
-the plan (which columns to test, which literal sets to match against). They
-are read once on the driver with an explicit row bound and then embedded in
-the plan as literals (``IN`` sets and ``MAP`` lookups), which every task
-carries at a size that does not grow with the audited table.
+Checked fields and allowed values are configuration, not data: they decide the
+shape of the plan (which columns to test, which literal sets to match against).
+They are read once on the driver with an explicit row bound and embedded in the
+plan as literals. Synonyms stay a table of any size, which cleaning joins.
 """
 
 from __future__ import annotations
@@ -17,10 +16,14 @@ import datetime as _dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Rule tables larger than this are refused: they would no longer be
-# configuration and should be joined as tables instead.
+from .functions import norm_key
+from .sources.io import materialize
+
+# Lists of checked fields or allowed values larger than this are refused: they
+# would no longer be configuration.
 MAX_RULE_ROWS = 20_000
 
 # Audit date used by the CRM rule set unless a caller passes another one.
@@ -42,7 +45,8 @@ class RuleSet:
 
     fields: tuple[CheckedField, ...]
     domains: Mapping[str, tuple[str, ...]]
-    synonyms: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    # Known spellings: a table (field, alias, canonical), or a small mapping field -> alias -> canonical.
+    synonyms: DataFrame | Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     as_of: str = DEFAULT_AS_OF
     # Column holding the row's position in the export; it defines "first".
     order_by: str = "row_id"
@@ -78,6 +82,15 @@ class RuleSet:
     def with_as_of(self, as_of: str | _dt.date) -> RuleSet:
         return replace(self, as_of=str(as_of))
 
+    def synonym_table(self, spark: SparkSession) -> DataFrame:
+        """(field, alias, canonical), one row for each field and alias: the first canonical in sort order."""
+        rows = self.synonyms
+        if not isinstance(rows, DataFrame):
+            listed = [(f, a, c) for f, aliases in rows.items() for a, c in aliases.items()]
+            rows = F.broadcast(spark.createDataFrame(listed, "field string, alias string, canonical string"))  # as small as the mapping
+        known = F.col("field").isNotNull() & F.col("alias").isNotNull() & F.col("canonical").isNotNull()
+        return rows.where(known).groupBy("field", "alias").agg(F.min("canonical").alias("canonical"))
+
     def checked_fields(self, columns: list[str]) -> list[CheckedField]:
         """Completeness fields that exist in the audited table, in report order."""
         return [f for f in self.fields if f.name in columns]
@@ -97,18 +110,23 @@ def _bounded_rows(df: DataFrame, what: str, max_rows: int) -> list:
     return rows
 
 
-def check_synonyms(field: str, canonical_of: dict[str, str]) -> None:
-    """Refuse spellings that lead back to themselves, which no cleaning could settle."""
-    for start in canonical_of:
-        path, alias = [start], start
-        while alias in canonical_of:
-            following = canonical_of[alias].strip().lower()
-            if following == alias:
-                break
-            if following in path:
-                raise ValueError(f"circular synonyms of {field}: {' -> '.join([*path, following])}")
-            path.append(following)
-            alias = following
+def check_synonyms(synonyms: DataFrame) -> None:
+    """Refuse spellings that lead back to themselves, which repeated cleaning could never settle.
+
+    ``synonyms`` (field, alias, canonical) holds each field and alias once.
+    Aliases whose canonical value is no further alias are dropped until none
+    is left or nothing more can go; what stays leads into a circle.
+    """
+    following = norm_key("canonical")
+    links = synonyms.select("field", "alias", following.alias("next")).where(F.col("alias") != F.col("next"))
+    left = links.count()
+    while left:
+        further = links.select("field", F.col("alias").alias("next"))
+        links = materialize(links.join(further, ["field", "next"], "left_semi").select("field", "alias", "next"), "synonym-links")
+        before, left = left, links.count()
+        if left == before:
+            circle = links.orderBy("field", "alias").first()
+            raise ValueError(f"circular synonyms of {circle['field']}: {circle['alias']} -> {circle['next']} -> ...")
 
 
 def load_ruleset(
@@ -122,8 +140,9 @@ def load_ruleset(
     """Build a RuleSet from the rule tables.
 
     ``domains(field, value)``, ``field_tiers(field, tier, position)`` and
-    optionally ``synonyms(field, alias, canonical)``. Repeated rows are
-    tolerated; for one (field, alias) the first canonical in sort order wins.
+    optionally ``synonyms(field, alias, canonical)``, which is only read where
+    cleaning needs it. Repeated rows are tolerated; for one (field, alias) the
+    first canonical in sort order wins.
     """
     dom_rows = _bounded_rows(
         domains.select("field", "value").where("field IS NOT NULL AND value IS NOT NULL").distinct(),
@@ -144,25 +163,10 @@ def load_ruleset(
         seen.setdefault(r["field"], CheckedField(r["field"], r["tier"], r["position"]))
     fields = tuple(seen.values())
 
-    syn: dict[str, dict[str, str]] = {}
-    if synonyms is not None:
-        syn_rows = _bounded_rows(
-            synonyms.select("field", "alias", "canonical")
-            .where("field IS NOT NULL AND alias IS NOT NULL AND canonical IS NOT NULL")
-            .distinct(),
-            "synonyms",
-            max_rows,
-        )
-        for r in sorted(syn_rows, key=lambda r: (r["field"], r["alias"], r["canonical"])):
-            syn.setdefault(r["field"], {}).setdefault(r["alias"], r["canonical"])
-
-    for field, canonical_of in syn.items():
-        check_synonyms(field, canonical_of)
-
     return RuleSet(
         fields=fields,
         domains={k: tuple(sorted(v)) for k, v in dom.items()},
-        synonyms=syn,
+        synonyms={} if synonyms is None else synonyms,
         as_of=as_of,
         **options,
     )

@@ -53,10 +53,20 @@ def _records(df):
     return [r.asDict() for r in df.collect()]
 
 
+def py_synonyms(rules):
+    """field -> alias -> canonical of a rule set whose synonyms are a table."""
+    if not hasattr(rules, "_tests_synonyms"):
+        maps = {}
+        for r in sorted(rules.synonyms.collect()):
+            maps.setdefault(r["field"], {}).setdefault(r["alias"], r["canonical"])
+        object.__setattr__(rules, "_tests_synonyms", maps)
+    return rules._tests_synonyms
+
+
 def py_standardize(rules, field, v):
     k = (py_strip(v) or "").lower() if v is not None else ""
-    if k in rules.synonyms.get(field, {}):
-        return rules.synonyms[field][k]
+    if k in py_synonyms(rules).get(field, {}):
+        return py_synonyms(rules)[field][k]
     return py_title(k) if k else None
 
 
@@ -164,7 +174,7 @@ def test_unmapped_values_match_plain_python(spark, folder):
             if r[f] is None:
                 continue
             k = py_strip(r[f]).lower()
-            if k and k not in rules.synonyms.get(f, {}):
+            if k and k not in py_synonyms(rules).get(f, {}):
                 counts[(f, k)] = counts.get((f, k), 0) + 1
     got = {(r["field"], r["value_key"]): r for r in remediate.unmapped_category_values(deals, rules).collect()}
     assert {k: v["records"] for k, v in got.items()} == counts

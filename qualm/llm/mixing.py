@@ -5,8 +5,7 @@ i-th block at slot floor(i W / w) and must have it placed by slot
 ceil((i + 1) W / w). Taking the released block with the earliest deadline
 keeps every source less than one block from its target share at any point.
 
-The order repeats every W slots, so one period is worked out for each set of
-sources that still have rows, whatever their size. When a source is used up,
+Weights hold exactly, however many blocks there are. When a source is used up,
 the others share its slots by their weights. No row is dropped or repeated.
 
 Rows of a null source form a source of their own. Rows with equal or null ids
@@ -16,53 +15,47 @@ are placed one after another in no promised order.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ranks import numbered
 
-#: Rows in a block, and slots that weights are rounded to.
+#: Rows in a block, and blocks that are scheduled at most: beyond these, blocks hold more rows.
 BLOCK_ROWS = 32
-SLOTS = 1000
+MOST_BLOCKS = 1 << 18
 
 
-def period(weights: list[int]) -> list[list[int]]:
-    """The slots of each source in one period of ``sum(weights)`` slots."""
-    total, slots = sum(weights), [[] for _ in weights]
-    waiting, ready = [(0, i) for i in range(len(weights))], []
-    for slot in range(total):
-        while waiting and waiting[0][0] <= slot:
-            _, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * total // weights[i]), i))
-        _, i = heapq.heappop(ready)
-        slots[i].append(slot)
-        if len(slots[i]) < weights[i]:
-            heapq.heappush(waiting, (len(slots[i]) * total // weights[i], i))
-    return slots
-
-
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], slots: int = SLOTS) -> list[tuple]:
-    """Where blocks go: (source, first block, end block, first slot, slots in a period, slots of the source in it)."""
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> list[tuple]:
+    """Where blocks go: (source, first block, end block, their slots), for each stretch with the same sources left."""
     left = {s: n for s, n in blocks.items() if n}
-    done, start, rows = dict.fromkeys(left, 0), 0, []
-    total = sum(weights[s] for s in left)
-    share = {s: max(1, round(slots * weights[s] / total)) for s in left}
+    done, slot, rows = dict.fromkeys(left, 0), 0, []
+    exact = {s: Fraction(weights[s]) for s in left}
+    finest = math.lcm(*(w.denominator for w in exact.values())) if left else 1
+    share = {s: int(w * finest) for s, w in exact.items()}
     while left:
-        names = list(left)
-        own = dict(zip(names, period([share[s] for s in names])))
-        size = sum(share[s] for s in names)
-        last = {s: (left[s] - 1) // share[s] * size + own[s][(left[s] - 1) % share[s]] for s in names}
-        length = min(last.values()) + 1  # until the first source is used up
-        for s in names:
-            used = length // size * share[s] + sum(p < length % size for p in own[s])
-            if used:
-                rows.append((s, done[s], done[s] + used, start, size, own[s]))
-            done[s] += used
-            left[s] -= used
+        names, start = list(left), slot
+        total, own = sum(share[s] for s in names), [[] for _ in names]
+        waiting, ready = [(0, i) for i in range(len(names))], []
+        while True:
+            while waiting and waiting[0][0] <= slot - start:
+                _, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(len(own[i]) + 1) * total // share[names[i]]), i))
+            _, i = heapq.heappop(ready)
+            own[i].append(slot)
+            slot += 1
+            if len(own[i]) == left[names[i]]:
+                break
+            heapq.heappush(waiting, (len(own[i]) * total // share[names[i]], i))
+        for s, slots in zip(names, own):
+            if slots:
+                rows.append((s, done[s], done[s] + len(slots), slots))
+            done[s] += len(slots)
+            left[s] -= len(slots)
         left = {s: n for s, n in left.items() if n}
-        start += length
     return rows
 
 
@@ -71,19 +64,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     ``weights`` gives each source's share; by default it is the square root of
     its number of rows, which lifts small sources. Positions are unique and
-    ascending, with gaps after blocks that are not full.
+    ascending, with gaps after blocks that are not full. Columns that ``docs``
+    has under these two names are replaced.
     """
+    docs = docs.drop("block", "position")
     counts = {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     weights = weights or {s: n**0.5 for s, n in counts.items()}
+    block_rows = max(block_rows, -(-sum(counts.values()) // MOST_BLOCKS))
     rows = schedule({s: -(-n // block_rows) for s, n in counts.items()}, weights)
-    plan = docs.sparkSession.createDataFrame(
-        rows, "_source string, _first long, _end long, _start long, _size long, _slots array<long>"
-    )
+    plan = docs.sparkSession.createDataFrame(rows, "_source string, _first long, _end long, _slots array<long>")
     placed = numbered(docs.select(F.struct(*docs.columns).alias("doc"), "source", "doc_id"), "source", ["doc_id"], "_number")
     block = F.floor(F.col("_number") / block_rows)
-    since = block - F.col("_first")
-    uses = F.size("_slots")
-    slot = F.col("_start") + F.floor(since / uses) * F.col("_size") + F.element_at("_slots", (since % uses + 1).cast("int"))
+    slot = F.get("_slots", (block - F.col("_first")).cast("int"))
     return placed.join(
         F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")) & (block >= F.col("_first")) & (block < F.col("_end"))
     ).select("doc.*", block.alias("block"), (slot * block_rows + F.col("_number") % block_rows).alias("position"))

@@ -190,19 +190,32 @@ def test_fill_is_the_best_sum():
         assert sum(n * k for n, k in used.items()) == max(s for s in sums if s <= 60)
 
 
-def test_mixture_stays_within_one_block():
-    for weights in ([5, 3, 2], [1, 1, 1], [97, 2, 1]):
-        slots, total = mixing.period(weights), sum(weights)
-        assert sorted(s for own in slots for s in own) == list(range(total))
-        for own, w in zip(slots, weights):
-            for t in range(total + 1):
-                assert abs(sum(s < t for s in own) - t * w / total) < 1
+@pytest.mark.parametrize("weights", [[5, 3, 2], [1, 1, 1], [0.5137, 0.3859, 0.1, 0.0004], [n**0.5 for n in (70_001, 9_000, 333, 12)]])
+def test_mixture_stays_within_one_block(weights):
+    """Every source keeps to its exact share over 100,000 blocks, and to a new one when another is used up."""
+    rows = mixing.schedule({str(i): 100_000 for i in range(len(weights))}, {str(i): w for i, w in enumerate(weights)})
+    placed = np.concatenate([slots for *_, slots in rows])
+    assert (np.sort(placed) == np.arange(100_000 * len(weights))).all()
+    stretches = [{}]
+    for source, first, end, slots in rows:
+        assert end - first == len(slots)
+        if source in stretches[-1]:
+            stretches.append({})
+        stretches[-1][source] = np.array(slots)
+    for parts in stretches:
+        begin, end = min(p[0] for p in parts.values()), max(p[-1] for p in parts.values()) + 1
+        total, time = sum(weights[int(s)] for s in parts), np.arange(1, end - begin + 1)
+        for source, slots in parts.items():
+            had = np.cumsum(np.bincount(slots - begin, minlength=end - begin))
+            assert np.abs(had - time * (weights[int(source)] / total)).max() < 1 + 1e-9
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i, "a" if i % 3 else None) for i in range(500)] + [(i, "b") for i in range(500, 540)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), block_rows=4).collect()
     assert sorted(r.doc_id for r in got) == [r[0] for r in rows] and len({r.position for r in got}) == len(got)
+    own = spark.createDataFrame([(1, "a", "x", "y", "t")], "doc_id long, source string, position string, block string, text string")
+    assert corpus_pipeline.mixed(spark, own, "").collect() == [(1, "a", "y", "t", 0)]
 
 
 def test_fingerprints_of_edited_texts(spark):

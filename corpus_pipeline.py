@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qualm.llm import jaccard, lines, mixing, packing, toxicity
 from qualm.llm.labelled import labelled_sample
@@ -35,7 +36,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Orders documents so that every stretch holds the sources in their target shares; ``position`` is the place in that order."""
-    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns, "position")
+    own = docs.withColumnRenamed("block", "_own_block")
+    placed = mixing.mix_sources(own).orderBy("position")
+    return placed.select(*[F.col("_own_block" if c == "block" else c).alias(c) for c in docs.columns if c != "position"], "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

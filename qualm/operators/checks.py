@@ -15,32 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import (
-    after,
-    email_well_formed,
-    exists,
-    iso_date,
-    nan_to_null,
-    norm_key,
-    pct,
-    pct_guarded,
-    r1,
-    strip,
-)
+from ..functions import exists, norm_key, pct, pct_guarded, r1, strip
 from ..ruleset import RuleSet
 
-# Accuracy rules in report order.
-RULE_NAMES = (
-    "email_format",
-    "date_sequence_sourced_reviewed",
-    "no_future_dates",
-    "ebitda_vs_revenue",
-    "revenue_range",
-)
-# The email rule divides by max(checked, 1); the others leave an empty rule null.
-GUARDED_RULES = frozenset({"email_format"})
-
-
 def _is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
@@ -76,39 +53,17 @@ def in_domain(rules: RuleSet, name: str, trim: bool = True) -> Column:
     return c.isin(list(rules.domains.get(name, ())))
 
 
-def _money(name: str) -> Column:
-    return nan_to_null(F.col(name))
-
-
 def rule_checks(df: DataFrame, rules: RuleSet) -> dict[str, tuple[Column, Column]]:
-    """Accuracy rules as (checked, valid) boolean pairs, never null.
+    """The rule set's accuracy rules that fit the table, as (checked, valid) boolean pairs, never null."""
+    found = {rule.name: rule.check(df, rules) for rule in rules.accuracy_rules}
+    return {name: pair for name, pair in found.items() if pair is not None}
 
-    email_format checks non-null, non-empty emails (not stripped). The other
-    rules check every row and fail only on present, contradicting inputs.
-    """
-    cols = set(df.columns)
-    out: dict[str, tuple[Column, Column]] = {}
-    em = rules.email_col
-    if em in cols:
-        checked = F.col(em).isNotNull() & (F.col(em) != "")
-        out["email_format"] = (checked, checked & F.coalesce(email_well_formed(em), F.lit(False)))
-    if rules.date_sourced_col in cols and rules.date_reviewed_col in cols:
-        fail = iso_date(rules.date_reviewed_col) < iso_date(rules.date_sourced_col)
-        out["date_sequence_sourced_reviewed"] = (F.lit(True), ~F.coalesce(fail, F.lit(False)))
-    dates = [c for c in rules.date_cols if c in cols]
-    if dates:
-        latest = F.greatest(*[iso_date(c) for c in dates]) if len(dates) > 1 else iso_date(dates[0])
-        fail = after(latest, rules.as_of)
-        out["no_future_dates"] = (F.lit(True), ~F.coalesce(fail, F.lit(False)))
-    rv, eb = rules.revenue_col, rules.ebitda_col
-    if rv in cols and eb in cols:
-        fail = F.abs(_money(eb)) > _money(rv)
-        out["ebitda_vs_revenue"] = (F.lit(True), ~F.coalesce(fail, F.lit(False)))
-    if rv in cols:
-        r = _money(rv)
-        fail = (r < F.lit(rules.revenue_min)) | (r > F.lit(rules.revenue_max))
-        out["revenue_range"] = (F.lit(True), ~F.coalesce(fail, F.lit(False)))
-    return out
+
+def prepared(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """``df`` with the columns that rules take from other tables."""
+    for rule in rules.accuracy_rules:
+        df = rule.prepare(df) if rule.prepare else df
+    return df
 
 
 def company_key(rules: RuleSet) -> Column:
@@ -132,18 +87,20 @@ def quality_counts(df: DataFrame, rules: RuleSet, by: Sequence[Column | str] = (
     for rule, (checked, valid) in rule_checks(df, rules).items():
         aggs.append(F.count_if(checked).alias(f"chk_{rule}"))
         aggs.append(F.count_if(valid).alias(f"ok_{rule}"))
+    df = prepared(df, rules)
     grouped = df.groupBy(*by) if by else df.groupBy()
     return grouped.agg(*aggs)
 
 
 def uniqueness_counts(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
-    """Rows and rows in repeated (company, date_sourced) keys, per group.
+    """Rows and rows in repeated keys, per group: (company, date_sourced), or the rule set's ``unique_by``.
 
     The key-level count is a hash aggregate with map-side combining, so a key
     holding a large share of the rows is reduced before the shuffle.
     """
-    keyed = df.select(*by, company_key(rules).alias("_company"), F.col(rules.date_sourced_col).alias("_date"))
-    per_key = keyed.groupBy(*by, "_company", "_date").agg(F.count(F.lit(1)).alias("_n"))
+    key = [F.col(c) for c in rules.unique_by] or [company_key(rules), F.col(rules.date_sourced_col)]
+    keyed = df.select(*by, F.struct(*key).alias("_key"))
+    per_key = keyed.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("_n"))
     grouped = per_key.groupBy(*by) if by else per_key.groupBy()
     return grouped.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("u_total"),
@@ -170,7 +127,7 @@ def _mean_in_order(cols: list[Column]) -> Column:
 
 def field_pcts(counts: DataFrame, rules: RuleSet, columns: list[str]) -> dict[str, list[tuple[str, Column]]]:
     """Per-field and per-rule percentage expressions over a quality_counts frame."""
-    rule_names = [r for r in RULE_NAMES if f"chk_{r}" in counts.columns]
+    tested = [r for r in rules.accuracy_rules if f"chk_{r.name}" in counts.columns]
     return {
         "completeness": [
             (f.name, pct(F.col(f"pop_{f.name}"), F.col("total"))) for f in rules.checked_fields(columns)
@@ -180,12 +137,10 @@ def field_pcts(counts: DataFrame, rules: RuleSet, columns: list[str]) -> dict[st
         ],
         "accuracy": [
             (
-                r,
-                pct_guarded(F.col(f"ok_{r}"), F.col(f"chk_{r}"))
-                if r in GUARDED_RULES
-                else pct(F.col(f"ok_{r}"), F.col(f"chk_{r}")),
+                r.name,
+                (pct_guarded if r.guarded else pct)(F.col(f"ok_{r.name}"), F.col(f"chk_{r.name}")),
             )
-            for r in rule_names
+            for r in tested
         ],
     }
 

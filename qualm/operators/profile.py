@@ -21,10 +21,9 @@ from ..functions import nan_to_null, norm_key, pct, pct_guarded, round_half_up1,
 from ..ruleset import RuleSet
 from .joins import HOT_KEY_ROWS, hot_key_join
 from .checks import (
-    GUARDED_RULES,
-    RULE_NAMES,
     company_key,
     in_domain,
+    prepared,
     quality_counts,
     rule_checks,
     uniqueness_counts,
@@ -173,18 +172,18 @@ def nonstandard_values(df: DataFrame, rules: RuleSet) -> DataFrame:
 def accuracy_by_rule(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
     """Per accuracy rule (and group): rows checked, valid, invalid and the accuracy percentage."""
     checks = rule_checks(df, rules)
-    names = [r for r in RULE_NAMES if r in checks]
+    tested = [r for r in rules.accuracy_rules if r.name in checks]
     counts = quality_counts(df, replace(rules, fields=(), domains={}), by)
     rows = _inline(
         counts,
         [
             F.struct(
-                F.lit(r).alias("rule"),
-                F.col(f"chk_{r}").alias("checked"),
-                F.col(f"ok_{r}").alias("valid"),
-                F.lit(r in GUARDED_RULES).alias("_guarded"),
+                F.lit(r.name).alias("rule"),
+                F.col(f"chk_{r.name}").alias("checked"),
+                F.col(f"ok_{r.name}").alias("valid"),
+                F.lit(r.guarded).alias("_guarded"),
             )
-            for r in names
+            for r in tested
         ],
         keep=list(by),
     )
@@ -204,12 +203,12 @@ def rule_flags(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Per row: pass/fail of each accuracy rule (email null when there is nothing to check)."""
     checks = rule_checks(df, rules)
     cols = []
-    for r in RULE_NAMES:
-        if r not in checks:
+    for r in rules.accuracy_rules:
+        if r.name not in checks:
             continue
-        checked, valid = checks[r]
-        cols.append((F.when(checked, valid) if r in GUARDED_RULES else valid).alias(r))
-    return df.select(rules.order_by, *cols)
+        checked, valid = checks[r.name]
+        cols.append((F.when(checked, valid) if r.guarded else valid).alias(r.name))
+    return prepared(df, rules).select(rules.order_by, *cols)
 
 
 def uniqueness_profile(df: DataFrame, rules: RuleSet) -> DataFrame:

@@ -10,7 +10,8 @@ rows ships only one row per task through the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from ..functions import (
     title_case,
 )
 from ..ruleset import RuleSet
+from .joins import HOT_KEY_ROWS, hot_key_join
 
 DATE_FLAG_SEQUENCE = "INVALID_SEQUENCE"
 DATE_FLAG_FUTURE = "FUTURE_DATE"
@@ -112,17 +114,20 @@ def flag_duplicates(df: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def deduplicate(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Keep the whole first row (lowest row_id) of each key; nothing is merged."""
+def deduplicate(df: DataFrame, rules: RuleSet, per_key: Sequence[Column] = ()) -> DataFrame:
+    """Keep the whole first row (lowest row_id) of each key; nothing is merged.
+
+    ``per_key`` are aggregates over all rows of a key, added to the kept row.
+    """
     order = rules.order_by
     company, date = duplicate_key(rules)
     cols = df.columns
     kept = (
         df.select(company.alias("_k1"), date.alias("_k2"), F.struct(*cols).alias("_row"), F.col(order).alias("_o"))
         .groupBy("_k1", "_k2")
-        .agg(F.min_by("_row", "_o").alias("_row"))
+        .agg(F.min_by("_row", "_o").alias("_row"), *per_key)
     )
-    return kept.select("_row.*")
+    return kept.drop("_k1", "_k2").select("_row.*", *kept.columns[3:])
 
 
 def coerce_dates(df: DataFrame, rules: RuleSet) -> DataFrame:
@@ -196,7 +201,7 @@ def _finish(deduped: DataFrame, rules: RuleSet) -> DataFrame:
     """Steps after de-duplication: coerce dates, null NaN money, add the two flags."""
     out = coerce_dates(deduped, rules)
     out = out.withColumns({c: nan_to_null(c) for c in money_columns(out)})
-    return out.withColumns({"date_flag": date_flag(rules), "financial_flag": financial_flag(rules)})
+    return out.withColumns({"date_flag": date_flag(rules, rules.future_dates_first), "financial_flag": financial_flag(rules)})
 
 
 def remediate(df: DataFrame, rules: RuleSet) -> Remediation:
@@ -328,11 +333,23 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
     yet coerced, date text, as in :func:`remediate`.
     """
     cols = df.columns
+    pre_dedup, final = _cleaned_values(df, rules)
+    diff = None
+    for c in cols:
+        term = _changed(F.col(c), final[c]).cast("long")
+        diff = term if diff is None else diff + term
+    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
+    staged = looked_up.select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
+    return _finish(deduplicate(staged, rules), rules)
+
+
+def _cleaned_values(df: DataFrame, rules: RuleSet) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Each column as de-duplication sees it, and as cleaning leaves it, after :func:`with_canonical`."""
     texts = set(text_columns(df))
     money = set(money_columns(df))
     pre_dedup = {}
     final = {}
-    for c in cols:
+    for c in df.columns:
         e = F.col(c)
         if c in texts:
             e = blank_to_null(e)
@@ -345,13 +362,52 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
         if c in money:
             f = nan_to_null(f)
         final[c] = f
-    diff = None
-    for c in cols:
-        term = _changed(F.col(c), final[c]).cast("long")
-        diff = term if diff is None else diff + term
-    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
-    staged = looked_up.select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
-    return _finish(deduplicate(staged, rules), rules)
+    return pre_dedup, final
+
+
+def change_history(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """What cleaning does to a table, cell by cell: row_id, action, field, old_value, new_value, kept_row_id.
+
+    A ``changed`` row for each text cell of a kept record whose value differs
+    in any character, null and '' included; a ``dropped`` row for each removed
+    record, with the one kept in its place. Applied to the table, the history
+    gives the cleaned rows.
+    """
+    order, texts = rules.order_by, text_columns(df)
+    pre_dedup, final = _cleaned_values(df, rules)
+    cells = F.filter(
+        F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("old_value"), final[c].alias("new_value")) for c in texts]),
+        lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]),
+    )
+    company, date = (pre_dedup[c] for c in (rules.company_col, rules.date_sourced_col))
+    keyed = df.select(F.col(order).alias("row_id"), norm_key(company).alias("_company"), date.alias("_date"))
+    per_key = keyed.groupBy("_company", "_date").agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("n"))
+    repeated = per_key.where("n > 1").select("_company", "_date", "kept_row_id")
+    dropped = hot_key_join(keyed, repeated, ["_company", "_date"], null_safe=["_date"], hot_rows=hot_rows, big_key_counts=per_key.drop("kept_row_id"))
+    dropped = dropped.where("row_id <> kept_row_id").select("row_id", "kept_row_id")
+
+    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in df.columns])
+    rewritten = looked_up.select(F.col(order).alias("row_id"), cells.alias("cells")).where(F.size("cells") > 0)
+    changed = rewritten.join(dropped, "row_id", "left_anti").select("row_id", F.lit("changed").alias("action"), F.inline("cells"))
+    none = F.lit(None).cast("string")
+    return changed.withColumn("kept_row_id", F.lit(None).cast("long")).unionByName(dropped.select(
+        "row_id", F.lit("dropped").alias("action"), none.alias("field"), none.alias("old_value"), none.alias("new_value"), "kept_row_id"))
+
+
+def consolidate(tables: Sequence[DataFrame], rules: RuleSet, order: Sequence[str]) -> DataFrame:
+    """Clean records of several systems as one table, one survivor for each key.
+
+    Every table holds ``source_system`` and the columns in ``order``. Of the
+    records with one key the survivor comes from the earliest table, then is
+    the first by ``order``. ``records`` counts those with its key, itself
+    included, and ``in_both`` tells whether more than one table holds it.
+    """
+    ranked = [t.withColumn("_order", F.struct(F.lit(i).alias("table"), *order)) for i, t in enumerate(tables)]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
+    rules = replace(rules, order_by="_order")
+    staged, _, _ = _staged(together, rules)
+    per_key = [F.count(F.lit(1)).alias("records"), (F.min("_o.table") < F.max("_o.table")).alias("in_both")]
+    return _finish(deduplicate(staged.select(*together.columns), rules, per_key), rules).drop("_order")
 
 
 def _spellings(df: DataFrame, names: Sequence[str], value: Callable[[str], Column], label: str) -> DataFrame:

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..operators import compare, score
+from ..operators import compare, remediate, score
 from ..operators.remediate import (
     change_log_from_counts,
     counted_columns,
@@ -25,7 +26,8 @@ from ..operators.remediate import (
     text_columns,
 )
 from ..ruleset import RuleSet, check_synonyms
-from ..sources.csv_export import parse_export_lines
+from ..sources.csv_export import EXPORT_COLUMNS, parse_export_lines
+from ..sources.csv_files import read_csv_table
 from ..sources.io import join_path, write_csv, write_json, write_parquet
 from .report import profile_document, read_report, report_completeness, report_consistency, report_scorecard
 
@@ -53,6 +55,38 @@ def profile_deals(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir
     return report_scorecard(read_report(spark, out.path("profile_report")))
 
 
+def profile_csv(spark: SparkSession, path: str, schema: T.StructType, rules: RuleSet, out_dir: str) -> DataFrame:
+    """Profile headered CSV files: the report and scored rows of :func:`profile_deals`; returns the scored rows.
+
+    Quoted fields may hold line breaks, so a file is parsed by one task; large
+    exports should come as many files. The typed rows are kept as Parquet, and
+    all later steps read these.
+    """
+    out = Outputs(out_dir)
+    write_parquet(read_csv_table(spark, path, schema, multi_line=True), out.path("rows"))
+    profile_deals(spark, spark.read.parquet(out.path("rows")), rules, out_dir)
+    return spark.read.parquet(out.path("scored_rows"))
+
+
+def change_history(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
+    """Write what cleaning changes and drops, cell by cell, as a table; return it."""
+    path = join_path(out_dir, "change_history")
+    write_parquet(remediate.change_history(deals, rules), path)
+    return spark.read.parquet(path)
+
+
+def consolidate_crms(spark: SparkSession, deals: DataFrame, lines: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
+    """Merge deals and the second CRM's export into one clean table; export lines that are no records are quarantined."""
+    out = Outputs(out_dir)
+    export = ingest_crm_export(spark, lines, out.path("export"))
+    own = deals.select(F.lit("deals").alias("source_system"), F.lit(None).cast("long").alias("export_id"),
+                       F.col(rules.order_by).alias("record_no"), *EXPORT_COLUMNS)
+    other = export.select(F.lit("export").alias("source_system"), "export_id", F.col("line_no").alias("record_no"), *EXPORT_COLUMNS)
+    merged = remediate.consolidate([own, other], rules, ["export_id", "record_no"])
+    write_parquet(merged.select(*own.columns, "date_flag", "financial_flag", "records", "in_both"), out.path("merged"))
+    return spark.read.parquet(out.path("merged"))
+
+
 def remediate_deals(spark: SparkSession, deals: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
     """Clean raw rows: write cleaned rows (Parquet + headered CSV with ISO dates) and the log (JSON).
 
@@ -183,8 +217,11 @@ def score_phases(raw_scores: DataFrame, cleaned_scores: DataFrame) -> DataFrame:
 
 __all__ = [
     "audit_deals",
+    "change_history",
+    "consolidate_crms",
     "dashboard_tables",
     "ingest_crm_export",
+    "profile_csv",
     "profile_deals",
     "quality_dashboard_tables",
     "remediate_deals",

@@ -9,12 +9,14 @@ the audit date defaults to 2026-04-09.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import iso_date, norm_key, pct, strip
-from ..operators import compare, inject, profile, remediate, score, validate
-from ..ruleset import DEFAULT_AS_OF, RuleSet
+from ..operators import compare, inject, profile, remediate, rules as accuracy, score, similar, validate
+from ..ruleset import DEFAULT_AS_OF, CheckedField, RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..session import tune_session
 from ..sources.io import materialize, new_run_dir, write_json
@@ -22,8 +24,7 @@ from ..sources.tables import read_deals, read_ruleset, read_table
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
 from ..streaming.monitor import read_monitor_results, start_quality_monitor
 from . import jobs
-from .report import profile_document
-from .report import profile_report as long_profile_report
+from .report import profile_document, profile_table, read_report, report_rows
 
 
 # Queries that only need column names and limits, not the rule tables.
@@ -352,14 +353,39 @@ def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+#: Values that orders may hold in their categorical columns.
+ORDER_DOMAINS = {
+    "o_orderstatus": ("F", "O", "P"),
+    "o_orderpriority": ("1-URGENT", "2-HIGH", "3-MEDIUM", "4-NOT SPECIFIED", "5-LOW"),
+}
+
+
+def profile_orders(spark: SparkSession, data_dir: str, as_of: str = "2001-06-30") -> DataFrame:
+    """Every quality figure of orders under rules of their own, one of which looks customers up."""
+    orders, customers = _table(spark, data_dir, "orders"), _table(spark, data_dir, "customer")
+    rules = RuleSet(
+        fields=tuple(CheckedField(c, "critical", i) for i, c in enumerate(orders.columns, 1)),
+        domains=ORDER_DOMAINS,
+        as_of=as_of,
+        accuracy_rules=(
+            accuracy.not_after_audit("order_not_future", "o_orderdate"),
+            accuracy.within("price_range", "o_totalprice", 1_000, 450_000),
+            accuracy.listed_in("customer_known", "o_custkey", customers, "c_custkey"),
+        ),
+        unique_by=("o_custkey", "o_orderdate"),
+    )
+    return profile_table(orders, rules)
+
+
 # --- report, jobs and comparison tables ------------------------------------
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the raw-deals profile as (section, item, metric, value); also writes the nested JSON report."""
     deals, rules = _deals_and_rules(spark, data_dir)
-    write_json(profile_document(deals, rules), f"{new_run_dir(spark, 'profile_report')}/report", single_document=True)
-    return long_profile_report(deals, rules)
+    path = f"{new_run_dir(spark, 'profile_report')}/report"
+    write_json(profile_document(deals, rules), path, single_document=True)
+    return report_rows(read_report(spark, path))
 
 
 def profile_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,6 +473,17 @@ def remediate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.remediate_until_stable(spark, deals, rules, new_run_dir(spark, "remediate_until_stable"))
 
 
+def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that cleaning changes and every record it drops, with the one kept."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return jobs.change_history(spark, deals, rules, new_run_dir(spark, "change_history"))
+
+
+def near_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names one typing slip apart, with the deals under each."""
+    return similar.near_duplicate_names(_table(spark, data_dir, "deals"), "company_name")
+
+
 # --- CSV export ingest ------------------------------------------------------
 
 
@@ -457,6 +494,13 @@ def ingest_crm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidate_crms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals of both CRM instances, cleaned together, one record for each company and sourcing date."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    rules = replace(rules, future_dates_first=True)
+    return jobs.consolidate_crms(spark, deals, _table(spark, data_dir, "crm_export_lines"), rules, new_run_dir(spark, "consolidate_crms"))
+
+
 def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export data lines that cannot become rows, with the reason."""
     return parse_export_lines(_table(spark, data_dir, "crm_export_lines")).rejects

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import norm_key
+from .operators.rules import DEAL_RULES, AccuracyRule
 from .sources.io import materialize
 
 # Lists of checked fields or allowed values larger than this are refused: they
@@ -67,6 +68,12 @@ class RuleSet:
     )
     # Fields whose out-of-list values the frequency check lists.
     nonstandard_fields: tuple[str, ...] = ("industry", "deal_stage", "deal_type", "source")
+    # Checks behind the accuracy score, in report order.
+    accuracy_rules: tuple[AccuracyRule, ...] = DEAL_RULES
+    # Columns that together name a record, as stored (null equals null); empty: normalised company and sourcing date.
+    unique_by: tuple[str, ...] = ()
+    # Whether cleaning flags a future date before a review that precedes sourcing.
+    future_dates_first: bool = False
     revenue_min: float = 1_000_000.0
     revenue_max: float = 200_000_000.0
     email_col: str = "contact_email"
@@ -82,6 +89,18 @@ class RuleSet:
     def with_as_of(self, as_of: str | _dt.date) -> RuleSet:
         return replace(self, as_of=str(as_of))
 
+    def with_rules(self, *added: AccuracyRule) -> RuleSet:
+        """The same rule set with further accuracy rules; one with a known name takes that rule's place."""
+        new = {rule.name: rule for rule in added}
+        kept = tuple(new.pop(rule.name, rule) for rule in self.accuracy_rules)
+        return replace(self, accuracy_rules=kept + tuple(new.values()))
+
+    def without_rules(self, *names: str) -> RuleSet:
+        """The same rule set without the named accuracy rules."""
+        if unknown := set(names) - {rule.name for rule in self.accuracy_rules}:
+            raise ValueError(f"no such rules: {', '.join(sorted(unknown))}")
+        return replace(self, accuracy_rules=tuple(rule for rule in self.accuracy_rules if rule.name not in names))
+
     def synonym_table(self, spark: SparkSession) -> DataFrame:
         """(field, alias, canonical), one row for each field and alias: the first canonical in sort order."""
         rows = self.synonyms

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import nan_to_null
 from .csv_export import MISSING_TOKENS
 
 
@@ -24,11 +25,12 @@ def read_csv_table(
     na_values: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read headered CSV files into ``schema``; ``na_values`` (exact text) read as null.
+    """Read headered CSV files into ``schema``; ``na_values`` (exact text) and NaN read as null.
 
-    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+    Columns are found by their names in the header, in any order, and those
+    that the files lack are left out. ``multi_line`` allows line breaks inside
+    quotes; each file is then read by one task.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
@@ -37,16 +39,20 @@ def read_csv_table(
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .schema(text_schema)
+        .option("lineSep", "\n")
         .csv(path)
     )
     tokens = list(na_values)
     out = []
     for f in schema.fields:
+        if f.name not in raw.columns:
+            continue
         c = F.col(f.name)
         if tokens:
             c = F.when(~c.isin(tokens), c)
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = nan_to_null(c)
         out.append(c.alias(f.name))
     return raw.select(*out)

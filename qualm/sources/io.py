@@ -45,14 +45,15 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV, values written as held (edge spaces kept, no quoting changes)."""
+def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Headered CSV, values written as held (edge spaces kept). ``quote_all`` also protects lone carriage returns."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("quoteAll", quote_all)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..ruleset import DEFAULT_AS_OF, RuleSet, load_ruleset
 
@@ -42,6 +43,13 @@ DEAL_COLUMNS = (
 )
 
 
+#: Types of the deals columns, for files that don't carry them.
+DEAL_SCHEMA = T.StructType([
+    T.StructField(c, T.LongType() if c == "row_id" else T.DoubleType() if c.endswith("_usd") else T.TimestampNTZType() if c == "loaded_at" else T.StringType())
+    for c in DEAL_COLUMNS
+])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

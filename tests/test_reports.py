@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from qualm.operators import compare, profile, score
 from qualm.plans import jobs
-from qualm.plans.report import profile_document, profile_report, read_report
+from qualm.plans.report import profile_document, read_report, report_rows
 from qualm.sources.tables import read_deals, read_ruleset
 
 
 def test_long_report_matches_queries(spark, data_root):
     folder = f"{data_root}/sf0.01"
     deals, rules = read_deals(spark, folder), read_ruleset(spark, folder)
-    rep = {(r["section"], r["item"], r["metric"]): r["value"] for r in profile_report(deals, rules).collect()}
+    rep = {(r["section"], r["item"], r["metric"]): r["value"] for r in report_rows(profile_document(deals, rules)).collect()}
     card = score.scorecard(deals, rules).first().asDict()
     for k, v in card.items():
         assert rep[("scorecard", "table", k)] == v

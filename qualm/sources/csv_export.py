@@ -1,8 +1,8 @@
 """Ingest of raw CSV export lines into typed deal rows, with a quarantine.
 
 Input is one row per physical line: ``(export_id, line_no, line)``. Every
-step is a per-line expression, so the ingest is a single map-only stage that
-scales with the number of lines; no file is ever read whole by one task.
+step is a per-line expression, but for a join with each file's header; no file
+is ever read whole by one task.
 
 Splitting: a field is a run of characters that are neither commas nor
 double quotes, or quoted segments (which may hold commas); fields are

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from conftest import rows_of
 from qualm.functions import norm_key
 from qualm.operators.score import grouped_scorecard
 from qualm.sources.tables import read_ruleset
-from qualm.streaming.dedup import read_dedup_table, start_dedup_stream
+from qualm.streaming.dedup import compact_dedup_table, read_dedup_table, start_dedup_stream
 from qualm.streaming.monitor import RESULT_COLUMNS, read_monitor_results, start_quality_monitor
 
 
@@ -51,7 +53,7 @@ def test_dedup_stream_keeps_lowest_row_per_key(spark, data_root):
     rules = read_ruleset(spark, os.path.join(data_root, "sf0.001"))
     src, first, second = _two_arrivals(data_root)
     work = tempfile.mkdtemp(prefix="qualm-dedup-")
-    _run_twice(spark, lambda s, w: start_dedup_stream(spark, s, rules, w, buckets=8), src, first, second, work)
+    _run_twice(spark, lambda s, w: start_dedup_stream(spark, s, rules, w), src, first, second, work)
     kept = read_dedup_table(spark, work)
     deals = spark.read.parquet(src)
     best = (
@@ -59,12 +61,28 @@ def test_dedup_stream_keeps_lowest_row_per_key(spark, data_root):
         .agg(F.min("row_id").alias("row_id"))
         .select("row_id")
     )
-    expected = deals.join(best, "row_id", "left_semi")
-    assert rows_of(kept.collect()) == rows_of(expected.select(*kept.columns).collect())
+    expected = rows_of(deals.join(best, "row_id", "left_semi").select(*kept.columns).collect())
+    assert rows_of(kept.collect()) == expected
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(work, "table").rglob("*.parquet")}
+
+    before = files()
+    pq.write_table(first.slice(0, 3), os.path.join(src, "part-3.parquet"))  # known records: nothing new is kept
+    start_dedup_stream(spark, src, rules, work).awaitTermination()
+    after = files()
+    assert before.items() < after.items()  # a later batch leaves earlier files untouched
+    compact_dedup_table(spark, work)
+    assert files() == after and rows_of(read_dedup_table(spark, work).collect()) == expected
+    lower = dict(first.slice(0, 1).to_pylist()[0], row_id=-5)
+    pq.write_table(pa.Table.from_pylist([lower], first.schema), os.path.join(src, "part-4.parquet"))
+    start_dedup_stream(spark, src, rules, work).awaitTermination()
+    got = read_dedup_table(spark, work)
+    assert got.count() == len(expected) and got.where("row_id = -5").count() == 1
 
 
 def test_replayed_batches_change_nothing(spark, data_root):
-    from qualm.streaming.dedup import upsert_batch
+    from qualm.streaming.dedup import keyed_rows, upsert_batch
     from qualm.streaming.monitor import monitor_batch
 
     folder = os.path.join(data_root, "sf0.001")
@@ -80,13 +98,8 @@ def test_replayed_batches_change_nothing(spark, data_root):
 
     work = tempfile.mkdtemp(prefix="qualm-dedup-replay-")
 
-    def best(df):
-        keyed = df.select(norm_key("company_name").alias("_k1"), F.col("date_sourced").alias("_k2"),
-                          F.struct(*df.columns).alias("_row"), F.col("row_id").alias("_o"))
-        return keyed.groupBy("_k1", "_k2").agg(F.min_by("_row", "_o").alias("_row"))
-
-    upsert_batch(spark, best(first), 0, work, buckets=8)
-    upsert_batch(spark, best(deals), 1, work, buckets=8)
-    upsert_batch(spark, best(deals), 1, work, buckets=8)
+    upsert_batch(keyed_rows(first, rules), 0, work)
+    upsert_batch(keyed_rows(deals, rules), 1, work)
+    upsert_batch(keyed_rows(deals, rules), 1, work)
     kept = read_dedup_table(spark, work)
-    assert kept.count() == best(deals).count()
+    assert kept.count() == keyed_rows(deals, rules).count()

@@ -4,8 +4,8 @@ A line's tokens are its shingles of five words; a shorter line has its whole
 sequence of words as one. Tokens are ordered from rare to frequent, and only
 the first few of each line are indexed (prefix filter): a line with enough
 tokens of its own never becomes a candidate. Candidates that share an indexed
-token are compared if their lengths and the places of the shared tokens allow
-the wanted similarity, and verified exactly. A line goes if any line before
+token are compared if their lengths allow the wanted similarity, and verified
+exactly. A line goes if any line before
 it, in this or an earlier document, is that similar.
 
 Lines end at line feeds. Lines without words stay, as do null and empty texts.

@@ -92,14 +92,18 @@ def quality_counts(df: DataFrame, rules: RuleSet, by: Sequence[Column | str] = (
     return grouped.agg(*aggs)
 
 
+def uniqueness_key(rules: RuleSet) -> Column:
+    """What names a record: (company, date_sourced), or the rule set's ``unique_by``."""
+    return F.struct(*([F.col(c) for c in rules.unique_by] or [company_key(rules), F.col(rules.date_sourced_col)]))
+
+
 def uniqueness_counts(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
-    """Rows and rows in repeated keys, per group: (company, date_sourced), or the rule set's ``unique_by``.
+    """Rows and rows in repeated keys (see :func:`uniqueness_key`), per group.
 
     The key-level count is a hash aggregate with map-side combining, so a key
     holding a large share of the rows is reduced before the shuffle.
     """
-    key = [F.col(c) for c in rules.unique_by] or [company_key(rules), F.col(rules.date_sourced_col)]
-    keyed = df.select(*by, F.struct(*key).alias("_key"))
+    keyed = df.select(*by, uniqueness_key(rules).alias("_key"))
     per_key = keyed.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("_n"))
     grouped = per_key.groupBy(*by) if by else per_key.groupBy()
     return grouped.agg(

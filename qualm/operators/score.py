@@ -137,6 +137,19 @@ def grouped_scorecard(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) ->
     )
 
 
+def scored_counts(counts: DataFrame, rules: RuleSet, columns: list[str]) -> DataFrame:
+    """``counts`` (those of ``quality_counts``, and ``u_dup``) with total_records and the five scorecard values."""
+    dims = dimension_columns(counts, rules, columns)
+    unique = uniqueness_pct(F.col("total"), F.col("u_dup"))
+    return counts.select(
+        "*",
+        F.col("total").alias("total_records"),
+        composite(dims["completeness"], dims["consistency"], dims["accuracy"], unique).alias("composite_score"),
+        *[dims[d].alias(d) for d in ("completeness", "consistency", "accuracy")],
+        unique.alias("uniqueness"),
+    )
+
+
 def scorecard(df: DataFrame, rules: RuleSet) -> DataFrame:
     """One row: composite_score and the four dimension scores."""
     return grouped_scorecard(df, rules).select(

@@ -64,17 +64,18 @@ def start_dedup_stream(spark: SparkSession, source_dir: str, rules: RuleSet, wor
         spark.conf.set(STATE_STORE, before)
 
 
-def _stored(spark: SparkSession, work_dir: str) -> tuple[DataFrame, int]:
-    """Appended and merged rows that still count, and the newest batch among them."""
+def stored_rows(spark: SparkSession, work_dir: str, before: int | None = None) -> DataFrame:
+    """Appended and merged rows that still count, optionally of batches ``before`` one."""
     rows = spark.read.parquet(join_path(work_dir, "table"))
-    newest = rows.agg(F.max("batch_id")).first()[0]
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     merged = read_parquet_if_exists(spark, join_path(work_dir, "merged"))
     whole = [] if merged is None else sorted((r[0] for r in merged.select("until_batch").distinct().collect()), reverse=True)
     for until in whole:
         if path_exists(spark, join_path(work_dir, "merged", f"until_batch={until}", "_SUCCESS")):
             base = merged.where(F.col("until_batch") == until).drop("until_batch")
-            return base.unionByName(rows.where(F.col("batch_id") > until).drop("batch_id")), newest
-    return rows.drop("batch_id"), newest
+            return base.unionByName(rows.where(F.col("batch_id") > until).drop("batch_id"))
+    return rows.drop("batch_id")
 
 
 def compact_dedup_table(spark: SparkSession, work_dir: str) -> None:
@@ -83,10 +84,11 @@ def compact_dedup_table(spark: SparkSession, work_dir: str) -> None:
     The stream may go on meanwhile. Files that were merged stay where they
     are, for readers that have begun; the owner of ``work_dir`` removes them.
     """
-    rows, newest = _stored(spark, work_dir)
+    newest = spark.read.parquet(join_path(work_dir, "table")).agg(F.max("batch_id")).first()[0]
+    rows = stored_rows(spark, work_dir, before=newest + 1)
     _first_rows(rows).write.mode("overwrite").parquet(join_path(work_dir, "merged", f"until_batch={newest}"))
 
 
 def read_dedup_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The kept records, one per key."""
-    return _first_rows(_stored(spark, work_dir)[0]).select("_row.*")
+    return _first_rows(stored_rows(spark, work_dir)).select("_row.*")

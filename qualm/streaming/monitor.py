@@ -1,33 +1,33 @@
 """Continuous quality monitoring: the scorecard of each load day, kept current
 as records stream in, late and out of order included.
 
-Design: a file stream of deal records feeds ``foreachBatch``. Each micro-batch
-(1) lands its rows, projected to the columns the rules read and sorted by
-day, in the shared folder under ``landing/batch_id=<n>/load_month=<yyyy-MM>``,
-overwriting that batch's folder so a replayed batch lands the same rows once;
-(2) re-scores only the load days the batch touched, reading their landed rows
-through month partition pruning and day row-group skipping; (3) merges those
-days with the untouched days of the same months into a staging folder named
-by the batch id and overwrites the months' partitions of the per-day result
-table from it. Month partitions keep the file count low; the cost of a batch
-is the landed rows of the days it touches.
-
-Spark's checkpoint tracks which source files were consumed, so a restart
-resumes after the last committed batch; replaying an uncommitted batch
-rewrites the same landing folder and reuses a completed staging folder, so
-rows are neither lost nor counted twice, even when the previous attempt
-stopped while overwriting result partitions. The result equals the batch scorecard per day
-because each day is always recomputed from all of its landed rows.
+Design: every figure of a scorecard comes from counts that add up. A
+micro-batch is reduced to the counts of each load day, and to the number of
+records per day and uniqueness key. Earlier records are not read again: the
+day counts are added to those in the result table, and the keys are looked up
+among the stored ones of the same days, which tells how many records became
+repeated. Months whose days changed are rewritten, at one row per day.
+
+A batch first writes its keys and then the months' new rows to folders named
+by its id, and only then replaces result partitions. A replayed batch finds
+its finished rows and publishes them again instead of adding twice, so a
+restart neither loses nor double-counts records. Key files pile up with the
+batches; :func:`compact_monitor_keys`, run now and then, merges them.
+
+Records without a load time belong to no day and are not counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.score import grouped_scorecard
+from ..operators.checks import quality_counts, uniqueness_key
+from ..operators.rules import DEAL_RULES
+from ..operators.score import scored_counts
 from ..ruleset import RuleSet
 from ..sources.io import join_path, path_exists, read_parquet_if_exists
+from .dedup import stored_rows
 
 RESULT_COLUMNS = (
     "load_date",
@@ -41,6 +41,9 @@ RESULT_COLUMNS = (
 
 
 def _rule_columns(columns: list[str], rules: RuleSet) -> list[str]:
+    """The columns that the rules read; all of them if there are rules of the caller's own."""
+    if not set(rules.accuracy_rules) <= set(DEAL_RULES):
+        return columns
     wanted = {f.name for f in rules.fields} | set(rules.domains) | {
         rules.email_col,
         rules.company_col,
@@ -49,46 +52,55 @@ def _rule_columns(columns: list[str], rules: RuleSet) -> list[str]:
         rules.revenue_col,
         rules.ebitda_col,
         *rules.date_cols,
+        *rules.unique_by,
     }
     return [c for c in columns if c in wanted]
 
 
+def _repeated(n: Column) -> Column:
+    """Records in repeated keys, for a key with ``n`` records."""
+    return F.when(n > 1, n).otherwise(0)
+
+
+def _newly_repeated(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per load day, how many more records share their key with another now that ``own`` joins ``earlier``."""
+    known = earlier.select(F.col("load_date").alias("_day"), F.col("key").alias("_key"), F.col("n").alias("_n"))
+    same = (F.col("load_date") == F.col("_day")) & (F.col("key") == F.col("_key"))
+    before = F.coalesce(F.sum("_n"), F.lit(0))
+    keys = own.join(known, same, "left").groupBy("load_date", "key").agg(F.first("n").alias("n"), before.alias("before"))
+    return keys.groupBy("load_date").agg(F.sum(_repeated(F.col("before") + F.col("n")) - _repeated(F.col("before"))).alias("u_dup"))
+
+
 def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: RuleSet, work_dir: str,
                   time_col: str = "loaded_at") -> None:
-    """Land one micro-batch and refresh the scorecards of the load days it touched."""
-    landing = join_path(work_dir, "landing")
+    """Add one micro-batch to the scorecards of the load days it touches."""
     results = join_path(work_dir, "per_day")
     stage = join_path(work_dir, "staging", f"batch_id={batch_id}")
-    keep = _rule_columns(batch.columns, rules)
-    day = F.to_date(F.col(time_col))
-    projected = batch.select(F.date_format(day, "yyyy-MM").alias("load_month"), day.alias("load_date"), *keep)
-    batch_dir = join_path(landing, f"batch_id={batch_id}")
-    # Cluster by month so each month gets few files (the rebalance hint lets
-    # adaptive execution split a month holding a large share of the rows), and
-    # sort by day so Parquet row-group statistics let a day filter skip data.
-    (
-        projected.hint("rebalance", "load_month")
-        .sortWithinPartitions("load_date")
-        .write.mode("overwrite")
-        .partitionBy("load_month")
-        .parquet(batch_dir)
-    )
-    # The touched days: at most one per calendar day, so a bounded list.
-    days = [r[0] for r in spark.read.parquet(batch_dir).select("load_date").distinct().collect()]
-    if not days:
-        return
-    months = sorted({d.strftime("%Y-%m") for d in days})
     if not path_exists(spark, join_path(stage, "_SUCCESS")):
-        landed = spark.read.parquet(landing).where(F.col("load_month").isin(months) & F.col("load_date").isin(days))
-        cards = grouped_scorecard(landed.drop("batch_id"), rules, ["load_month", "load_date"])
+        columns = [c for c in _rule_columns(batch.columns, rules) if c != "load_date"]
+        dated = batch.select(F.to_date(time_col).alias("load_date"), *columns).where("load_date is not null")
+        keys_dir = join_path(work_dir, "keys")
+        own_dir = join_path(keys_dir, "table", f"batch_id={batch_id}")
+        keys = dated.groupBy("load_date", uniqueness_key(rules).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        # Sorted by day, so that a later batch skips the row groups of other days.
+        keys.sortWithinPartitions("load_date").write.mode("overwrite").parquet(own_dir)
+        own = spark.read.parquet(own_dir)
+        month = F.date_format("load_date", "yyyy-MM")
+        low, high, months = own.agg(F.min("load_date"), F.max("load_date"), F.collect_set(month)).first()
+        if not months:
+            return
+        earlier = stored_rows(spark, keys_dir, before=batch_id).where(F.col("load_date").between(low, high))
+        counts = quality_counts(dated, rules, ["load_date"]).join(_newly_repeated(own, earlier), "load_date")
+        counts = counts.withColumn("load_month", month)
         current = read_parquet_if_exists(spark, results)
         if current is not None:
-            untouched = current.where(F.col("load_month").isin(months) & ~F.col("load_date").isin(days))
-            cards = cards.unionByName(untouched.select(*cards.columns))
-        cards.write.mode("overwrite").parquet(stage)
+            counts = counts.unionByName(current.where(F.col("load_month").isin(months)).select(*counts.columns))
+        added = [c for c in counts.columns if c not in ("load_month", "load_date")]
+        counts = counts.groupBy("load_month", "load_date").agg(*[F.sum(c).alias(c) for c in added])
+        scored_counts(counts, rules, columns).write.mode("overwrite").parquet(stage)
     (
         spark.read.parquet(stage)
-        .hint("rebalance", "load_month")
+        .repartition("load_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_month")
@@ -97,18 +109,36 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: R
 
 
 def start_quality_monitor(spark: SparkSession, source_dir: str, rules: RuleSet, work_dir: str,
-                          file_glob: str = "*.parquet", available_now: bool = True):
+                          file_glob: str = "*.parquet", available_now: bool = True, time_col: str = "loaded_at"):
     """Start the monitoring stream over Parquet files arriving in ``source_dir``."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    # A micro-batch holds whatever the stream selects, so unread columns are left out here.
+    stream = stream.select(*dict.fromkeys([time_col, *_rule_columns(stream.columns, rules)]))
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: monitor_batch(spark, df, bid, rules, work_dir))
+        stream.writeStream.foreachBatch(lambda df, bid: monitor_batch(spark, df, bid, rules, work_dir, time_col))
         .option("checkpointLocation", join_path(work_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def compact_monitor_keys(spark: SparkSession, work_dir: str) -> None:
+    """Merge the stored key counts into one set of files, which later batches read instead.
+
+    The newest batch is left out, as it may still be replayed; the stream may
+    go on meanwhile. Merged files stay for their readers; the owner of
+    ``work_dir`` removes them.
+    """
+    keys_dir = join_path(work_dir, "keys")
+    newest = spark.read.parquet(join_path(keys_dir, "table")).agg(F.max("batch_id")).first()[0]
+    if not newest:
+        return
+    merged = stored_rows(spark, keys_dir, before=newest).groupBy("load_date", "key").agg(F.sum("n").alias("n"))
+    target = join_path(keys_dir, "merged", f"until_batch={newest - 1}")
+    merged.repartitionByRange("load_date", "key").sortWithinPartitions("load_date").write.mode("overwrite").parquet(target)
+
+
 def read_monitor_results(spark: SparkSession, work_dir: str) -> DataFrame:
     """The per-day result table the monitor maintains."""
     return spark.read.parquet(join_path(work_dir, "per_day")).select(*RESULT_COLUMNS)

@@ -19,7 +19,7 @@ from qualm.functions import norm_key
 from qualm.operators.score import grouped_scorecard
 from qualm.sources.tables import read_ruleset
 from qualm.streaming.dedup import compact_dedup_table, read_dedup_table, start_dedup_stream
-from qualm.streaming.monitor import RESULT_COLUMNS, read_monitor_results, start_quality_monitor
+from qualm.streaming.monitor import RESULT_COLUMNS, compact_monitor_keys, monitor_batch, read_monitor_results, start_quality_monitor
 
 
 def _two_arrivals(data_root):
@@ -49,6 +49,24 @@ def test_monitor_equals_batch_scorecards(spark, data_root):
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
 
 
+def test_monitor_adds_to_stored_counts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rules = read_ruleset(spark, folder)
+    deals = spark.read.parquet(os.path.join(folder, "deals.parquet"))
+    # Every part repeats records of the others, on the same days; some records have no load time.
+    parts = [deals.where(F.col("row_id") % 3 != k) for k in range(3)]
+    parts[1] = parts[1].unionByName(deals.limit(5).withColumn("loaded_at", F.lit(None).cast(deals.schema["loaded_at"].dataType)))
+    work = tempfile.mkdtemp(prefix="qualm-monitor-merge-")
+    for batch_id, part in enumerate(parts):
+        monitor_batch(spark, part, batch_id, rules, work)
+        compact_monitor_keys(spark, work)
+    monitor_batch(spark, parts[2], 2, rules, work)  # a replay after the merge
+    monitor_batch(spark, deals.limit(0), 3, rules, work)
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2]).where("loaded_at is not null")
+    expected = grouped_scorecard(everything.withColumn("load_date", F.to_date("loaded_at")), rules, ["load_date"])
+    assert rows_of(read_monitor_results(spark, work).collect()) == rows_of(expected.select(*RESULT_COLUMNS).collect())
+
+
 def test_dedup_stream_keeps_lowest_row_per_key(spark, data_root):
     rules = read_ruleset(spark, os.path.join(data_root, "sf0.001"))
     src, first, second = _two_arrivals(data_root)
@@ -83,7 +101,6 @@ def test_dedup_stream_keeps_lowest_row_per_key(spark, data_root):
 
 def test_replayed_batches_change_nothing(spark, data_root):
     from qualm.streaming.dedup import keyed_rows, upsert_batch
-    from qualm.streaming.monitor import monitor_batch
 
     folder = os.path.join(data_root, "sf0.001")
     rules = read_ruleset(spark, folder)

@@ -3,7 +3,7 @@
 Texts are read as lower-case words (runs of ASCII letters, ASCII digits and
 characters beyond ASCII), so line breaks and punctuation don't matter. Each
 rule is a regular expression over the words joined by single spaces. A rule
-runs only on texts that hold its keyword, which is looked up by word hash.
+runs only on texts that hold one of its keywords, which are looked up by word hash.
 Of overlapping detections, one that lies within another of the same or a
 higher priority is dropped.
 
@@ -24,11 +24,11 @@ from .words import NOT_ALPHANUMERIC, alphabet, blocks, split_words
 
 
 class Rule(NamedTuple):
-    """What a match means, the pattern, the word that a text must hold, and the rank among overlapping matches."""
+    """What a match means, the pattern, words of which every match holds one, and the rank among overlapping matches."""
 
     label: str
     pattern: str
-    keyword: str
+    keywords: tuple[str, ...]
     priority: int
 
 
@@ -38,7 +38,7 @@ PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights r
 #: How sure a detection of each priority is.
 CONFIDENCE = {1: 0.5, 2: 0.7, 3: 0.85, 4: 0.95}
 
-#: Licences by label: full title, short name, a word of both or of the title, versions.
+#: Licences by label: full title, short name (none where it also names a program's version), versions.
 FAMILIES = (
     ("agpl", "(?:gnu )?affero general public licen[cs]e", "agpl", "1 0|3 0"),
     ("lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e", "lgpl", "2 0|2 1|3 0"),
@@ -59,61 +59,174 @@ FAMILIES = (
     ("sspl", "server side public licen[cs]e", "sspl", "1 0"),
     ("ofl", "(?:sil )?open font licen[cs]e", "ofl", "1 0|1 1"),
     ("odbl", "open (?:data commons )?database licen[cs]e", "odbl", "1 0"),
-    ("php", "php licen[cs]e", "php", "3 0|3 01"),
+    ("php", "php licen[cs]e", "", "3 0|3 01"),
     ("python", "python (?:software foundation )?licen[cs]e", "psf", "2 0"),
     ("zpl", "zope public licen[cs]e", "zpl", "1 1|2 0|2 1"),
     ("cecill", "cecill (?:free software )?licen[cs]e", "cecill", "1 0|2 0|2 1"),
     ("lppl", "latex project public licen[cs]e", "lppl", "1 0|1 1|1 2|1 3"),
     ("ms-pl", "microsoft public licen[cs]e", "ms pl", "1 0"),
     ("upl", "universal permissive licen[cs]e", "upl", "1 0"),
-    ("mulan", "mulan (?:permissive software|psl) licen[cs]e", "mulanpsl", "1 0|2 0"),
+    ("mulan", "mulan permissive software licen[cs]e", "mulanpsl", "1 0|2 0"),
 )
 
-#: Licences without versions: label, pattern, keyword.
-SINGLE = (
-    ("mit", "(?:the )?mit licen[cs]e", "mit"),
-    ("mit", "spdx license identifier mit", "spdx"),
+#: Single statements: label, pattern, keywords. Notices and sentences of licence texts tell a licence without its name.
+STATEMENTS = (
+    # Short names
+    ("gpl", "gpl(?:ed)?", "gpl gpled"),
+    ("gpl-2.0", "gpl2(?: 0)?", "gpl2"),
+    ("gpl-3.0", "gpl3(?: 0)?", "gpl3"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("lgpl-2.1", "lgpl2 ?1|lgpl21", "lgpl2 lgpl21"),
+    ("lgpl-3.0", "lgpl3(?: 0)?", "lgpl3"),
+    ("agpl", "agpl", "agpl"),
+    ("agpl-3.0", "agpl3(?: 0)?", "agpl3"),
+    ("mpl", "mpl(?: licen[cs]ed)?", "mpl"),
+    ("mpl-2.0", "mpl2(?: 0)?", "mpl2"),
+    ("gfdl", "gfdl|gnu fdl", "gfdl fdl"),
+    ("apache-2.0", "asl 2 0", "asl"),
+    ("bsd-2-clause", "bsd 2 clause|2 clause bsd|(?:simplified|freebsd) bsd|freebsd licen[cs]e", "bsd freebsd"),
+    ("bsd-3-clause", "bsd 3 clause|3 clause bsd|(?:new|revised|modified) bsd", "bsd"),
+    ("bsd-4-clause", "bsd 4 clause|4 clause bsd|(?:original|old) bsd licen[cs]e", "bsd"),
+    ("bsd", "0bsd|bsd zero clause", "0bsd bsd"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("cc0", "cc0(?: 1 0)?(?: universal)?", "cc0"),
+    ("cc0", "cc zero|creative commons zero", "zero"),
+    ("unlicense", "unlicen[cs]e", "unlicense unlicence"),
+    # Names
+    ("mit", "(?:the )?(?:mit|expat|x11) (?:x11 )?(?:style )?licen[cs]ed?", "mit expat x11"),
+    ("bsd", "(?:[234] clause |new |simplified |modified )?bsd (?:[234] clause )?(?:style )?licen[cs]ed?", "bsd"),
+    ("isc", "(?:the )?isc licen[cs]ed?", "isc"),
+    ("zlib", "zlib (?:libpng )?licen[cs]e", "zlib"),
+    ("wtfpl", "do what the fuck you want to public licen[cs]e", "fuck"),
+    ("beerware", "beer ?ware licen[cs]e", "beerware ware"),
+    ("openssl", "openssl licen[cs]e|original ssleay licen[cs]e", "openssl ssleay"),
+    ("vim", "vim licen[cs]e", "vim"),
+    ("ruby", "(?:the )?ruby licen[cs]e|same terms as ruby", "ruby"),
+    ("perl", "(?:under )?the same terms as perl(?: itself)?", "perl"),
+    ("ncsa", "university of illinois (?:ncsa )?open source licen[cs]e|ncsa licen[cs]e", "illinois ncsa"),
+    ("w3c", "w3c (?:software )?(?:notice and )?(?:document )?licen[cs]e", "w3c"),
+    ("icu", "icu licen[cs]e", "icu"),
+    ("unicode", "unicode (?:data files and software )?licen[cs]e", "unicode"),
+    ("postgresql", "postgresql licen[cs]e", "postgresql"),
+    ("curl", "curl licen[cs]e", "curl"),
+    ("openldap", "openldap public licen[cs]e", "openldap"),
+    ("qpl", "q public licen[cs]e", "q"),
+    ("npl", "netscape public licen[cs]e", "netscape"),
+    ("ms-rl", "microsoft reciprocal licen[cs]e", "reciprocal"),
+    ("ogl", "open government licen[cs]e", "government"),
+    ("pddl", "public domain dedication and licen[cs]e", "dedication"),
+    ("odc-by", "open data commons attribution licen[cs]e", "commons"),
+    ("polyform", "polyform (?:noncommercial|small business|shield|strict|perimeter) licen[cs]e", "polyform"),
+    ("elastic", "elastic licen[cs]e(?: 2 0)?", "elastic"),
+    ("rail", "(?:open ?rail(?: m)?|responsible ai licen[cs]e)", "openrail rail responsible"),
+    ("llama", "llama (?:[23] )?community licen[cs]e", "llama"),
+    # File headers
+    ("mit", "spdx licen[cs]e identifier mit", "spdx"),
+    ("isc", "spdx licen[cs]e identifier isc", "spdx"),
+    ("zlib", "spdx licen[cs]e identifier zlib", "spdx"),
+    ("bsd-2-clause", "spdx licen[cs]e identifier bsd 2 clause", "spdx"),
+    ("bsd-3-clause", "spdx licen[cs]e identifier bsd 3 clause", "spdx"),
+    ("apache-2.0", "spdx licen[cs]e identifier apache 2 0", "spdx"),
+    ("gpl-2.0", "spdx licen[cs]e identifier gpl 2 0(?: only| or later)?", "spdx"),
+    ("gpl-3.0", "spdx licen[cs]e identifier gpl 3 0(?: only| or later)?", "spdx"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0", "mozilla"),
+    ("apache-2.0", "apache org licenses license 2 0", "apache"),
+    ("gpl", "gnu org (?:licenses|copyleft) gpl(?: \\d 0)?(?: html| txt)?", "gnu"),
+    ("lgpl", "gnu org (?:licenses|copyleft) lgpl(?: \\d \\d)?(?: html| txt)?", "gnu"),
+    ("agpl", "gnu org licenses agpl(?: 3 0)?(?: html| txt)?", "gnu"),
+    ("mit", "opensource org licenses mit(?: license)?(?: php)?", "opensource"),
+    ("bsd", "opensource org licenses bsd(?: license| [23] clause)?(?: php)?", "opensource"),
+    ("cc-by", "creativecommons org licenses by \\d \\d", "creativecommons"),
+    ("cc-by-sa", "creativecommons org licenses by sa \\d \\d", "creativecommons"),
+    ("cc-by-nd", "creativecommons org licenses by nd \\d \\d", "creativecommons"),
+    ("cc-by-nc", "creativecommons org licenses by nc \\d \\d", "creativecommons"),
+    ("cc-by-nc-sa", "creativecommons org licenses by nc sa \\d \\d", "creativecommons"),
+    ("cc-by-nc-nd", "creativecommons org licenses by nc nd \\d \\d", "creativecommons"),
+    ("cc0", "creativecommons org publicdomain zero 1 0", "publicdomain"),
+    # Sentences of licence texts
+    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e", "redistribute"),
+    ("lgpl", "redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public licen[cs]e", "redistribute"),
+    ("agpl", "redistribute it and or modify it under the terms of the gnu affero general public licen[cs]e", "redistribute"),
+    ("gpl", "everyone is permitted to copy and distribute verbatim copies of this licen[cs]e document", "verbatim"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation", "gnu"),
+    ("gfdl", "with no invariant sections(?: with)? no front cover texts", "invariant"),
+    ("apache", "you may not use this file except in compliance with the licen[cs]e", "compliance"),
+    ("apache", "licensed to the apache software foundation asf", "asf"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby"),
-    ("bsd", "(?:[234] clause |new |simplified |modified )?bsd (?:[234] clause )?licen[cs]e", "bsd"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions", "substantial"),
     ("bsd", "redistribution and use in source and binary forms with or without modification", "redistribution"),
-    ("isc", "(?:the )?isc licen[cs]e", "isc"),
+    ("bsd", "redistributions of source code must retain the above copyright notice", "redistributions"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice", "redistributions"),
+    ("bsd-3-clause", "neither the name of(?: \\S+){1,12} nor the names of its contributors may be used to endorse", "endorse"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display", "advertising"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute"),
-    ("zlib", "zlib (?:libpng )?licen[cs]e", "zlib"),
-    ("unlicense", "(?:released|dedicated) (?:in)?to the public domain|the unlicense", "public"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "do what the fuck you want to public license|wtfpl", "wtfpl"),
-    ("cc0", "cc0(?: 1 0)?(?: universal)?|cc zero", "cc0"),
-    ("proprietary", "proprietary and confidential", "proprietary"),
+    ("zlib", "the origin of this software must not be misrepresented", "misrepresented"),
+    ("zlib", "altered source versions must be plainly marked as such", "plainly"),
+    ("bsl", "obtaining a copy of the software and accompanying documentation covered by this licen[cs]e", "accompanying"),
+    ("epl", "accompanying materials are made available under the terms of the eclipse public licen[cs]e", "eclipse"),
+    ("artistic", "the copyright holder maintains some semblance of artistic control", "semblance"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered"),
+    ("beerware", "you can buy me a beer in return", "beer"),
+    ("json", "the software shall be used for good not evil", "evil"),
+    ("cc0", "waived all copyright and related or neighboring rights", "waived"),
+    ("warranty", "the software is provided as is without warranty of any kind", "warranty"),
+    ("warranty", "without even the implied warranty of merchantability or fitness for a particular purpose", "merchantability"),
+    ("warranty", "any express or implied warranties including but not limited to", "warranties"),
+    ("warranty", "in no event shall(?: \\S+){1,12} be liable for any", "liable"),
+    # Public domain
+    ("public-domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain", "domain"),
+    ("public-domain", "(?:is|are) in the public domain", "domain"),
+    ("public-domain", "no (?:known )?copyright restrictions", "restrictions"),
+    # Rights that are kept
+    ("proprietary", "(?:proprietary and confidential|confidential and proprietary)", "proprietary"),
     ("proprietary", "unauthori[sz]ed (?:copying|use|reproduction|distribution)(?: \\S+){0,8} prohibited", "prohibited"),
     ("proprietary", "may not be (?:reproduced|copied|distributed)(?: \\S+){0,8} without(?: \\S+){0,4} permission", "permission"),
-    ("copyright", "copyright (?:c )?(?:19|20)\\d\\d(?: (?:19|20)\\d\\d)*", "copyright"),
-    ("copyright", "(?:alle rechte vorbehalten)", "vorbehalten"),
+    ("proprietary", "may not be published broadcast rewritten or redistributed", "rewritten"),
+    ("proprietary", "no part of this (?:publication|book|work|document|site) may be (?:reproduced|copied|stored)", "reproduced copied stored"),
+    ("proprietary", "end user licen[cs]e agreement", "agreement"),
+    ("proprietary", "this software is licensed not sold", "sold"),
+    ("proprietary", "(?:reprinted|reproduced|used) (?:with|by) permission(?: of)?", "permission"),
+    ("non-commercial", "for (?:personal and )?non ?commercial (?:use|purposes) only", "commercial noncommercial"),
+    ("non-commercial", "not for commercial (?:use|purposes)", "commercial"),
+    ("research-only", "for (?:academic|research) (?:use|purposes) only", "academic research"),
+    ("no-ai-training", "may not be used (?:to train|for training)(?: \\S+){0,6} (?:models?|ai|intelligence)", "train training"),
+    ("no-ai-training", "text and data mining(?: \\S+){0,6} (?:reserved|prohibited)", "mining"),
+    ("copyright", "copyright (?:c |© )?(?:19|20)\\d\\d(?: (?:19|20)\\d\\d)*", "copyright"),
+    ("copyright", "© (?:copyright )?(?:19|20)\\d\\d", "©"),
+    ("copyright", "some rights reserved", "reserved"),
+    ("copyright", "alle rechte vorbehalten", "vorbehalten"),
     ("copyright", "tous droits réservés", "droits"),
-    ("copyright", "todos los derechos reservados", "reservados"),
+    ("copyright", "(?:todos los )?derechos reservados", "reservados"),
+    ("copyright", "todos os direitos reservados", "direitos"),
+    ("copyright", "tutti i diritti (?:sono )?riservati", "diritti"),
+    ("copyright", "alle rechten voorbehouden", "voorbehouden"),
+    ("copyright", "alla rättigheter förbehållna", "rättigheter"),
+    ("copyright", "wszelkie prawa zastrzeżone", "zastrzeżone"),
 )
 
 
 def _rules() -> list[Rule]:
-    """All rules in order; families and their versions are spelled out from ``FAMILIES``."""
-    rules = [Rule(label, " ".join(words.split()), words.split()[-1], 1) for words, label in PHRASES]
-    rules += [Rule(label, pattern, keyword, 3) for label, pattern, keyword in SINGLE]
+    """All rules in order; versions of the ``FAMILIES`` and of Creative Commons are spelled out."""
+    either = ("license", "licence")
+    rules = [Rule(label, words, (words.split()[-1],), 1) for words, label in PHRASES]
+    for label, pattern, keywords in STATEMENTS:
+        rules.append(Rule(label, pattern, tuple(keywords.split()), 2 if " " not in pattern else 3))
     for label, title, short, versions in FAMILIES:
-        for word in ("license", "licence"):
-            rules.append(Rule(label, title.replace("licen[cs]e", word), word, 2))
+        rules.append(Rule(label, title, either, 2))
         for version in versions.split("|"):
             major, minor = version.split()
-            number = f"{major}(?: {minor})?" if minor == "0" else version
-            for word in ("license", "licence"):
-                rules.append(Rule(f"{label}-{major}.{minor}", f"{title.replace('licen[cs]e', word)}(?: version| v)? ?v?{number}", word, 4))
-            rules.append(Rule(f"{label}-{major}.{minor}", f"{short} (?:version |v)?{number}(?: only| or later)?", short.split()[0], 3))
-    for terms in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):
-        label = "cc-" + terms.replace(" ", "-")
-        rules.append(Rule(label, f"cc {terms}", "cc", 2))
-        rules += [Rule(f"{label}-{v}.{m}", f"cc {terms} {v} {m}", "cc", 4) for v, m in ("10", "20", "25", "30", "40")]
+            exact, number = f"{label}-{major}.{minor}", f"{major}(?: {minor})?" if minor == "0" else version
+            rules.append(Rule(exact, f"{title} (?:version |v ?)?{number}", either, 4))
+            if short:
+                rules.append(Rule(exact, f"{short} (?:version |v ?)?{number}(?: only| or later)?", (short.split()[0],), 3))
+                rules.append(Rule(exact, f"{short}v{number}(?: only| or later)?", (f"{short}v{major}".split()[0],), 3))
     names = {"by": "attribution", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s", "nc": "non ?commercial"}
     for terms in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):
-        title = " ".join(names[t] for t in terms.split())
-        rules.append(Rule("cc-" + terms.replace(" ", "-"), f"creative commons {title}", "creative", 3))
+        label, title = "cc-" + terms.replace(" ", "-"), " ".join(names[t] for t in terms.split())
+        if terms != "by":  # one of the counted phrases
+            rules.append(Rule(label, f"cc {terms}", ("cc",), 2))
+        rules.append(Rule(label, f"creative commons {title}", ("creative",), 3))
+        rules += [Rule(f"{label}-{v[0]}.{v[2]}", f"cc {terms} {v}", ("cc",), 4) for v in ("1 0", "2 0", "2 5", "3 0", "4 0")]
     return rules
 
 
@@ -159,7 +272,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "found", "score"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keywords = sorted({r.keyword for r in RULES})
+        keywords = sorted({k for r in RULES for k in r.keywords})
         keys = np.array([_hash(k)[0] for k in keywords])
         order = np.argsort(keys)
         keys = keys[order]
@@ -193,7 +306,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                     if starts:
                         out[row][1:4] = [len(starts), min(starts), max(starts)]
                     text = b" " + b" ".join(_WORD.findall(data[offsets[row] : offsets[row + 1]].tobytes().lower())) + b" "
-                    for low, high, rule in detections(text, [r for r in ready if r[0].keyword in own]):
+                    for low, high, rule in detections(text, [r for r in ready if not own.isdisjoint(r[0].keywords)]):
                         out[row][5].append({"label": rule.label, "first_word": low, "last_word": high})
                         out[row][6] = max(out[row][6], CONFIDENCE[rule.priority])
                 rows += out

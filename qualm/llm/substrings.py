@@ -73,11 +73,64 @@ def sequences(symbols: np.ndarray) -> np.ndarray:
     return total
 
 
+def _suspects(data: np.ndarray, offsets: np.ndarray, again: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that may occur elsewhere, as all sequences of names inside them do: hash, text and start."""
+    edge = reach(rounds)
+    words = split_words(data, offsets, _LETTERS)
+    symbols, covered = names(words, rounds)
+    name = np.repeat(np.arange(len(symbols), dtype=np.int32), covered)
+    alone = np.append(0, np.cumsum(~held(again, sequences(symbols)), dtype=np.int32))
+    del symbols, covered
+    counts = np.maximum(words.counts - size + 1, 0)
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    start = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
+    at = np.repeat((np.cumsum(words.counts) - words.counts).astype(np.int32), counts) + start
+    # Sequences whose names all cover inner words; windows with none stay.
+    low, high = name[at + edge], name[at + size - edge - 1] - np.int32(SEQUENCE - 2)
+    del name, at
+    use = (high <= low) | (alone[np.clip(high, 0, len(alone) - 1)] == alone[np.minimum(low, len(alone) - 1)])
+    del low, high, alone
+    row, start = row[use], start[use]
+    return shingles(words, size, keep_short=False)[0][use], row, start
+
+
+def _places(found: tuple[np.ndarray, np.ndarray, np.ndarray], ids: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """Windows of one block with their hash; those that stood earlier in it as ranges of starts without one."""
+    hashes, row, start = found
+    # Within the block only the first place of a window can be the first of all.
+    order = np.lexsort((start, texts[row], ids[row], hashes))
+    hashes, start, row = hashes[order], start[order], row[order]
+    del order
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    new |= (ids[row] == ids[row[head]]) & (texts[row] == texts[row[head]]) & (start == start[head])
+    # Known repeats leave as ranges of starts, the others with their hash.
+    known = np.flatnonzero(~new)
+    known = known[np.lexsort((start[known], row[known]))]
+    cut = np.append(True, (row[known][1:] != row[known][:-1]) | (np.diff(start[known]) != 1))[: len(known)]
+    first = known[cut]
+    last = known[np.append(np.flatnonzero(cut)[1:], len(known)) - 1] if len(known) else known
+    new = np.flatnonzero(new)
+    new = new[np.lexsort((start[new], row[new]))]  # neighbours differ little, which packs well
+    place = np.concatenate([first, new])
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([np.zeros(len(first), np.uint64), hashes[new]]).view(np.int64),
+                     mask=np.arange(len(place)) < len(first)),
+            pa.array(ids[row[place]]),
+            pa.array(texts[row[place]]),
+            pa.array(start[place].astype(np.int32)),
+            pa.array(start[np.concatenate([last, new])].astype(np.int32)),
+        ],
+        names=["hash", "doc_id", "text_hash", "first", "last"],
+    )
+
+
 def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
     """Places where ``size`` words stand that stood earlier: doc_id, text_hash, first, last (starts, from 0)."""
-    edge = reach(rounds)
-    if size < 2 * edge + 1:
-        raise ValueError(f"{rounds} rounds need windows of at least {2 * edge + 1} words")
+    least = 2 * reach(rounds) + 1
+    if size < least:
+        raise ValueError(f"{rounds} rounds need windows of at least {least} words")
     bitmap = repeated(docs, lambda data, offsets: sequences(names(split_words(data, offsets, _LETTERS), rounds)[0]))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,44 +139,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, rounds: int = ROUNDS)
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy()
             texts = batch.column("text_hash").to_numpy()
             for low, high, data, offsets in blocks(batch.column("text"), 1 << 23):
-                words = split_words(data, offsets, _LETTERS)
-                symbols, covered = names(words, rounds)
-                name = np.repeat(np.arange(len(symbols)), covered)
-                alone = np.append(0, np.cumsum(~held(again, sequences(symbols))))
-                hashes, counts = shingles(words, size, keep_short=False)
-                row = np.repeat(np.arange(high - low), counts)
-                start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = np.repeat(np.cumsum(words.counts) - words.counts, counts) + start
-                # Sequences whose names all cover inner words; windows with none stay.
-                low_name, high_name = name[at + edge], name[at + size - edge - 1] - SEQUENCE + 2
-                use = np.flatnonzero((high_name <= low_name) | (alone[np.clip(high_name, 0, len(alone) - 1)] == alone[np.minimum(low_name, len(alone) - 1)]))
-                hashes, start, row = hashes[use], start[use], low + row[use]
-                # Within the block only the first place of a window can be the first of all.
-                order = np.lexsort((start, texts[row], ids[row], hashes))
-                hashes, start, row = hashes[order], start[order], row[order]
-                new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-                head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-                new |= (ids[row] == ids[row[head]]) & (texts[row] == texts[row[head]]) & (start == start[head])
-                # Known repeats leave as ranges of starts, the others with their hash.
-                known = np.flatnonzero(~new)
-                known = known[np.lexsort((start[known], row[known]))]
-                cut = np.append(True, (row[known][1:] != row[known][:-1]) | (np.diff(start[known]) != 1))[: len(known)]
-                first = known[cut]
-                last = known[np.append(np.flatnonzero(cut)[1:], len(known)) - 1] if len(known) else known
-                new = np.flatnonzero(new)
-                new = new[np.lexsort((start[new], row[new]))]  # neighbours differ little, which packs well
-                place = np.concatenate([first, new])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([np.zeros(len(first), np.uint64), hashes[new]]).view(np.int64),
-                                 mask=np.arange(len(place)) < len(first)),
-                        pa.array(ids[row[place]]),
-                        pa.array(texts[row[place]]),
-                        pa.array(start[place].astype(np.int32)),
-                        pa.array(start[np.concatenate([last, new])].astype(np.int32)),
-                    ],
-                    names=["hash", "doc_id", "text_hash", "first", "last"],
-                )
+                yield _places(_suspects(data, offsets, again, size, rounds), ids[low:high], texts[low:high])
 
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         windows, "hash long, doc_id long, text_hash long, first int, last int"

@@ -365,6 +365,51 @@ def _cleaned_values(df: DataFrame, rules: RuleSet) -> tuple[dict[str, Column], d
     return pre_dedup, final
 
 
+def cleaned_columns(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
+    """The ``names`` columns of the cleaned rows, for reports that need few of them: only these pass de-duplication."""
+    keys = [rules.order_by, rules.company_col, rules.date_sourced_col]
+    needed = df.select(*dict.fromkeys([*keys, *names]))
+    pre_dedup, final = _cleaned_values(needed, rules)
+    looked_up = with_canonical(needed, rules, [n for n in rules.standardized_fields if n in names])
+    kept = (
+        looked_up.select(norm_key(pre_dedup[keys[1]]).alias("_company"), pre_dedup[keys[2]].alias("_date"),
+                         F.col(keys[0]).alias("_order"), F.struct(*[final[n].alias(n) for n in names]).alias("_row"))
+        .groupBy("_company", "_date")
+        .agg(F.min_by("_row", "_order").alias("_row"))
+    )
+    return kept.select("_row.*")
+
+
+def merge_records(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Clean a table and merge the records of each key into one, so that none of their values is lost.
+
+    A column takes its value from the first record (by row_id) that has one;
+    only row_id and loaded_at always come from the first record. Adds the two
+    flags over the merged values, ``records`` (how many were merged) and
+    ``filled`` (columns whose value comes from a later record). Each column is
+    a partial aggregate, so a frequent key ships one row per task.
+    """
+    order, cols = rules.order_by, df.columns
+    pre_dedup, final = _cleaned_values(df, rules)
+    own = [c for c in (order, "loaded_at") if c in cols]
+    merged = [c for c in cols if c not in own]
+    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
+    cleaned = looked_up.select(
+        norm_key(pre_dedup[rules.company_col]).alias("_company"), pre_dedup[rules.date_sourced_col].alias("_date"),
+        F.struct(*[F.col(c) for c in own]).alias("_first"),
+        *[F.when(final[c].isNotNull(), F.struct(F.col(order).alias("at"), final[c].alias("value"))).alias(c) for c in merged],
+    )
+    groups = cleaned.groupBy("_company", "_date").agg(
+        F.min("_first").alias("_first"), F.count(F.lit(1)).alias("records"), *[F.min(c).alias(c) for c in merged]
+    )
+    later = F.array(*[F.when(F.col(f"{c}.at") > F.col(f"_first.{order}"), F.lit(c)) for c in merged])
+    rows = groups.select(
+        *[F.col(f"_first.{c}" if c in own else f"{c}.value").alias(c) for c in cols], "records", F.array_compact(later).alias("filled")
+    )
+    flags = {"date_flag": date_flag(rules, rules.future_dates_first), "financial_flag": financial_flag(rules)}
+    return rows.withColumns(flags).select(*cols, *flags, "records", "filled")
+
+
 def change_history(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """What cleaning does to a table, cell by cell: row_id, action, field, old_value, new_value, kept_row_id.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import iso_date, norm_key, pct, strip
-from ..operators import compare, inject, profile, remediate, rules as accuracy, score, similar, validate
+from ..operators import compare, dependencies, funnel, inject, profile, remediate, rules as accuracy, score, similar, validate
 from ..ruleset import DEFAULT_AS_OF, CheckedField, RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..session import tune_session
@@ -202,6 +202,13 @@ def scorecard_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.grouped_scorecard(deals.withColumn("month", _month_group()), rules, ["month"])
 
 
+def scorecard_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard per canonical deal stage, to see whether quality degrades later in the funnel; scores use stored values."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    staged = remediate.with_canonical(deals, rules, ["deal_stage"]).withColumn("_stage", remediate.standardized("deal_stage"))
+    return score.grouped_scorecard(staged.select(*deals.columns, "_stage"), rules, ["_stage"]).withColumnRenamed("_stage", "deal_stage")
+
+
 def completeness_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of every checked field per deal owner."""
     deals, rules = _deals_and_rules(spark, data_dir)
@@ -479,6 +486,40 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.change_history(spark, deals, rules, new_run_dir(spark, "change_history"))
 
 
+def golden_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated records of each deal merged into one, gaps in the first filled from the others; writes the merged rows."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return materialize(remediate.merge_records(deals, rules), "golden_deals")
+
+
+def deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage in which each deal was recorded, from when until when."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return funnel.stage_history(deals, rules)
+
+
+def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals and their size by stage and source with subtotals, after cleaning and as stored."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return funnel.funnel_report(deals, rules)
+
+
+#: Columns of deals that may determine one another.
+CATEGORY_COLUMNS = ("industry", "focus_area", "deal_type", "source", "intermediary", "deal_stage", "deal_owner", "city", "state")
+
+
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category column of the cleaned deals determines each other one, and how many deals break the pattern."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return dependencies.dependencies(remediate.cleaned_columns(deals, rules, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
+
+
+def suggest_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest known category for every spelling that the synonym table lacks."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    return similar.suggest_synonyms(deals, rules)
+
+
 def near_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names one typing slip apart, with the deals under each."""
     return similar.near_duplicate_names(_table(spark, data_dir, "deals"), "company_name")

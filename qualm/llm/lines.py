@@ -4,9 +4,9 @@ A line's tokens are its shingles of five words; a shorter line has its whole
 sequence of words as one. Tokens are ordered from rare to frequent, and only
 the first few of each line are indexed (prefix filter): a line with enough
 tokens of its own never becomes a candidate. Candidates that share an indexed
-token are compared if their lengths allow the wanted similarity, and verified
-exactly. A line goes if any line before
-it, in this or an earlier document, is that similar.
+token are compared if their lengths and the places of that token allow the
+wanted similarity, and verified exactly. A line goes if any line before it, in
+this or an earlier document, is that similar.
 
 Lines end at line feeds. Lines without words stay, as do null and empty texts.
 A document that loses all its words goes as a whole. "Earlier" means a smaller
@@ -85,26 +85,49 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def resembling(sets: list[np.ndarray], asked: np.ndarray, percent: int) -> np.ndarray:
-    """For sets in order, which of those ``asked`` about resemble one before them."""
+    """For sets in order, which of those ``asked`` about resemble one before them.
+
+    Tokens are ordered from rare to frequent, and each set's first ones list it
+    with their place in it. Two sets that share such a token are compared if
+    their sizes allow the similarity, and so do the tokens before and after
+    the shared one.
+    """
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(held), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
+    codes = rank[codes]
+    codes = codes[np.lexsort((codes, owner))]
     starts = np.cumsum(sizes) - sizes
-    mark = np.zeros(codes.max() + 1, np.int64)
-    left, found = np.flatnonzero(asked), np.zeros(len(sets), bool)
-    for x in range(len(sets)):
-        left = left[left > x]
-        if not len(left):
-            break
-        fits = left[100 * np.minimum(sizes[left], sizes[x]) >= percent * np.maximum(sizes[left], sizes[x])]
-        if not len(fits):
-            continue
-        mark[codes[starts[x] : starts[x] + sizes[x]]] = 1
-        cut = np.cumsum(sizes[fits]) - sizes[fits]
-        common = np.add.reduceat(mark[codes[np.arange(sizes[fits].sum()) + np.repeat(starts[fits] - cut, sizes[fits])]], cut)
-        mark[codes[starts[x] : starts[x] + sizes[x]]] = 0
-        near = fits[100 * common >= percent * (sizes[x] + sizes[fits] - common)]
-        found[near] = True
-        left = left[~found[left]]
+    place = np.arange(len(codes)) - starts[owner]
+    prefix = sizes + (-percent * sizes // 100) + 1
+
+    lead = np.flatnonzero(place < prefix[owner])
+    order = lead[np.argsort(codes[lead], kind="stable")]  # by token, then by set
+    listed, listed_place = owner[order], place[order]
+    entry = np.zeros(len(codes), np.int64)
+    entry[order] = np.arange(len(order))
+    opens = np.searchsorted(codes[order], np.arange(len(held)))
+
+    mark, found = np.zeros(len(held), np.int64), np.zeros(len(sets), bool)
+    for y in np.flatnonzero(asked & (sizes > 0)):
+        own = np.arange(starts[y], starts[y] + prefix[y])
+        at, end, step = opens[codes[own]], entry[own], 64
+        mark[codes[starts[y] : starts[y] + sizes[y]]] = 1
+        # Lists are read a stretch at a time: a set with many like it soon meets one.
+        while not found[y] and (at < end).any():
+            n = np.minimum(end - at, step)
+            read = np.arange(n.sum()) + np.repeat(at - (np.cumsum(n) - n), n)
+            x, i, j = listed[read], listed_place[read], np.repeat(np.arange(len(own)), n)
+            most = np.minimum(i, j) + np.minimum(sizes[x] - i, sizes[y] - j)
+            x = np.unique(x[(100 + percent) * most >= percent * (sizes[x] + sizes[y])])
+            if len(x):
+                cut = np.cumsum(sizes[x]) - sizes[x]
+                common = np.add.reduceat(mark[codes[np.arange(sizes[x].sum()) + np.repeat(starts[x] - cut, sizes[x])]], cut)
+                found[y] = ((100 + percent) * common >= percent * (sizes[x] + sizes[y])).any()
+            at, step = at + n, step * 4
+        mark[codes[starts[y] : starts[y] + sizes[y]]] = 0
     return found
 
 

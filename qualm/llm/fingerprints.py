@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import hot_key_join
 from ..sources.io import materialize
 
 BITS = 64
@@ -79,6 +80,14 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     return a.join(b, ["table", "lead"]).where((F.col("a") < F.col("b")) & (distance <= radius)).select("a", "b", distance.alias("distance")).distinct()
 
 
+def neighbour_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """(bits, n_near): for each distinct fingerprint, how many others lie within ``radius`` bits."""
+    pairs = near_fingerprints(prints, radius)
+    both = pairs.select(F.explode(F.array("a", "b")).alias("bits"), F.lit(1).alias("near"))
+    every = both.unionByName(prints.select("bits").distinct().withColumn("near", F.lit(0)))
+    return every.groupBy("bits").agg(F.sum("near").alias("n_near"))
+
+
 def following(docs: DataFrame) -> DataFrame:
     """Each document and the next by descending doc_id: id, hash, next_id, next_hash, half (of its characters).
 
@@ -109,12 +118,13 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), text).withColumn("hash", F.xxhash64("text"))
 
 
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, radius: int = 3) -> DataFrame:
     """How fingerprints change when the second half of a text is replaced by the start of the next document.
 
     One row per document: doc_id, n_chars, edited_sha256, fingerprint and
     edited_fingerprint (16 hex digits), near_edited and near_next (likeness to
-    the edited text's fingerprint, and to the next document's). Rows that
+    the edited text's fingerprint, and to the next document's), and n_near (how
+    many other fingerprints of documents lie within ``radius`` bits). Rows that
     agree in id and text are one document.
     """
     chain = materialize(following(docs), "following-documents")
@@ -131,10 +141,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     prints = fingerprints(both.select("id", "hash", F.explode(texts).alias("t")).select("id", "hash", "t.*"), ["id", "hash", "edit", "sha", "n"])
     prints = materialize(prints, "fingerprints")
     plain = prints.where("edit = 0").select("id", "hash", "bits")
+    # Many documents may share one fingerprint.
+    counted = hot_key_join(plain, neighbour_counts(plain, radius), ["bits"])
     edited = prints.where("edit = 1").select("id", "hash", "sha", "n", F.col("bits").alias("edited_bits"))
     after = plain.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("bits").alias("next_bits"))
     return (
-        chain.join(plain, ["id", "hash"]).join(edited, ["id", "hash"]).join(after, ["next_id", "next_hash"])
+        chain.join(counted, ["id", "hash"]).join(edited, ["id", "hash"]).join(after, ["next_id", "next_hash"])
         .select(
             F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"),
             F.col("n").cast("long").alias("n_chars"),
@@ -143,5 +155,6 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
             as_text(F.col("edited_bits")).alias("edited_fingerprint"),
             likeness(F.col("bits"), F.col("edited_bits")).alias("near_edited"),
             likeness(F.col("bits"), F.col("next_bits")).alias("near_next"),
+            "n_near",
         )
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -229,6 +231,30 @@ def test_fingerprints_of_edited_texts(spark):
         assert got[i].near_next == 1 - bin(int(got[i].fingerprint, 16) ^ int(got[order[(k + 1) % len(order)]].fingerprint, 16)).count("1") / 64
 
 
+def simhash(text):
+    votes = [0] * 64
+    for word in re.findall(r"[^\W_]+", text.lower()):
+        weight = 1 if len(word) < 4 else 4
+        bits = xxhash.xxh64_intdigest(word.encode(), 42)
+        votes = [v + (weight if bits >> k & 1 else -weight) for k, v in enumerate(votes)]
+    return sum(1 << k for k, v in enumerate(votes) if v > 0)
+
+
+def test_fingerprints_equal_plain_ones(spark):
+    texts = random_texts(8, 30)
+    long = " ".join(f"word{i % 97}" for i in range(400))
+    texts += [long, long, f"{long} end", f"start {long}", None, "", "?!"]
+    prints = [simhash(t or "") for t in texts]
+    got = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs_of(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        text, after = text or "", texts[i - 1] or ""
+        edited = simhash(text[: len(text) - len(text) // 2] + after[: len(text) // 2])
+        assert (int(got[i].fingerprint, 16), int(got[i].edited_fingerprint, 16)) == (prints[i], edited)
+        assert got[i].near_edited == 1 - (prints[i] ^ edited).bit_count() / 64
+        assert got[i].n_near == sum(0 < (prints[i] ^ p).bit_count() <= 3 for p in set(prints))
+    assert any(r.n_near for r in got.values())
+
+
 def test_near_fingerprints_are_all_found(spark):
     rng = np.random.default_rng(7)
     base = [int(x) for x in rng.integers(-(2**63), 2**63 - 1, 30)]

@@ -116,3 +116,20 @@ DEAL_RULES = (
     AccuracyRule("ebitda_vs_revenue", _ebitda_within_revenue),
     AccuracyRule("revenue_range", _revenue_in_range),
 )
+
+
+def rule_columns(columns: list[str], rules: RuleSet) -> list[str]:
+    """The columns that the rules read; all of them if there are rules of the caller's own."""
+    if not set(rules.accuracy_rules) <= set(DEAL_RULES):
+        return columns
+    wanted = {f.name for f in rules.fields} | set(rules.domains) | set(rules.record_consistency_fields) | {
+        rules.email_col,
+        rules.company_col,
+        rules.date_sourced_col,
+        rules.date_reviewed_col,
+        rules.revenue_col,
+        rules.ebitda_col,
+        *rules.date_cols,
+        *rules.unique_by,
+    }
+    return [c for c in columns if c in wanted]

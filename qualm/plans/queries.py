@@ -430,15 +430,22 @@ def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return deals, materialize(remediate.remediate(deals, rules).cleaned, "cleaned_deals"), rules
 
 
+def _cleaned_for_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RuleSet]:
+    """Raw deals, cleaned deals with the columns that scores read, and the rules."""
+    deals, rules = _deals_and_rules(spark, data_dir)
+    cleaned = remediate.cleaned_columns(deals, rules, accuracy.rule_columns(deals.columns, rules))
+    return deals, materialize(cleaned, "cleaned_deals"), rules
+
+
 def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard of the cleaned deals, with their row count."""
-    _, cleaned, rules = _cleaned(spark, data_dir)
+    _, cleaned, rules = _cleaned_for_scores(spark, data_dir)
     return score.grouped_scorecard(cleaned, rules)
 
 
 def scorecard_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard metric before and after cleaning, its change and the 95 target."""
-    deals, cleaned, rules = _cleaned(spark, data_dir)
+    deals, cleaned, rules = _cleaned_for_scores(spark, data_dir)
     return compare.scorecard_comparison(score.scorecard(deals, rules), score.scorecard(cleaned, rules))
 
 
@@ -456,7 +463,7 @@ def consistency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-bin histograms of record scores before and after cleaning."""
-    deals, cleaned, rules = _cleaned(spark, data_dir)
+    deals, cleaned, rules = _cleaned_for_scores(spark, data_dir)
     return score.score_histogram(
         jobs.score_phases(score.with_record_scores(deals, rules), score.with_record_scores(cleaned, rules))
     )

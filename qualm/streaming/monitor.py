@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import quality_counts, uniqueness_key
-from ..operators.rules import DEAL_RULES
+from ..operators.rules import rule_columns
 from ..operators.score import scored_counts
 from ..ruleset import RuleSet
 from ..sources.io import join_path, path_exists, read_parquet_if_exists
@@ -40,23 +40,6 @@ RESULT_COLUMNS = (
 )
 
 
-def _rule_columns(columns: list[str], rules: RuleSet) -> list[str]:
-    """The columns that the rules read; all of them if there are rules of the caller's own."""
-    if not set(rules.accuracy_rules) <= set(DEAL_RULES):
-        return columns
-    wanted = {f.name for f in rules.fields} | set(rules.domains) | {
-        rules.email_col,
-        rules.company_col,
-        rules.date_sourced_col,
-        rules.date_reviewed_col,
-        rules.revenue_col,
-        rules.ebitda_col,
-        *rules.date_cols,
-        *rules.unique_by,
-    }
-    return [c for c in columns if c in wanted]
-
-
 def _repeated(n: Column) -> Column:
     """Records in repeated keys, for a key with ``n`` records."""
     return F.when(n > 1, n).otherwise(0)
@@ -77,7 +60,7 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: R
     results = join_path(work_dir, "per_day")
     stage = join_path(work_dir, "staging", f"batch_id={batch_id}")
     if not path_exists(spark, join_path(stage, "_SUCCESS")):
-        columns = [c for c in _rule_columns(batch.columns, rules) if c != "load_date"]
+        columns = [c for c in rule_columns(batch.columns, rules) if c != "load_date"]
         dated = batch.select(F.to_date(time_col).alias("load_date"), *columns).where("load_date is not null")
         keys_dir = join_path(work_dir, "keys")
         own_dir = join_path(keys_dir, "table", f"batch_id={batch_id}")
@@ -114,7 +97,7 @@ def start_quality_monitor(spark: SparkSession, source_dir: str, rules: RuleSet,
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
     # A micro-batch holds whatever the stream selects, so unread columns are left out here.
-    stream = stream.select(*dict.fromkeys([time_col, *_rule_columns(stream.columns, rules)]))
+    stream = stream.select(*dict.fromkeys([time_col, *rule_columns(stream.columns, rules)]))
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: monitor_batch(spark, df, bid, rules, work_dir, time_col))
         .option("checkpointLocation", join_path(work_dir, "checkpoint"))

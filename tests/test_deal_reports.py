@@ -13,7 +13,7 @@ import pytest
 from helpers import base_row, deals_frame, sample_rules
 from qualm.functions.text import WHITE_SPACE_CHARS
 from qualm.operators import dependencies, funnel, remediate, score, similar
-from qualm.plans import queries
+from qualm.plans import jobs, queries
 from qualm.sources.tables import read_deals, read_ruleset
 
 
@@ -196,3 +196,13 @@ def test_scorecard_by_stage(spark, folder, deals):
         ids = spark.createDataFrame([(i,) for i in rows if cleaned[i]["deal_stage"] == stage], "row_id long")
         if stage in sizes:
             assert tuple(found[stage])[2:] == tuple(score.scorecard(stored.join(ids, "row_id", "left_semi"), rules).first())
+
+
+def test_scores_of_cleaned_rows(spark, folder):
+    """Score queries clean only the columns they read; the figures are those of whole cleaned rows."""
+    rules, cleaned = read_ruleset(spark, folder), queries.remediate_deals(spark, folder)
+    assert tuple(queries.cleaned_scorecard(spark, folder).first()) == tuple(score.grouped_scorecard(cleaned, rules).first())
+    phases = jobs.score_phases(score.with_record_scores(read_deals(spark, folder), rules), score.with_record_scores(cleaned, rules))
+    want = {(r.phase, r.bin): r for r in score.score_histogram(phases).collect()}
+    found = {(r.phase, r.bin): r for r in queries.score_histogram(spark, folder).collect()}
+    assert set(found) == set(want) and all(same(a, b) for k in want for a, b in zip(found[k][2:], want[k][2:]))

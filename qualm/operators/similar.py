@@ -24,26 +24,30 @@ def near_duplicate_names(df: DataFrame, column: str) -> DataFrame:
     that character alone, and a shorter name that equals it lacks the
     character. So each entry is shared by one name per letter of the alphabet
     at most, however common the names are. Entries are hashes; pairs they
-    propose are checked on the names themselves.
+    propose are checked on the names themselves. A name has an entry for each
+    of its characters, which the optimizer's size estimates leave out: every
+    join asks for a shuffle, since a broadcast would gather all entries on
+    the driver.
     """
     name = norm_key(column)
     names = df.where(name != "").groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("records"))
     keyed = names.select(F.xxhash64("name").alias("id"), F.length("name").alias("size"), "name")
     place = F.sequence(F.lit(1), F.col("size"))
     before, after = (lambda i: F.substring("name", F.lit(1), i - 1)), (lambda i: F.substring("name", i + 1, F.col("size")))
-    entries = keyed.select("id", "size", F.inline(F.transform(place, lambda i: F.struct(
-        i.alias("place"),
-        F.xxhash64(F.concat(before(i), after(i))).alias("left"),
-        # Of equal characters in a row only the last counts as the inserted one.
-        (F.substring("name", i, F.lit(1)) != F.substring("name", i + 1, F.lit(1))).alias("last"),
-    ))))
-    other = entries.select(F.col("id").alias("other"), "size", "place", "left")
-    replaced = entries.join(other, ["size", "place", "left"]).where(F.col("id") < F.col("other")).select("id", "other")
-    shorter = keyed.select(F.col("id").alias("other"), (F.col("size") + 1).alias("size"), F.col("id").alias("left"))
-    inserted = entries.where("last").join(shorter, ["size", "left"]).select("id", "other")
+
+    def skipped(i: Column) -> Column:
+        return F.concat(before(i), after(i))
+
+    entries = keyed.select("id", F.explode(F.transform(place, lambda i: F.xxhash64("size", i, skipped(i)))).alias("left"))
+    one, two = entries.alias("one"), entries.alias("two").hint("merge")  # alike, so Spark shuffles them once
+    replaced = one.join(two, F.col("one.left") == F.col("two.left")).where("one.id < two.id").select("one.id", F.col("two.id").alias("other"))
+    # Of equal characters in a row only the last counts as the inserted one.
+    last = F.filter(place, lambda i: F.substring("name", i, F.lit(1)) != F.substring("name", i + 1, F.lit(1)))
+    longer = keyed.select("id", F.explode(F.transform(last, lambda i: F.xxhash64(skipped(i)))).alias("other"))
+    inserted = longer.join(keyed.select(F.col("id").alias("other")).hint("merge"), "other").select("id", "other")
 
     def side(own: str, name: str, records: str) -> DataFrame:
-        return names.select(F.xxhash64("name").alias(own), F.col("name").alias(name), F.col("records").alias(records))
+        return names.select(F.xxhash64("name").alias(own), F.col("name").alias(name), F.col("records").alias(records)).hint("merge")
 
     pairs = replaced.union(inserted).join(side("id", "x", "n"), "id").join(side("other", "y", "m"), "other")
     swap = F.col("x") > F.col("y")

@@ -102,6 +102,12 @@ def test_near_duplicate_names(spark):
     assert len(want) > 300 and len(got) == len(want) and set(got) == want
 
 
+def test_near_duplicate_names_are_never_gathered(spark, folder):
+    """A name has an entry for each character, so a table that looks small enough to broadcast is not."""
+    pairs = similar.near_duplicate_names(spark.read.parquet(f"{folder}/deals.parquet"), "company_name")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_orders_under_their_own_rules(spark, folder):
     orders = [r.asDict() for r in spark.read.parquet(f"{folder}/orders.parquet").collect()]
     known = {r[0] for r in spark.read.parquet(f"{folder}/customer.parquet").select("c_custkey").collect()}

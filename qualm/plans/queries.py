@@ -20,7 +20,7 @@ from ..ruleset import DEFAULT_AS_OF, CheckedField, RuleSet
 from ..sources.csv_export import parse_export_lines
 from ..session import tune_session
 from ..sources.io import materialize, new_run_dir, write_json
-from ..sources.tables import read_deals, read_ruleset, read_table
+from ..sources.tables import read_deals, read_ruleset, read_table, stream_source
 from ..streaming.dedup import read_dedup_table, start_dedup_stream
 from ..streaming.monitor import read_monitor_results, start_quality_monitor
 from . import jobs
@@ -602,7 +602,7 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deals and keep the first record per key; returns the kept records."""
     tune_session(spark)
     work = new_run_dir(spark, "dedup_stream")
-    query = start_dedup_stream(spark, data_dir, _KEYS_ONLY, work, file_glob="deals.parquet")
+    query = start_dedup_stream(spark, stream_source(data_dir, "deals"), _KEYS_ONLY, work, file_glob="*")
     query.awaitTermination()
     return read_dedup_table(spark, work)
 

@@ -54,6 +54,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Where a stream finds a table's files, be it one file or a folder of them.
+
+    A stream refuses the path of a single file, but takes a pattern that only this table matches.
+    """
+    return os.path.join(data_dir, f"{{{name}.parquet}}")
+
+
 def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer than ``min_partitions``; by default it stays as it is.
 

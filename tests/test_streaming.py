@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from qualm.functions import norm_key
 from qualm.operators.score import grouped_scorecard
+from qualm.plans import queries
 from qualm.sources.tables import read_ruleset
 from qualm.streaming.dedup import compact_dedup_table, read_dedup_table, start_dedup_stream
 from qualm.streaming.monitor import RESULT_COLUMNS, compact_monitor_keys, monitor_batch, read_monitor_results, start_quality_monitor
@@ -120,3 +121,16 @@ def test_replayed_batches_change_nothing(spark, data_root):
     upsert_batch(keyed_rows(deals, rules), 1, work)
     kept = read_dedup_table(spark, work)
     assert kept.count() == keyed_rows(deals, rules).count()
+
+
+def test_streams_read_a_table_of_one_file_or_many(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="qualm-stream-parts-")
+    for name in ("domains", "field_tiers", "synonyms", "deals"):
+        table = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    Path(folder, "deals.parquet.old").mkdir()  # a neighbour that is not the table
+    pq.write_table(pa.table({"x": [1]}), os.path.join(folder, "deals.parquet.old", "part-1.parquet"))
+    for query in (queries.dedup_stream,):
+        expected = rows_of(query(spark, small).collect())
+        assert expected and rows_of(query(spark, folder).collect()) == expected

@@ -593,7 +593,7 @@ def quality_monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deals and keep the scorecard of each load day; returns the per-day table."""
     _, rules = _deals_and_rules(spark, data_dir)
     work = new_run_dir(spark, "quality_monitoring_stream")
-    query = start_quality_monitor(spark, data_dir, rules, work, file_glob="deals.parquet")
+    query = start_quality_monitor(spark, stream_source(data_dir, "deals"), rules, work, file_glob="*")
     query.awaitTermination()
     return read_monitor_results(spark, work)
 

@@ -131,6 +131,6 @@ def test_streams_read_a_table_of_one_file_or_many(spark, data_root):
         table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
     Path(folder, "deals.parquet.old").mkdir()  # a neighbour that is not the table
     pq.write_table(pa.table({"x": [1]}), os.path.join(folder, "deals.parquet.old", "part-1.parquet"))
-    for query in (queries.dedup_stream,):
+    for query in (queries.dedup_stream, queries.quality_monitoring_stream):
         expected = rows_of(query(spark, small).collect())
         assert expected and rows_of(query(spark, folder).collect()) == expected

@@ -45,10 +45,14 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Headered CSV, values written as held (edge spaces kept). ``quote_all`` also protects lone carriage returns."""
+def write_csv(df: DataFrame, path: str, quote_all: bool = False, compression: str | None = None) -> None:
+    """Headered CSV, values written as held (edge spaces kept). ``quote_all`` also protects lone carriage returns.
+
+    ``compression`` is a codec's name, such as gzip.
+    """
+    writer = df.write.option("compression", compression) if compression else df.write
     (
-        df.write.mode("overwrite")
+        writer.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

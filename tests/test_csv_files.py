@@ -32,3 +32,12 @@ def test_missing_tokens_and_bad_numbers(spark):
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.DoubleType())])
     rows = [tuple(r) for r in read_csv_table(spark, out, schema, multi_line=True).collect()]
     assert rows == [(" padded ", 1.5), (None, None), ("multi\nline", None), (None, 2.0)]
+
+
+def test_compressed_files_read_back(spark):
+    out = tempfile.mkdtemp(prefix="qualm-csv-gzip-")
+    rows = spark.createDataFrame([(" padded ", 1.5), ("multi\nline", None), ("carriage\rreturn", 2.0)], "name string, amount double")
+    write_csv(rows, out, quote_all=True, compression="gzip")
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    assert rows_of(read_csv_table(spark, out, rows.schema, multi_line=True).collect()) == rows_of(rows.collect())

@@ -397,10 +397,15 @@ def merge_records(df: DataFrame, rules: RuleSet) -> DataFrame:
     cleaned = looked_up.select(
         norm_key(pre_dedup[rules.company_col]).alias("_company"), pre_dedup[rules.date_sourced_col].alias("_date"),
         F.struct(*[F.col(c) for c in own]).alias("_first"),
-        *[F.when(final[c].isNotNull(), F.struct(F.col(order).alias("at"), final[c].alias("value"))).alias(c) for c in merged],
+        F.col(order).alias("_at"), *[final[c].alias(c) for c in merged],
     )
+
+    def first_value(c: str) -> Column:
+        # Built inside the aggregate: the rows that it sorts hold their place once, not once for each column.
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("_at").alias("at"), F.col(c).alias("value")))).alias(c)
+
     groups = cleaned.groupBy("_company", "_date").agg(
-        F.min("_first").alias("_first"), F.count(F.lit(1)).alias("records"), *[F.min(c).alias(c) for c in merged]
+        F.min("_first").alias("_first"), F.count(F.lit(1)).alias("records"), *[first_value(c) for c in merged]
     )
     later = F.array(*[F.when(F.col(f"{c}.at") > F.col(f"_first.{order}"), F.lit(c)) for c in merged])
     rows = groups.select(

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from qualm.operators import remediate
 from qualm.plans import queries
+from qualm.sources.tables import read_deals, read_ruleset
 
 
 def _plan(df) -> str:
@@ -45,6 +47,12 @@ def test_deduplication_combines_map_side(spark, folder):
     assert "partial_min_by" in plan
 
 
+def test_merging_sorts_plain_values(spark, folder):
+    """Rows are sorted before they are merged; each value's place is added to it only afterwards."""
+    merged = remediate.merge_records(read_deals(spark, folder), read_ruleset(spark, folder))
+    assert "partial_min(CASE WHEN isnotnull(" in _plan(merged)
+
+
 def test_rule_literals_not_joins(spark, folder):
     plan = _plan(queries.consistency_by_field(spark, folder))
     assert "Join" not in plan

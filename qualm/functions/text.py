@@ -28,6 +28,7 @@ WHITE_SPACE_CHARS = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
+ASCII_WHITE_SPACE_CHARS = "\t\n\x0b\x0c\r "
 
 # Split points for title-casing: between a non-letter and the letter after it.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -38,8 +39,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    btrim compares each edge with every character of its list. Text with as
+    many bytes as characters is ASCII, for which a list of six will do.
+    """
+    c = _col(c)
+    ascii_only = F.octet_length(c) == F.char_length(c)
+    return F.btrim(c, F.when(ascii_only, ASCII_WHITE_SPACE_CHARS).otherwise(WHITE_SPACE_CHARS))
 
 
 def strip_spaces(c: Column | str) -> Column:

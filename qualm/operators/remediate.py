@@ -425,10 +425,11 @@ def change_history(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS)
     """
     order, texts = rules.order_by, text_columns(df)
     pre_dedup, final = _cleaned_values(df, rules)
-    cells = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("old_value"), final[c].alias("new_value")) for c in texts]),
-        lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]),
-    )
+
+    def cell(c: str) -> Column:
+        old, new = F.col(f"_old_{c}"), F.col(f"_new_{c}")
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(c).alias("field"), old.alias("old_value"), new.alias("new_value")))
+
     company, date = (pre_dedup[c] for c in (rules.company_col, rules.date_sourced_col))
     keyed = df.select(F.col(order).alias("row_id"), norm_key(company).alias("_company"), date.alias("_date"))
     per_key = keyed.groupBy("_company", "_date").agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("n"))
@@ -437,8 +438,10 @@ def change_history(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS)
     dropped = dropped.where("row_id <> kept_row_id").select("row_id", "kept_row_id")
 
     looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in df.columns])
-    rewritten = looked_up.select(F.col(order).alias("row_id"), cells.alias("cells")).where(F.size("cells") > 0)
-    changed = rewritten.join(dropped, "row_id", "left_anti").select("row_id", F.lit("changed").alias("action"), F.inline("cells"))
+    # Cleaned values are columns before they are cells: inside a lambda's array they would be computed again at each use.
+    both = looked_up.select(F.col(order).alias("row_id"), *[F.col(c).alias(f"_old_{c}") for c in texts], *[final[c].alias(f"_new_{c}") for c in texts])
+    cells = both.select("row_id", F.lit("changed").alias("action"), F.inline(F.array(*[cell(c) for c in texts]))).where("field IS NOT NULL")
+    changed = cells.join(dropped, "row_id", "left_anti")
     none = F.lit(None).cast("string")
     return changed.withColumn("kept_row_id", F.lit(None).cast("long")).unionByName(dropped.select(
         "row_id", F.lit("dropped").alias("action"), none.alias("field"), none.alias("old_value"), none.alias("new_value"), "kept_row_id"))

@@ -14,7 +14,8 @@ def _eval(spark, expr, value, dtype="string"):
 
 @pytest.mark.parametrize(
     "value, expected",
-    [("\t a b  ", "a b"), ("　x ", "x"), ("  ", ""), (None, None), ("x\n", "x")],
+    [("\t a b  ", "a b"), ("　x ", "x"), ("  ", ""), (None, None), ("x\n", "x"),
+     ("\x0b\x0cé\r ", "é"), ("\u2003x\x85", "x"), ("\x1fx\x1c", "\x1fx\x1c")],
 )
 def test_strip_unicode_white_space(spark, value, expected):
     assert _eval(spark, strip, value) == expected

@@ -10,6 +10,8 @@ from qualm.operators import remediate
 from qualm.plans import queries
 from qualm.sources.tables import read_deals, read_ruleset
 
+from helpers import base_row, deals_frame, sample_rules
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -56,3 +58,9 @@ def test_merging_sorts_plain_values(spark, folder):
 def test_rule_literals_not_joins(spark, folder):
     plan = _plan(queries.consistency_by_field(spark, folder))
     assert "Join" not in plan
+
+
+def test_history_computes_cleaned_values_outside_lambdas(spark):
+    """Inside a lambda's array each value would be computed again at every use."""
+    deals = deals_frame(spark, [base_row(1), base_row(2, city=" Town ")])
+    assert "filter(" not in _plan(remediate.change_history(deals, sample_rules()))

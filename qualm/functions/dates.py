@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """DateType value of exact ISO text, else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def iso_date_text(c: Column | str) -> Column:

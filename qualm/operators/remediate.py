@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import (
-    after,
     blank_to_null,
     email_well_formed,
     iso_date,
@@ -50,9 +49,11 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.withColumns({c: blank_to_null(c) for c in text_columns(df)})
 
 
-def with_canonical(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataFrame:
+def with_canonical(df: DataFrame, rules: RuleSet, names: Sequence[str], key: Callable[[str], Column] = norm_key) -> DataFrame:
     """Add ``_canonical_<name>``: what the synonyms make of each field's spelling, null where they don't know it.
 
+    ``key`` gives the normalised spelling of a field.
+
     A hash join for each field, so the time doesn't grow with the number of
     synonyms. All joins read the same lookup, which Spark builds once and
     broadcasts if it is small.
@@ -63,7 +64,7 @@ def with_canonical(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> DataF
         F.map_from_entries(F.collect_list(F.struct("field", "canonical"))).alias("_of_field")  # an entry for each field at most
     )
     for n in names:
-        found = df.join(lookup, norm_key(n) == F.col("alias"), "left")
+        found = df.join(lookup, key(n) == F.col("alias"), "left")
         df = found.withColumn(f"_canonical_{n}", F.try_element_at("_of_field", F.lit(n))).drop("alias", "_of_field")
     return df
 
@@ -136,13 +137,16 @@ def coerce_dates(df: DataFrame, rules: RuleSet) -> DataFrame:
     return df.withColumns({c: iso_date_text(c) for c in names})
 
 
+def _real_date(stripped: Column) -> Column:
+    """Stripped date text, null unless it is exactly YYYY-MM-DD of a real day."""
+    return F.when(iso_date(stripped).isNotNull(), stripped)
+
+
 def date_flag(rules: RuleSet, future_first: bool = False) -> Column:
-    """INVALID_SEQUENCE, FUTURE_DATE or '' over already coerced ISO date columns."""
-    seq = F.coalesce(
-        iso_date(rules.date_reviewed_col) < iso_date(rules.date_sourced_col), F.lit(False)
-    )
-    latest = F.greatest(*[iso_date(c) for c in rules.date_cols])
-    fut = F.coalesce(after(latest, rules.as_of), F.lit(False))
+    """INVALID_SEQUENCE, FUTURE_DATE or '' over already coerced ISO date columns, whose text sorts as their dates do."""
+    seq = F.coalesce(F.col(rules.date_reviewed_col) < F.col(rules.date_sourced_col), F.lit(False))
+    latest = F.greatest(*rules.date_cols)
+    fut = F.coalesce(latest > F.lit(rules.as_of).cast("date").cast("string"), F.lit(False))
     if future_first:
         return F.when(fut, DATE_FLAG_FUTURE).when(seq, DATE_FLAG_SEQUENCE).otherwise("")
     return F.when(seq, DATE_FLAG_SEQUENCE).when(fut, DATE_FLAG_FUTURE).otherwise("")
@@ -181,25 +185,39 @@ class Remediation:
     log: DataFrame
 
 
+def _prepared(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``_stripped_<name>`` for text columns and ``_canonical_<name>`` for standardised ones.
+
+    Cleaned values and change indicators use a stripped text several times; as a column it is computed once.
+    """
+    stripped = df.withColumns({f"_stripped_{c}": strip(c) for c in text_columns(df)})
+    std_fields = [n for n in rules.standardized_fields if n in df.columns]
+    return with_canonical(stripped, rules, std_fields, lambda n: F.lower(F.coalesce(f"_stripped_{n}", F.lit(""))))
+
+
+def _shortened(c: str) -> Column:
+    """Whether stripping changed a text, after :func:`_prepared`. It only removes characters, so the length tells."""
+    return F.coalesce(F.octet_length(c) != F.octet_length(f"_stripped_{c}"), F.lit(False))
+
+
 def _staged(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, list[str], list[str]]:
     """Trim, standardise and flag e-mails, keeping the change indicators as columns."""
     texts = text_columns(df)
     std_fields = [n for n in rules.standardized_fields if n in df.columns]
-    trimmed = {c: blank_to_null(c) for c in texts}
-    changes = {f"_trim_{c}": _changed(F.col(c), trimmed[c]) for c in texts}
-    step1 = with_canonical(df, rules, std_fields).withColumns(changes).withColumns(trimmed)
-    std = {n: standardized(n) for n in std_fields}
-    step2 = step1.withColumns({f"_std_{n}": _changed(F.col(n), std[n]) for n in std_fields}).withColumns(std)
-    em = F.col(rules.email_col)
-    step3 = step2.withColumn(
-        "_email_flag", em.isNotNull() & (em != "") & ~email_valid(rules)
+    values, _ = _cleaned_values(df, rules)
+    em = F.col(f"_stripped_{rules.email_col}")
+    staged = _prepared(df, rules).select(
+        *[values[c].alias(c) for c in df.columns],
+        *[_shortened(c).alias(f"_trim_{c}") for c in texts],
+        *[_changed(F.col(f"_stripped_{n}"), values[n]).alias(f"_std_{n}") for n in std_fields],
+        F.coalesce((em != "") & ~email_well_formed(em), F.lit(False)).alias("_email_flag"),
     )
-    return step3, texts, std_fields
+    return staged, texts, std_fields
 
 
 def _finish(deduped: DataFrame, rules: RuleSet) -> DataFrame:
-    """Steps after de-duplication: coerce dates, null NaN money, add the two flags."""
-    out = coerce_dates(deduped, rules)
+    """Steps after de-duplication, on stripped text: coerce dates, null NaN money, add the two flags."""
+    out = deduped.withColumns({c: _real_date(F.col(c)) for c in rules.date_cols if c in deduped.columns})
     out = out.withColumns({c: nan_to_null(c) for c in money_columns(out)})
     return out.withColumns({"date_flag": date_flag(rules, rules.future_dates_first), "financial_flag": financial_flag(rules)})
 
@@ -334,17 +352,13 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
     """
     cols = df.columns
     pre_dedup, final = _cleaned_values(df, rules)
-    diff = None
-    for c in cols:
-        term = _changed(F.col(c), final[c]).cast("long")
-        diff = term if diff is None else diff + term
-    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
-    staged = looked_up.select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
+    diff = reduce(lambda a, b: a + b, [_changed(F.col(c), final[c]).cast("long") for c in cols])
+    staged = _prepared(df, rules).select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
     return _finish(deduplicate(staged, rules), rules)
 
 
 def _cleaned_values(df: DataFrame, rules: RuleSet) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Each column as de-duplication sees it, and as cleaning leaves it, after :func:`with_canonical`."""
+    """Each column as de-duplication sees it, and as cleaning leaves it, after :func:`_prepared`."""
     texts = set(text_columns(df))
     money = set(money_columns(df))
     pre_dedup = {}
@@ -352,13 +366,13 @@ def _cleaned_values(df: DataFrame, rules: RuleSet) -> tuple[dict[str, Column], d
     for c in df.columns:
         e = F.col(c)
         if c in texts:
-            e = blank_to_null(e)
+            e = F.nullif(F.col(f"_stripped_{c}"), F.lit(""))
         if c in rules.standardized_fields:
             e = standardized(c, e)
         pre_dedup[c] = e
         f = e
         if c in rules.date_cols:
-            f = iso_date_text(f)
+            f = _real_date(f)
         if c in money:
             f = nan_to_null(f)
         final[c] = f
@@ -370,10 +384,10 @@ def cleaned_columns(df: DataFrame, rules: RuleSet, names: Sequence[str]) -> Data
     keys = [rules.order_by, rules.company_col, rules.date_sourced_col]
     needed = df.select(*dict.fromkeys([*keys, *names]))
     pre_dedup, final = _cleaned_values(needed, rules)
-    looked_up = with_canonical(needed, rules, [n for n in rules.standardized_fields if n in names])
     kept = (
-        looked_up.select(norm_key(pre_dedup[keys[1]]).alias("_company"), pre_dedup[keys[2]].alias("_date"),
-                         F.col(keys[0]).alias("_order"), F.struct(*[final[n].alias(n) for n in names]).alias("_row"))
+        _prepared(needed, rules)
+        .select(norm_key(pre_dedup[keys[1]]).alias("_company"), pre_dedup[keys[2]].alias("_date"),
+                F.col(keys[0]).alias("_order"), F.struct(*[final[n].alias(n) for n in names]).alias("_row"))
         .groupBy("_company", "_date")
         .agg(F.min_by("_row", "_order").alias("_row"))
     )
@@ -393,8 +407,7 @@ def merge_records(df: DataFrame, rules: RuleSet) -> DataFrame:
     pre_dedup, final = _cleaned_values(df, rules)
     own = [c for c in (order, "loaded_at") if c in cols]
     merged = [c for c in cols if c not in own]
-    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in cols])
-    cleaned = looked_up.select(
+    cleaned = _prepared(df, rules).select(
         norm_key(pre_dedup[rules.company_col]).alias("_company"), pre_dedup[rules.date_sourced_col].alias("_date"),
         F.struct(*[F.col(c) for c in own]).alias("_first"),
         F.col(order).alias("_at"), *[final[c].alias(c) for c in merged],
@@ -431,15 +444,15 @@ def change_history(df: DataFrame, rules: RuleSet, hot_rows: int = HOT_KEY_ROWS)
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(c).alias("field"), old.alias("old_value"), new.alias("new_value")))
 
     company, date = (pre_dedup[c] for c in (rules.company_col, rules.date_sourced_col))
-    keyed = df.select(F.col(order).alias("row_id"), norm_key(company).alias("_company"), date.alias("_date"))
+    keys = _prepared(df.select(order, rules.company_col, rules.date_sourced_col), rules)
+    keyed = keys.select(F.col(order).alias("row_id"), norm_key(company).alias("_company"), date.alias("_date"))
     per_key = keyed.groupBy("_company", "_date").agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("n"))
     repeated = per_key.where("n > 1").select("_company", "_date", "kept_row_id")
     dropped = hot_key_join(keyed, repeated, ["_company", "_date"], null_safe=["_date"], hot_rows=hot_rows, big_key_counts=per_key.drop("kept_row_id"))
     dropped = dropped.where("row_id <> kept_row_id").select("row_id", "kept_row_id")
 
-    looked_up = with_canonical(df, rules, [n for n in rules.standardized_fields if n in df.columns])
     # Cleaned values are columns before they are cells: inside a lambda's array they would be computed again at each use.
-    both = looked_up.select(F.col(order).alias("row_id"), *[F.col(c).alias(f"_old_{c}") for c in texts], *[final[c].alias(f"_new_{c}") for c in texts])
+    both = _prepared(df, rules).select(F.col(order).alias("row_id"), *[F.col(c).alias(f"_old_{c}") for c in texts], *[final[c].alias(f"_new_{c}") for c in texts])
     cells = both.select("row_id", F.lit("changed").alias("action"), F.inline(F.array(*[cell(c) for c in texts]))).where("field IS NOT NULL")
     changed = cells.join(dropped, "row_id", "left_anti")
     none = F.lit(None).cast("string")

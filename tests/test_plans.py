@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -64,3 +65,16 @@ def test_history_computes_cleaned_values_outside_lambdas(spark):
     """Inside a lambda's array each value would be computed again at every use."""
     deals = deals_frame(spark, [base_row(1), base_row(2, city=" Town ")])
     assert "filter(" not in _plan(remediate.change_history(deals, sample_rules()))
+
+
+@pytest.mark.parametrize("clean", [remediate.remediate_with_counts, remediate.remediate_counting_changes])
+def test_cleaning_is_small_enough_to_be_compiled(spark, folder, capsys, clean):
+    """Java interprets methods of more than 8,000 bytes, which takes several times as long."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans have no code yet
+    try:
+        clean(read_deals(spark, folder), read_ruleset(spark, folder)).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

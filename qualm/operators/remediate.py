@@ -75,7 +75,8 @@ def standardized(name: str, c: Column | None = None) -> Column:
     k = value stripped and lower-cased (null as ''). The synonym for k if
     there is one, else k title-cased, else (k empty) null.
     """
-    fallback = F.nullif(title_case(norm_key(name if c is None else c)), F.lit(""))
+    key = norm_key(name if c is None else c)
+    fallback = F.when(key != "", title_case(key))
     return F.coalesce(F.col(f"_canonical_{name}"), fallback)
 
 
@@ -350,9 +351,16 @@ def remediate_counting_changes(df: DataFrame, rules: RuleSet) -> DataFrame:
     output back to the input. De-duplication still keys on the trimmed, not
     yet coerced, date text, as in :func:`remediate`.
     """
-    cols = df.columns
+    cols, texts, money = df.columns, text_columns(df), money_columns(df)
     pre_dedup, final = _cleaned_values(df, rules)
-    diff = reduce(lambda a, b: a + b, [_changed(F.col(c), final[c]).cast("long") for c in cols])
+
+    def changed(c: str) -> Column:
+        if c in money:
+            return F.isnan(c)  # the only number that cleaning changes
+        rewritten = c in rules.standardized_fields or c in rules.date_cols
+        return _changed(F.col(c), final[c]) if rewritten else _shortened(c)
+
+    diff = reduce(lambda a, b: a + b, [changed(c).cast("long") for c in [*texts, *money]], F.lit(0).cast("long"))
     staged = _prepared(df, rules).select(*[pre_dedup[c].alias(c) for c in cols], diff.alias("_changed_cells"))
     return _finish(deduplicate(staged, rules), rules)
 

@@ -78,3 +78,9 @@ def test_cleaning_is_small_enough_to_be_compiled(spark, folder, capsys, clean):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_counting_changes_never_writes_numbers_as_text(spark, folder):
+    """Cleaning only turns NaN into null, so numbers need no comparison of their text."""
+    counted = remediate.remediate_counting_changes(read_deals(spark, folder), read_ruleset(spark, folder))
+    assert not re.search(r"cast\(\w+_usd#\d+ as string\)", _plan(counted))
